@@ -2,7 +2,7 @@
 
 Spark's parsers stop after the first value, so they accept `{} and more`. The text is therefore
 parsed as the first item of a list whose second item is an end mark. The mark is found in second
-place only if the text is exactly one value. It is the text's hash, so the text cannot imitate it.
+place only if the text is exactly one value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import let
 
+_END_MARK = "farelake_end_mark"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
@@ -17,14 +18,14 @@ _STRICT_OPTIONS = (
 
 
 def _with_end_mark(text: str) -> str:
-    return f"""concat('{{"items":[', {text}, ',{{"end_mark":', xxhash64({text}), '}}]}}')"""
+    return f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
 
 
 def parse_document(text: str) -> str:
     """A document to be read with `member`, or null unless the text is exactly one JSON value."""
-    mark = "try_variant_get(parsed, '$.items[1].end_mark', 'bigint')"
+    mark = f"try_variant_get(parsed, '$.items[1].{_END_MARK}')"
     parsed = f"try_parse_json({_with_end_mark(text)})"
-    return let("parsed", parsed, f"if({mark} = xxhash64({text}), parsed, NULL)")
+    return let("parsed", parsed, f"if({mark} IS NOT NULL, parsed, NULL)")
 
 
 def member(document: str, path: str = "''", data_type: str = "variant") -> str:
@@ -38,10 +39,10 @@ def parse_object(text: str, fields: str) -> str:
     `from_json` is fast because it skips what is not asked for, but one misfit can cost it a whole
     array. The few texts that have one are read again as a variant, which loses only the misfit.
     """
-    shape = f"struct<{fields}, end_mark: bigint>"
+    shape = f"struct<{fields}, {_END_MARK}: boolean>"
     schema = f"items array<{shape}>, misfit string"
     typed = f"from_json({_with_end_mark(text)}, '{schema}', {_STRICT_OPTIONS})"
-    fits = f"typed.misfit IS NULL AND get(typed.items, 1).end_mark = xxhash64({text})"
+    fits = f"typed.misfit IS NULL AND get(typed.items, 1).{_END_MARK}"
     regular = let("typed", typed, f"if({fits}, typed.items[0], NULL)")
     return f"coalesce({regular}, {member(parse_document(text), data_type=shape)})"
 

@@ -37,10 +37,11 @@ _WHOLE_NUMBER = r"r'^ *[+-]?[0-9]+ *\z'"
 
 def exact_price(value: str) -> str:
     """A JSON number, quoted or not, as money; null if it is no number or would be rounded."""
-    amount = "try_cast(digits AS decimal(18,2))"
-    with_exponent = f"schema_of_variant({value}) = 'DOUBLE' AND {amount} = double(digits)"
-    exact = f"if(digits RLIKE {_WHOLE_CENTS} OR ({with_exponent}), {amount}, NULL)"
-    return let("digits", f"try_cast({value} AS string)", exact)
+    amount, text = f"try_cast({value} AS decimal(18,2))", f"try_cast({value} AS string)"
+    return (
+        f"CASE WHEN schema_of_variant({value}) = 'BIGINT' OR {text} RLIKE {_WHOLE_CENTS} "
+        f"OR schema_of_variant({value}) = 'DOUBLE' AND {amount} = double({text}) THEN {amount} END"
+    )
 
 
 def exact_integer(value: str) -> str:

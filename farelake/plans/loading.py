@@ -83,9 +83,8 @@ def load_batches(warehouse: Warehouse, records: DataFrame, newest_first: bool =
     return BatchLoad(inserted, rejected)
 
 
-def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> None:
+def set_aside(table: Table, rows: DataFrame, key: str) -> None:
     """Add rows to a quarantine table, each `key` once however often it is delivered."""
-    table = warehouse.quarantine(name, rows.schema)
     with cached(rows.distinct().join(table.read(), key, "left_anti")) as new:
         if count := new.count():
             table.append(new)
@@ -99,7 +98,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     rows inserted.
     """
     records = to_raw_records(responses)
-    set_aside(warehouse, "long_codes", records.where(has_long_code()), "source_id")
+    set_aside(warehouse.long_codes, records.where(has_long_code()), "source_id")
     first = first_per_key(records.where(~has_long_code()), SEARCH, ["source_id"])
     stored = warehouse.scan_raw(distinct_dates(responses))
     inserted = append_new(warehouse.raw, pending_searches(first, stored), ["source_id"])
@@ -109,7 +108,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> int:
 
 def set_aside_bad_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep the unreadable ones among parsed landing lines in the quarantine table `bad_lines`."""
-    set_aside(warehouse, "bad_lines", lines.where("NOT is_good").select("bad_line"), "bad_line")
+    set_aside(warehouse.bad_lines, lines.where("NOT is_good").select("bad_line"), "bad_line")
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> int:

@@ -30,7 +30,7 @@ def explode_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every stored value that would fail strict staging, and list where they are."""
     faults = staging.staging_faults(Inputs(spark, data_dir).raw)
-    table = Warehouse.scratch(spark).quarantine("staging_faults", faults.schema)
+    table = Warehouse.scratch(spark).staging_faults
     return table.read(table.replace(faults)).drop("value")
 
 

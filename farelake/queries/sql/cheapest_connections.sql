@@ -4,6 +4,7 @@ WITH RECURSIVE chains AS (
         min_price_usd::DECIMAL(38, 2) AS total, 1 AS tickets, [origin, destination] AS visited
     FROM daily_price_stats
     SEMI JOIN busiest_origin USING (origin)
+    WHERE destination <> origin
     UNION ALL
     SELECT run_date, departure_date, destination, min(total + min_price_usd), tickets + 1,
         arg_min(list_append(visited, destination), total + min_price_usd)

@@ -27,6 +27,10 @@ STORED_SEARCH = columns(search_id=TEXT, **SEARCH_TYPES, raw_payload=TEXT, pulled
 # source_id names the response or submitted record that a row came from. Imported rows have none.
 RAW = T.StructType([*STORED_SEARCH, *columns(source_id=LONG)])
 
+RAW_RECORD = T.StructType([column for column in RAW if column.name != "pulled_at"])
+
+STAGING_FAULT = columns(search_id=TEXT, offer_pos=INT, fault=TEXT, value=TEXT, run_date=DATE)
+
 RESPONSE = columns(
     response_id=LONG,
     **SEARCH_TYPES,

@@ -25,6 +25,7 @@ VERSION = "version"
 Audit = Callable[[str, DataFrame], None]
 
 _NOTE = "_published.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_UPDATE = threading.Lock()
 
 
@@ -159,7 +160,10 @@ class Table:
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*partitions).save(draft.path)
-        return draft, draft.names(f"{self.partition_by}=") if partitions else [""]
+        parts = draft.names(f"{self.partition_by}=") if partitions else [""]
+        if f"{self.partition_by}={_NULL_PARTITION}" in parts:
+            raise ValueError(f"Every row of {self.name} needs a {self.partition_by}")
+        return draft, parts
 
     def _publish(
         self,

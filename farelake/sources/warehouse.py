@@ -13,7 +13,18 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.json_text import allow_repeated_keys
 from farelake.operators.staging import staging_view_sql
-from farelake.schemas import CALL, PRICE_TREND, RANKED_OFFER, RAW, ROUTE, SERIES
+from farelake.schemas import (
+    CALL,
+    PRICE_TREND,
+    RANKED_OFFER,
+    RAW,
+    RAW_RECORD,
+    ROUTE,
+    SERIES,
+    STAGING_FAULT,
+    TEXT,
+    columns,
+)
 from farelake.sources import catalog
 from farelake.sources.folders import Folder
 from farelake.sources.landing import JSON_LINES_OPTIONS
@@ -73,6 +84,11 @@ class Warehouse:
             options=JSON_LINES_OPTIONS,
         )
 
+        # The quarantine, where what could not be used waits for repair.
+        self.bad_lines = Table(self.root / "quarantine/bad_lines", columns(bad_line=TEXT))
+        self.long_codes = Table(self.root / "quarantine/long_codes", RAW_RECORD)
+        self.staging_faults = Table(self.root / "quarantine/staging_faults", STAGING_FAULT)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's checkpoint folder."""
@@ -103,10 +119,6 @@ class Warehouse:
         origin, destination = route
         return rows.where((F.col("origin") == origin) & (F.col("destination") == destination))
 
-    def quarantine(self, name: str, schema: StructType) -> Table:
-        """Where rows that a job set aside wait for repair."""
-        return Table(self.root / f"quarantine/{name}", schema)
-
     def chart(self, name: str, schema: StructType) -> Table:
         """The data set behind one dashboard chart."""
         return Table(self.root / f"charts/{name}", schema, audit=self._audit)

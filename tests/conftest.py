@@ -1,12 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from farelake.queries import all_queries
 from farelake.session import build_session
 from farelake.sources.folders import Folder
 from farelake.sources.warehouse import Layers, Warehouse
-from tests.support import sql_over
 
 
 def pytest_addoption(parser):
@@ -33,9 +34,20 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
-@pytest.fixture(scope="session")
-def sql(data_dir):
-    return sql_over(data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The future result of each query that the module's tests `name`, on the module's `tables`.
+
+    The queries' jobs are tiny, so several run at a time.
+    """
+    queries = all_queries()
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, tables).toArrow(), queries[name])
+            for name in dict.fromkeys(case["name"] for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
