@@ -17,6 +17,7 @@ from farelake.plans.ingest import BatchRejected, calls_left, ingest
 from farelake.queries import all_queries
 from farelake.schemas import RESPONSE, STORED_SEARCH
 from farelake.session import build_session
+from farelake.sources.calling import Endpoint
 from farelake.sources.database import Database
 from farelake.sources.folders import Folder
 from farelake.sources.service import FareService, HttpService, RecordedService
@@ -51,7 +52,8 @@ def _service(warehouse: Warehouse, options: Options) -> FareService:
         return RecordedService(warehouse.spark.read.schema(RESPONSE).parquet(options.call_log))
     quota = options.monthly_quota
     budget = None if quota is None else calls_left(warehouse, quota, _today())
-    return HttpService(options.service_url, options.calls_per_second, options.lanes, budget)
+    endpoint = Endpoint(options.service_url, options.calls_per_second, options.lanes, budget)
+    return HttpService(endpoint)
 
 
 def _init(spark: SparkSession, options: Options) -> None:

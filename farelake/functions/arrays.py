@@ -6,11 +6,16 @@ from collections.abc import Sequence
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and let `body` refer to it as `name`.
 
-    Spark does not share repeated subexpressions inside lambdas, and parsing is too costly to repeat.
+    Spark shares no repeated subexpression inside a lambda, and parsing is too costly to repeat.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def struct_of(**fields: str) -> str:
+    """A struct of the given fields, in their order."""
+    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+
+
 def _starts_group(keys: Sequence[str]) -> str:
     same = " AND ".join(f"sorted[i - 1].{key} <=> item.{key}" for key in keys)
     return f"(i = 0 OR NOT ({same}))"
@@ -24,7 +29,7 @@ def keep_first(items: str, keys: Sequence[str]) -> str:
 
 def flag_first(items: str, keys: Sequence[str]) -> str:
     """Like `keep_first`, but return every struct, as `item` beside the flag `is_first`."""
-    flagged = f"named_struct('item', item, 'is_first', {_starts_group(keys)})"
+    flagged = struct_of(item="item", is_first=_starts_group(keys))
     return let("sorted", f"sort_array({items})", f"transform(sorted, (item, i) -> {flagged})")
 
 

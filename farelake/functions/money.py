@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 from farelake.schemas import MONEY
 
 _CENT = Decimal("0.01")
+_CENTS_PER_DOLLAR = Decimal(100)
 _TOTAL = "decimal(28,2)"
 _SMALLEST_RATIO_TOO_LARGE_FOR_PERCENT = Decimal(10**14)
 
 
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Dividing decimals is slow, so that is left to whole numbers that do not fit in 64 bits."""
+    as_long = F.call_function("div", dividend.try_cast("long"), divisor.try_cast("long"))
+    return F.coalesce(as_long, F.call_function("div", dividend, divisor))
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two exact numbers; null unless the denominator is above zero."""
-    hundredths = F.call_function("div", F.abs(numerator) * 200 + denominator, denominator * 2)
+    """The quotient of two amounts or counts; null unless the denominator is above zero."""
+    top, bottom = F.abs(numerator) * _CENTS_PER_DOLLAR, denominator * _CENTS_PER_DOLLAR
+    hundredths = _whole_quotient(top * 200 + bottom, bottom * 2)
     signed_cent = F.when(numerator < 0, -_CENT).otherwise(_CENT)
     return F.when(denominator > 0, (hundredths * signed_cent).try_cast(MONEY))
 

@@ -4,9 +4,9 @@ Any key of an answer may be absent or hold any type. Callers name the fields the
 parser skips the rest.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from farelake.functions.arrays import let
+from farelake.functions.arrays import let, struct_of
 from farelake.functions.json_text import member, parse_document, parse_object
 
 # The two lists of offers in an answer.
@@ -53,10 +53,6 @@ def exact_integer(value: str) -> str:
     )
 
 
-def _struct(fields: Mapping[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
-
-
 def _flights_type(leg_fields: Iterable[str]) -> str:
     keys = dict.fromkeys(LEG_PATHS[name].split(".")[0] for name in leg_fields)
     members = ", ".join(f"{key}: {_NON_TEXT_LEG_KEYS.get(key, 'string')}" for key in keys)
@@ -81,43 +77,39 @@ def first_leg_fields(offer: str, names: Iterable[str]) -> dict[str, str]:
 
 def all_legs(offer: str, names: Iterable[str]) -> str:
     """The named fields of every leg of an offer."""
-    leg = _struct({name: _leg_field("leg", name) for name in names})
+    leg = struct_of(**{name: _leg_field("leg", name) for name in names})
     return f"transform({offer}.flights, leg -> {leg})"
 
 
-def stop_count(offer: str) -> str:
-    """Legs minus one, so -1 for an empty list of legs; 0 if the offer has no such list."""
-    return f"coalesce(array_size({offer}.flights) - 1, 0)"
+def stop_count(offer: str, has_flights_key: str) -> str:
+    """Legs minus one, so -1 for an empty list; 0 without the key, and null if it holds no list."""
+    return f"coalesce(array_size({offer}.flights) - 1, if({has_flights_key}, NULL, 0))"
 
 
-def _typed_offers(list_name: str, fields: Sequence[str], leg_fields: Sequence[str]) -> str:
-    duration = "get(offer.flights, 0).duration"
-    flights = member("document", f"concat('.{list_name}[', pos, '].flights')")
-    checked = {
-        "price": exact_price("offer.price"),
-        "duration": exact_integer(duration),
-        "flights_fault": f"if(offer.flights IS NULL, to_json({flights}), NULL)",
-    }
+def offer_value(document: str, list_name: str, position: str, path: str) -> str:
+    """The untyped value under `path` in the offer at a position of a list; null if it is absent."""
+    return member(document, f"concat('.{list_name}[', {position}, '].{path}')")
+
 
-    def fault(result: str, value: str) -> str:
-        return f"if({result} IS NULL AND NOT is_variant_null({value}), to_json({value}), NULL)"
+def _is_given(value: str) -> str:
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
+
+def _typed_offers(list_name: str, fields: Sequence[str], leg_fields: Sequence[str]) -> str:
+    flights = offer_value("document", list_name, "pos", "flights")
     typed = {
-        "price_usd": "checked.price",
+        "price_usd": exact_price("offer.price"),
         **first_leg_fields("offer", ["airline"]),
         "offer_pos": "pos",
-        **first_leg_fields("offer", fields),
+        **first_leg_fields("offer", ["duration_minutes", *fields]),
         **itinerary_fields("offer", fields),
-        "duration_minutes": "checked.duration",
-        "stops": f"if(checked.flights_fault IS NULL, {stop_count('offer')}, NULL)",
-        "price_fault": fault("checked.price", "offer.price"),
-        "duration_fault": fault("checked.duration", duration),
-        "flights_fault": "checked.flights_fault",
+        "stops": stop_count("offer", f"{flights} IS NOT NULL"),
+        "has_price": _is_given("offer.price"),
+        "has_duration": _is_given("get(offer.flights, 0).duration"),
     }
     if leg_fields:
         typed["legs"] = all_legs("offer", leg_fields)
-    offer = let("checked", _struct(checked), _struct(typed))
-    return f"transform(answer.{list_name}, (offer, pos) -> {offer})"
+    return f"transform(answer.{list_name}, (offer, pos) -> {struct_of(**typed)})"
 
 
 def offer_lists(
@@ -127,8 +119,7 @@ def offer_lists(
 
     Every offer starts with price_usd, airline and offer_pos, which is the order that offers sort
     in. It also has duration_minutes, stops, the further `fields`, and `legs` if `leg_fields` are
-    named. A malformed value is null, and its JSON text is kept in price_fault, duration_fault or
-    flights_fault.
+    named. A malformed value is null; has_price and has_duration tell it from one that is not given.
     """
     of_legs = [name for name in ("airline", "duration_minutes", *fields) if name in LEG_PATHS]
     of_offer = [f"{ITINERARY_PATHS[name]}: string" for name in fields if name in ITINERARY_PATHS]
@@ -138,23 +129,17 @@ def offer_lists(
     # Only the untyped document tells absent legs from malformed ones. Few answers need it.
     legless = " OR ".join(f"exists(answer.{name}, o -> o.flights IS NULL)" for name in lists)
     document = f"if({legless}, {parse_document(payload)}, NULL)"
-    typed = _struct({name: _typed_offers(name, fields, leg_fields) for name in lists})
+    typed = struct_of(**{name: _typed_offers(name, fields, leg_fields) for name in lists})
     return let("answer", answer, let("document", document, typed))
 
 
-def list_fault(payload: str, list_name: str, offers: str) -> str:
-    """The JSON text that stands where the array `offers` should be; null if the key is absent."""
-    value = member(parse_document(payload), f"'.{list_name}'")
-    return f"if({offers} IS NULL, to_json({value}), NULL)"
-
-
 def itineraries(payload: str, leg_fields: Sequence[str]) -> str:
     """Every element of both lists, whatever its price, as list_name, offer_pos and legs."""
     offer_type = f"array<struct<{_flights_type(leg_fields)}>>"
     legs = all_legs("offer", leg_fields)
 
     def of_list(name: str) -> str:
-        itinerary = _struct({"list_name": f"'{name}'", "offer_pos": "pos", "legs": legs})
+        itinerary = struct_of(list_name=f"'{name}'", offer_pos="pos", legs=legs)
         return f"coalesce(transform(answer.{name}, (offer, pos) -> {itinerary}), array())"
 
     answer = parse_object(payload, f"{BEST}: {offer_type}, {OTHER}: {offer_type}")

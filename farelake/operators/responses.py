@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import let
+from farelake.functions.arrays import let, struct_of
 from farelake.functions.identifiers import search_id
 from farelake.functions.json_text import member, parse_document, with_parsed
 from farelake.schemas import SEARCH
@@ -19,10 +19,7 @@ RETRYABLE_OUTCOMES = ("transient", "rate_limited")
 def _body_facts() -> str:
     """SQL for whether the body is JSON, has a top-level error key, and that error if it is text."""
     text = "if(schema_of_variant(error) = 'STRING', try_cast(error AS string), NULL)"
-    facts = (
-        "named_struct('is_json', document IS NOT NULL, "
-        f"'has_error', error IS NOT NULL, 'error', {text})"
-    )
+    facts = struct_of(is_json="document IS NOT NULL", has_error="error IS NOT NULL", error=text)
     error = member("document", "'.error'")
     return let("document", parse_document("body"), let("error", error, facts))
 

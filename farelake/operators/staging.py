@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import flag_first, keep_first, let
-from farelake.functions.json_text import with_parsed
-from farelake.functions.payload import BEST, list_fault, offer_lists
+from farelake.functions.arrays import flag_first, keep_first, let, struct_of
+from farelake.functions.json_text import member, parse_document, with_parsed
+from farelake.functions.payload import BEST, offer_lists, offer_value
 from farelake.schemas import SEARCH
 
 OFFER_COLUMNS = [
@@ -30,7 +30,13 @@ OFFER_COLUMNS = [
 FATES = ["malformed", "unpriced", "duplicate", "staged"]
 
 _SAME_OFFER = ["price_usd", "airline"]
-_MALFORMED = "(coalesce(o.price_fault, o.duration_fault, o.flights_fault) IS NOT NULL)"
+# The faults that make an offer `o` malformed: how each shows, and where the offending value is.
+_FAULTS = {
+    "price": ("o.price_usd IS NULL AND o.has_price", "price"),
+    "duration": ("o.duration_minutes IS NULL AND o.has_duration", "flights[0].duration"),
+    "flights": ("o.stops IS NULL", "flights"),
+}
+_MALFORMED = "(" + " OR ".join(shows for shows, _ in _FAULTS.values()) + ")"
 _VALID = f"(NOT {_MALFORMED} AND coalesce(o.price_usd > 0, false))"
 
 
@@ -56,8 +62,8 @@ def _listed(fields: Sequence[str], leg_fields: Sequence[str] = ()) -> str:
 def _staged(fields: Sequence[str], leg_fields: Sequence[str], strict: bool) -> str:
     listed = _listed(fields, leg_fields)
     if strict:
-        no_array = f"{list_fault('raw_payload', BEST, 'listed')} IS NOT NULL"
-        faulty = f"{no_array} OR exists(listed, o -> {_MALFORMED})"
+        given = member(parse_document("raw_payload"), f"'.{BEST}'")
+        faulty = f"coalesce(exists(listed, o -> {_MALFORMED}), {given} IS NOT NULL)"
         error = "raise_error(concat('Malformed offers in search ', search_id))"
         listed = let("listed", listed, f"if({faulty}, {error}, listed)")
     return staged_offers(listed)
@@ -83,8 +89,8 @@ def flatten_offers(searches: DataFrame) -> DataFrame:
 def lowest_price_by(field: str) -> Column:
     """A search's lowest price for each non-null value of an offer field, ordered by that value."""
     named = f"filter(offers, o -> o.{field} IS NOT NULL)"
-    pairs = f"transform({named}, o -> named_struct('{field}', o.{field}, 'price_usd', o.price_usd))"
-    return F.expr(keep_first(pairs, [field]))
+    priced = struct_of(**{field: f"o.{field}"}, price_usd="o.price_usd")
+    return F.expr(keep_first(f"transform({named}, o -> {priced})", [field]))
 
 
 def stamp_loaded_at(rows: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -110,8 +116,8 @@ def staging_view_sql(raw_table: str, strict: bool = False) -> str:
 def trace_searches(raw: DataFrame, *fields: str) -> DataFrame:
     """Like `stage_searches`, plus `traced`: every listed element as `offer`, beside its `fate`."""
     flagged = flag_first(valid_prices("listed"), _SAME_OFFER)
-    kept = "named_struct('offer', f.item, 'fate', if(f.is_first, 'staged', 'duplicate'))"
-    lost = f"named_struct('offer', o, 'fate', if({_MALFORMED}, 'malformed', 'unpriced'))"
+    kept = struct_of(offer="f.item", fate="if(f.is_first, 'staged', 'duplicate')")
+    lost = struct_of(offer="o", fate=f"if({_MALFORMED}, 'malformed', 'unpriced')")
     invalid = f"filter(listed, o -> NOT {_VALID})"
     both = f"concat(transform({flagged}, f -> {kept}), transform({invalid}, o -> {lost}))"
     traced = let("listed", _listed(fields), f"coalesce({both}, array())")
@@ -130,18 +136,26 @@ def explode_offers(raw: DataFrame) -> DataFrame:
 
 
 def staging_faults(raw: DataFrame) -> DataFrame:
-    """One row per value that would fail strict staging, with its place and its JSON text."""
+    """One row per value that would fail strict staging, with its place and its JSON text.
+
+    Only the few answers that can have a fault are parsed again for the offending values.
+    """
 
     def fault(position: str, name: str, value: str) -> str:
-        return f"named_struct('offer_pos', {position}, 'fault', '{name}', 'value', {value})"
+        return struct_of(offer_pos=position, fault=f"'{name}'", value=f"to_json({value})")
+
+    def offer_fault(name: str, shows: str, path: str) -> str:
+        value = offer_value("document", BEST, "o.offer_pos", path)
+        return fault("o.offer_pos", name, f"if({shows}, {value}, NULL)")
 
-    kinds = ("price", "duration", "flights")
-    of_offer = ", ".join(fault("o.offer_pos", kind, f"o.{kind}_fault") for kind in kinds)
-    of_offers = f"flatten(transform(filter(listed, o -> {_MALFORMED}), o -> array({of_offer})))"
-    of_list = fault("int(NULL)", BEST, list_fault("raw_payload", BEST, "listed"))
-    faults = let("listed", _listed(()), f"coalesce({of_offers}, array({of_list}))")
+    of_offer = ", ".join(offer_fault(name, *rule) for name, rule in _FAULTS.items())
+    of_offers = f"flatten(transform(malformed, o -> array({of_offer})))"
+    of_list = fault("int(NULL)", BEST, member("document", f"'.{BEST}'"))
+    either = f"coalesce({of_offers}, array({of_list}))"
+    faults = F.expr(let("document", parse_document("raw_payload"), either))
     return (
-        with_parsed(raw, "faults", faults)
-        .select("search_id", F.inline("faults"), "run_date")
+        with_parsed(raw, "malformed", f"filter({_listed(())}, o -> {_MALFORMED})")
+        .where("malformed IS NULL OR size(malformed) > 0")
+        .select("search_id", F.inline(faults), "run_date")
         .where(F.col("value").isNotNull())
     )

@@ -1,55 +1,23 @@
-"""Calling the fare service from the executors, with retries, a rate limit and a call budget."""
+"""The fare service as a function from searches to calls: the real one, or a recording of it."""
 
-import functools
-import os
-import sys
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
-from typing import Any, Protocol
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.operators.keys import first_per_key
 from farelake.operators.planning import request_params
-from farelake.operators.responses import RATE_LIMITED_STATUS, TRANSIENT_ERRORS
-from farelake.schemas import CALL, RESPONSE, SEARCH
+from farelake.schemas import CALL, RESPONSE, ROUTE, SEARCH
+from farelake.sources.calling import Endpoint, RetryPolicy, Sleep, Transport, recorded_answer
 
-# Executors get this module's code with their tasks, so the library need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Answer = dict[str, Any]
-# Makes the nth call for a request. None means that no more calls may be made.
-Transport = Callable[[Mapping[str, Any], int], Answer | None]
-
-_ANSWER_COLUMNS = [name for name in RESPONSE.names if name not in SEARCH]
-_MAX_LANES = 4096
 _BODY_CHARACTERS_PER_BATCH = 16_000_000
 
 
-@dataclass(frozen=True)
-class RetryPolicy:
-    """How often to call for one search, and how long to wait in between."""
-
-    max_attempts: int = 3
-    min_wait_seconds: float = 2
-    max_wait_seconds: float = 10
-
-    def wait_after(self, attempt: int) -> float:
-        return min(self.min_wait_seconds * 2 ** (attempt - 1), self.max_wait_seconds)
-
-    def allows_retry(self, answer: Answer, attempt: int) -> bool:
-        passing = answer.get("error_class") in TRANSIENT_ERRORS or (
-            answer.get("error_class") is None and answer.get("status") == RATE_LIMITED_STATUS
-        )
-        return passing and attempt < self.max_attempts
-
-
 class FareService(Protocol):
     """Answers searches. Each action on the result calls again, so write it once and read that."""
 
@@ -57,33 +25,11 @@ class FareService(Protocol):
         """One row per call, with `attempt` counting from 1 and `is_last` on a search's result."""
 
 
-def _calls_for(
-    request: Mapping[str, Any], transport: Transport, retry: RetryPolicy, sleep: Callable
-) -> list[Answer]:
-    search = {name: request[name] for name in SEARCH}
-    calls = []
-    for attempt in range(1, retry.max_attempts + 1):
-        try:
-            answer = transport(request, attempt)
-        except Exception as error:
-            # The message may quote the address with the access key, so only the class is kept.
-            answer = {"error_class": type(error).__name__}
-        if answer is None:
-            break
-        calls.append({**answer, **search, "attempt": attempt, "is_last": False})
-        if not retry.allows_retry(answer, attempt):
-            break
-        sleep(retry.wait_after(attempt))
-    if calls:
-        calls[-1]["is_last"] = True
-    return calls
-
-
 def fetch_searches(
     requests: DataFrame,
     connect: Callable[[], Transport],
     retry: RetryPolicy = RetryPolicy(),
-    sleep: Callable[[float], None] = time.sleep,
+    sleep: Sleep = time.sleep,
 ) -> DataFrame:
     """Call for every request, over one transport per task. A failure is a row like any other."""
     schema = to_arrow_schema(CALL)
@@ -93,9 +39,11 @@ def fetch_searches(
         for batch in batches:
             calls, held = [], 0
             for request in batch.to_pylist():
-                for call in _calls_for(request, transport, retry, sleep):
-                    calls.append(call)
-                    held += len(call.get("body") or "")
+                answers = list(retry.answers(request, transport, sleep))
+                for attempt, answer in enumerate(answers, 1):
+                    is_last = attempt == len(answers)
+                    calls.append({**request, **answer, "attempt": attempt, "is_last": is_last})
+                    held += len(answer.get("body") or "")
                 if held > _BODY_CHARACTERS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(calls, schema)
                     calls, held = [], 0
@@ -104,9 +52,26 @@ def fetch_searches(
     return requests.mapInArrow(call_all, CALL)
 
 
-def _replay(request: Mapping[str, Any], attempt: int) -> Answer:
-    answers = request["answers"] or []
-    return answers[attempt - 1] if attempt <= len(answers) else {"error_class": "timeout"}
+@dataclass(frozen=True)
+class HttpService:
+    """The real service, called by as many tasks as the endpoint has lanes.
+
+    The endpoint's budget bounds the calls of one fetch, retries included. Each lane spends its
+    share on the newest run dates and nearest departures first; the other searches get no row and
+    stay pending. A lane whose executor is lost starts over, so its calls are made at least once.
+    """
+
+    endpoint: Endpoint
+    retry: RetryPolicy = RetryPolicy()
+
+    def fetch(self, searches: DataFrame) -> DataFrame:
+        requests = (
+            searches.select(*SEARCH)
+            .repartition(self.endpoint.lanes)
+            .sortWithinPartitions(F.desc("run_date"), "departure_date", *ROUTE)
+            .transform(request_params)
+        )
+        return fetch_searches(requests, self.endpoint.connect, self.retry, self.endpoint.sleep)
 
 
 @dataclass(frozen=True)
@@ -114,6 +79,7 @@ class RecordedService:
     """Answers from a call log, for backfills and rehearsals that must not spend quota.
 
     A search's nth call gets its nth distinct logged response, and times out if there is none.
+    However often a search was logged, only as many responses as it can have attempts are gathered.
     """
 
     responses: DataFrame
@@ -122,102 +88,10 @@ class RecordedService:
     def fetch(self, searches: DataFrame) -> DataFrame:
         order = ["fetched_at", "response_id"]
         reachable = first_per_key(self.responses.distinct(), SEARCH, order, self.retry.max_attempts)
-        answer = F.struct(*order, *[name for name in _ANSWER_COLUMNS if name not in order])
+        answer = F.struct(*order, *[name for name in RESPONSE.names if name not in SEARCH + order])
         answers = F.sort_array(F.collect_list(answer)).alias("answers")
         logged = reachable.groupBy(*SEARCH).agg(answers)
         requests = searches.select(*SEARCH).join(logged, SEARCH, "left")
-        return fetch_searches(requests, lambda: _replay, self.retry, sleep=lambda seconds: None)
-
-
-def _requests_session() -> Any:
-    import requests
-
-    return requests.Session()
-
-
-def _error_class(error: Exception) -> str:
-    """Name an HTTP client's error by its class, so that any client like `requests` will do."""
-    names = {kind.__name__ for kind in type(error).__mro__}
-    known = {
-        "timeout": {"Timeout", "TimeoutError"},
-        "connection": {"ConnectionError"},
-        "broken_body": {"ChunkedEncodingError"},
-        "redirect_loop": {"TooManyRedirects"},
-        "bad_encoding": {"ContentDecodingError"},
-    }
-    return next((label for label, kinds in known.items() if names & kinds), type(error).__name__)
-
-
-def key_from_environment(variable: str = "FARE_SERVICE_KEY") -> str:
-    """The access key, read where the call is made so that it is never part of a job or a plan."""
-    if not os.environ.get(variable):
-        raise ValueError(f"{variable} is not set on the executors")
-    return os.environ[variable]
-
-
-@dataclass(frozen=True)
-class HttpService:
-    """The real service, called by `lanes` tasks that share `calls_per_second` evenly.
-
-    `call_budget` bounds the calls of one fetch, retries included. Each lane spends its share on the
-    newest run dates and nearest departures first; the other searches get no row and stay pending.
-    """
-
-    url: str
-    calls_per_second: float = 1.0
-    lanes: int = 1
-    call_budget: int | None = None
-    timeout_seconds: float = 30
-    retry: RetryPolicy = RetryPolicy()
-    access_key: Callable[[], str] = key_from_environment
-    open_session: Callable[[], Any] = _requests_session
-    sleep: Callable[[float], None] = time.sleep
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.lanes <= _MAX_LANES or self.calls_per_second <= 0:
-            raise ValueError(f"Need 1 to {_MAX_LANES} lanes and a rate above zero")
-
-    def fetch(self, searches: DataFrame) -> DataFrame:
-        requests = (
-            request_params(searches.select(*SEARCH))
-            .repartition(self.lanes)
-            .sortWithinPartitions(F.desc("run_date"), "departure_date", "origin", "destination")
-        )
-        return fetch_searches(requests, functools.partial(_Lane, self), self.retry, self.sleep)
-
-
-class _Lane:
-    """One task's connection, with its share of the rate limit and of the budget."""
-
-    def __init__(self, service: HttpService) -> None:
-        self._service = service
-        self._number = TaskContext.get().partitionId()
-        self._key = service.access_key()
-        self._session = service.open_session()
-        self._calls_left = float("inf")
-        if service.call_budget is not None:
-            self._calls_left = len(range(self._number, service.call_budget, service.lanes))
-        self._next_turn = time.monotonic() + self._number / service.calls_per_second
-
-    def __call__(self, request: Mapping[str, Any], attempt: int) -> Answer | None:
-        if self._calls_left == 0:
-            return None
-        self._calls_left -= 1
-        self._service.sleep(max(0.0, self._next_turn - time.monotonic()))
-        started, micros = time.monotonic(), time.time_ns() // 1000
-        self._next_turn = started + self._service.lanes / self._service.calls_per_second
-        return {
-            **self._get(request["params"]),
-            "response_id": micros * _MAX_LANES + self._number,
-            "elapsed_ms": round((time.monotonic() - started) * 1000),
-            "fetched_at": datetime.fromtimestamp(micros / 1e6, timezone.utc),
-        }
-
-    def _get(self, params: Mapping[str, str]) -> Answer:
-        signed = {**params, "api_key": self._key}
-        try:
-            timeout = self._service.timeout_seconds
-            reply = self._session.get(self._service.url, params=signed, timeout=timeout)
-            return {"status": reply.status_code, "body": reply.text.replace(self._key, "[key]")}
-        except Exception as error:
-            return {"error_class": _error_class(error)}
+        # Calls land in one folder per run date, so each task should hold few dates.
+        by_date = requests.hint("rebalance", "run_date")
+        return fetch_searches(by_date, lambda: recorded_answer, self.retry, lambda seconds: None)

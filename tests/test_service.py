@@ -1,3 +1,4 @@
+import time
 from datetime import date
 from types import SimpleNamespace
 
@@ -6,7 +7,8 @@ import requests
 
 from farelake.operators.planning import WatchList, search_grid
 from farelake.plans.ingest import calls_left, fetch_pending, land_calls
-from farelake.sources.service import HttpService, RecordedService, RetryPolicy, key_from_environment
+from farelake.sources.calling import Endpoint, RetryPolicy, key_from_environment
+from farelake.sources.service import HttpService, RecordedService
 from tests.support import RUN, response, responses_of, routes_of, values
 
 # Made up for the test; it opens nothing.
@@ -19,12 +21,13 @@ def grid(spark, *routes, horizons=(30,), run_dates=(RUN,)):
 
 def http_service(get, **settings):
     """The real service's caller, with `get` in place of the network."""
-    return HttpService(
+    endpoint = Endpoint(
         "https://fares.invalid/search",
         access_key=lambda: ACCESS_KEY,
         open_session=lambda: SimpleNamespace(get=get),
         **{"sleep": lambda seconds: None, **settings},
     )
+    return HttpService(endpoint)
 
 
 def test_waits_grow_within_their_bounds():
@@ -95,19 +98,13 @@ def test_the_budget_goes_to_the_newest_searches_and_counts_against_the_quota(spa
 
 
 def test_lanes_share_the_budget_and_the_rate_limit(spark, warehouse):
-    service = HttpService(
-        "https://fares.invalid/search",
-        calls_per_second=30,
-        lanes=3,
-        call_budget=14,
-        access_key=lambda: ACCESS_KEY,
-        open_session=lambda: SimpleNamespace(get=lambda url, **_: SimpleNamespace()),
-    )
+    limits = {"calls_per_second": 30, "lanes": 3, "call_budget": 14}
+    service = http_service(lambda url, **_: SimpleNamespace(), sleep=time.sleep, **limits)
     calls = land_calls(warehouse, grid(spark, "A-X", horizons=tuple(range(30))), service)
     moments = [moment.timestamp() for (moment,) in values(calls, "fetched_at")]
     assert len(moments) == 14
-    lane_interval = service.lanes / service.calls_per_second
-    assert min(b - a for a, b in zip(moments, moments[service.lanes :])) > 0.9 * lane_interval
+    lane_interval = limits["lanes"] / limits["calls_per_second"]
+    assert min(b - a for a, b in zip(moments, moments[limits["lanes"] :])) > 0.9 * lane_interval
 
 
 def test_a_missing_key_is_an_error(monkeypatch):
