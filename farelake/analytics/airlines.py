@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import flag_first
+from farelake.functions.arrays import flag_first, struct_of
 from farelake.functions.money import percent, rounded_ratio
 from farelake.operators.staging import lowest_price_by
 from farelake.schemas import ROUTE
@@ -15,9 +15,11 @@ def offers_by_airline(searches: DataFrame) -> DataFrame:
     first_of_search and first_of_airline each hold for one offer per search, or per search and
     airline. is_cheapest holds for all offers at the search's lowest price.
     """
-    offer = (
-        "named_struct('airline', o.airline, 'price_usd', o.price_usd, "
-        "'is_cheapest', o.price_usd = offers[0].price_usd, 'first_of_search', place = 0)"
+    offer = struct_of(
+        airline="o.airline",
+        price_usd="o.price_usd",
+        is_cheapest="o.price_usd = offers[0].price_usd",
+        first_of_search="place = 0",
     )
     flagged = F.expr(flag_first(f"transform(offers, (o, place) -> {offer})", ["airline"]))
     offers = searches.select(*ROUTE, F.inline(flagged))
@@ -68,3 +70,19 @@ def airline_head_to_head(searches: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("a_cheaper", "b_cheaper", "tied")],
         rounded_ratio(F.sum("gap"), F.sum("searches")).alias("avg_gap_usd"),
     )
+
+
+def airline_name_variants(searches: DataFrame) -> DataFrame:
+    """Spellings that differ from a more common one only in case, outer spaces or Unicode form.
+
+    The marts compare names exactly, so each such variant shows up there as an airline of its own.
+    """
+    same_name = Window.partitionBy(F.collate(F.trim("airline"), "UNICODE_CI"))
+    usual = F.first("airline").over(same_name.orderBy(F.desc("offers"), "airline"))
+    return (
+        searches.select(F.explode("offers.airline").alias("airline"))
+        .groupBy("airline")
+        .agg(F.count("*").alias("offers"))
+        .select("airline", usual.alias("usual_name"), "offers")
+        .where(F.col("airline") != F.col("usual_name"))
+    )

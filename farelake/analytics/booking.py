@@ -1,6 +1,7 @@
 """When to book: how a departure's lowest fare depends on the days that are left."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.functions.money import percent, rounded_ratio
 from farelake.functions.times import days_ahead
 from farelake.operators.planning import DEFAULT_HORIZONS
-from farelake.schemas import ROUTE, SERIES
+from farelake.schemas import MONEY, ROUTE, SERIES
 
 
 def _fare_columns(horizons: Sequence[int]) -> dict[int, str]:
@@ -74,3 +75,27 @@ def advance_purchase_slope(observations: DataFrame) -> DataFrame:
         .where("has_line")
         .drop("has_line")
     )
+
+
+def flexible_date_savings(observations: DataFrame, today: date | None, days: int = 3) -> DataFrame:
+    """The coming departures where flying up to `days` earlier or later is cheaper, and by how much.
+
+    Each departure counts with its last known lowest fare. Of equally cheap dates the first is named.
+    """
+    nearby = (
+        Window.partitionBy(*ROUTE).orderBy(F.unix_date("departure_date")).rangeBetween(-days, days)
+    )
+    return (
+        observations.where(F.col("departure_date") > F.lit(today))
+        .groupBy(*SERIES)
+        .agg(F.max_by("min_price_usd", "run_date").alias("fare_usd"))
+        .withColumn("best", F.min(F.struct("fare_usd", "departure_date")).over(nearby))
+        .select(
+            *SERIES,
+            "fare_usd",
+            F.col("best.departure_date").alias("better_date"),
+            F.col("best.fare_usd").alias("better_fare_usd"),
+            (F.col("fare_usd") - F.col("best.fare_usd")).cast(MONEY).alias("saving_usd"),
+        )
+        .where(F.col("saving_usd") > 0)
+    )

@@ -1,4 +1,4 @@
-"""The health of the collection: what is missing, why calls fail, and what they cost."""
+"""The health of the collection: what is watched, what is missing, and what came late."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import date_array, days_ahead, utc_date
-from farelake.operators.keys import distinct_dates
-from farelake.operators.planning import WatchList, horizon_array, pending_searches
-from farelake.operators.responses import distinct_calls, is_ok
-from farelake.schemas import ROUTE, SEARCH
-from farelake.sources.scratch import materialize
+from farelake.operators.planning import WatchList, horizon_array
+from farelake.operators.validation import has_long_code
+from farelake.schemas import ROUTE
 
-# The calls per month of the service's free plan.
-DEFAULT_MONTHLY_QUOTA = 250
+_TIDY_CODE = r"^[A-Z0-9]+\z"
 
 
 def route_coverage(
@@ -91,52 +88,51 @@ def collection_gaps(raw: DataFrame, watch_list: WatchList, through: date | None)
     )
 
 
-def failure_digest(responses: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each run date's failed calls by cause, and how many of their searches still have no data."""
-    cause = ["run_date", "outcome", "detail"]
-    per_search = materialize(
-        distinct_calls(responses, "detail", "fetched_at")
-        .groupBy(*SEARCH, "outcome", "detail")
-        .agg(
-            F.count("*").alias("calls"),
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-        )
+def watch_list_audit(routes: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row per listed route and problem, so that it can be fixed before it does harm.
+
+    One answer for a too_long code rejects its day's whole batch. Of routes with a shared_id only
+    one can be stored. The other problems waste calls or split an airport's history.
+    """
+    mentions = routes.select(*ROUTE, F.lit(True).alias("listed")).unionByName(
+        raw.select(*ROUTE, F.lit(False).alias("listed"))
     )
-    failed = per_search.where(~is_ok())
-    stored = raw.where(F.col("run_date").isin(distinct_dates(failed))).select(*SEARCH)
-    answered = stored.unionByName(per_search.where(is_ok()).select(*SEARCH))
-    unresolved = pending_searches(failed, answered).select(*cause)
+    problems = {
+        "repeated": F.col("listings") > 1,
+        "too_long": has_long_code(),
+        "untidy_code": ~F.forall(F.array(*ROUTE), lambda code: code.rlike(_TIDY_CODE)),
+        "same_airport": F.col("origin") == F.col("destination"),
+        "shared_id": F.col("namesakes") > 1,
+        "never_stored": F.col("stored") == 0,
+    }
+    found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
     return (
-        failed.unionByName(unresolved, allowMissingColumns=True)
-        .groupBy(*cause)
-        .agg(
-            F.sum("calls").alias("calls"),
-            F.count("calls").alias("searches"),
-            F.count_if(F.isnull("calls")).alias("unresolved"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
+        mentions.groupBy(*ROUTE)
+        .agg(F.count_if("listed").alias("listings"), F.count_if(~F.col("listed")).alias("stored"))
+        .withColumn("namesakes", F.count("*").over(Window.partitionBy(F.concat(*ROUTE))))
+        .where(F.col("listings") > 0)
+        .select(*ROUTE, F.explode(found).alias("problem"), "listings", "stored")
     )
 
 
-def quota_usage(responses: DataFrame, monthly_quota: int = DEFAULT_MONTHLY_QUOTA) -> DataFrame:
-    """Each UTC day's calls against the monthly quota. Only a search's first success is useful."""
-    success_date = F.when(F.col("successes") > 0, F.col("call_date"))
-    useful = F.count_if(F.col("call_date") == F.col("first_success"))
-    month_so_far = Window.partitionBy(F.last_day("call_date")).orderBy("call_date")
+def load_freshness(raw: DataFrame, settled_pct: int = 99) -> DataFrame:
+    """How late each run date's searches were loaded, which says when its figures stop changing.
+
+    settled_after_days is the delay by which `settled_pct` of those with a load time had arrived.
+    """
+    delay, searches = F.col("delay"), F.col("count")
+    dated, of_date = F.when(delay.isNotNull(), searches), Window.partitionBy("run_date")
+    arrived, due = F.sum(dated).over(of_date.orderBy(delay)), F.sum(dated).over(of_date)
     return (
-        distinct_calls(responses, "fetched_at")
-        .groupBy(*SEARCH, utc_date("fetched_at").alias("call_date"))
-        .agg(F.count("*").alias("calls"), F.count_if(is_ok()).alias("successes"))
-        .withColumn("first_success", F.min(success_date).over(Window.partitionBy(*SEARCH)))
-        .groupBy("call_date")
+        raw.groupBy("run_date", F.datediff(utc_date("pulled_at"), "run_date").alias("delay"))
+        .count()
+        .withColumn("is_settled", arrived * 100 >= due * settled_pct)
+        .groupBy("run_date")
         .agg(
-            F.sum("calls").alias("calls"),
-            useful.alias("useful_calls"),
-            (F.sum("successes") - useful).alias("repeat_calls"),
-            (F.sum("calls") - F.sum("successes")).alias("failed_calls"),
+            F.sum(searches).alias("searches"),
+            F.sum(F.when(delay.isNull(), searches).otherwise(0)).alias("undated"),
+            F.sum(F.when(delay > 0, searches).otherwise(0)).alias("loaded_late"),
+            F.min(F.when(F.col("is_settled"), delay)).alias("settled_after_days"),
+            F.max(delay).alias("max_delay_days"),
         )
-        .withColumn("month_to_date", F.sum("calls").over(month_so_far))
-        .withColumn("over_quota", F.greatest(F.col("month_to_date") - monthly_quota, F.lit(0)))
     )

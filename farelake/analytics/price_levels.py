@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.airlines import offers_by_airline
-from farelake.functions.arrays import keep_first
+from farelake.functions.arrays import keep_first, struct_of
 from farelake.functions.money import rounded_mean, rounded_ratio
 from farelake.functions.times import clock_hour, clock_minutes, days_ahead
 from farelake.operators.keys import join_null_safe
@@ -64,7 +64,7 @@ def nonstop_premium(searches: DataFrame) -> DataFrame:
     Takes searches staged with the field travel_class.
     """
     classed = "filter(offers, o -> o.travel_class IS NOT NULL AND o.stops >= 0)"
-    fare = "struct(o.travel_class AS travel_class, o.stops > 0 AS connects, o.price_usd AS usd)"
+    fare = struct_of(travel_class="o.travel_class", connects="o.stops > 0", usd="o.price_usd")
     lowest = keep_first(f"transform({classed}, o -> {fare})", ["travel_class", "connects"])
 
     def premium(connection: Column, position: Column) -> Column:

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import let
+from farelake.functions.arrays import let, struct_of
 from farelake.functions.json_text import with_parsed
 from farelake.functions.money import rounded_ratio, total_of
 from farelake.functions.payload import BEST, OTHER, offer_lists
@@ -64,7 +64,7 @@ def overlooked_cheaper_offers(raw: DataFrame) -> DataFrame:
     """The searches whose cheapest fare is in the answer's second list, which the marts ignore."""
     lists = offer_lists("raw_payload", [BEST, OTHER], ["flight_number"])
     best, others = staged_offers(f"lists.{BEST}"), staged_offers(f"lists.{OTHER}")
-    both = let("lists", lists, f"named_struct('best', {best}.price_usd, 'others', {others})")
+    both = let("lists", lists, struct_of(best=f"{best}.price_usd", others=others))
     first_cheapest = F.array_min(
         F.transform(
             "lists.others",

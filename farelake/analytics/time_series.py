@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.money import rounded_ratio
+from farelake.functions.money import rounded_mean, rounded_ratio
 from farelake.functions.times import days_ahead
 from farelake.operators.trends import along_series
 from farelake.schemas import MONEY, ROUTE, SERIES
@@ -110,3 +110,19 @@ def route_price_correlation(observations: DataFrame, min_pairs: int = 10) -> Dat
         .agg(F.count("*").alias("pairs"), F.when(both_vary, clipped).alias("correlation"))
         .where(F.col("pairs") >= min_pairs)
     )
+
+
+def fare_volatility(trends: DataFrame) -> DataFrame:
+    """How far each route's prices move between observations: where the quota is best spent."""
+    change, move = F.col("price_change_usd"), F.abs("price_change_pct")
+    return (
+        trends.where(change.isNotNull())
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(change > 0).alias("rises"),
+            F.count_if(change < 0).alias("drops"),
+            rounded_mean(move).alias("avg_move_pct"),
+            F.max(move).alias("max_move_pct"),
+        )
+    )

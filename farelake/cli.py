@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.operators.planning import DEFAULT_HORIZONS, WatchList
 from farelake.operators.quality import ChecksFailed
@@ -22,8 +23,9 @@ from farelake.sources.database import Database
 from farelake.sources.folders import Folder
 from farelake.sources.service import FareService, HttpService, RecordedService
 from farelake.sources.warehouse import Layers, Warehouse
+from farelake.streaming import fares, monitoring
 from farelake.streaming.ingest import stream_ingest
-from farelake.streaming.running import catch_up
+from farelake.streaming.running import catch_up, keep_up, stream_parquet
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,17 @@ Options = argparse.Namespace
 # The environment variables that hold the login of the dashboards' database.
 DATABASE_LOGIN = {"user": "FARE_DATABASE_USER", "password": "FARE_DATABASE_PASSWORD"}
 
+# The tables that `follow` can keep current, each with the schema of its input.
+LIVE_TABLES = {
+    "cheapest_routes": (fares.RankedOffers, STORED_SEARCH),
+    "price_trends": (fares.PriceTrends, STORED_SEARCH),
+    "new_low_alerts": (fares.NewLowAlerts, STORED_SEARCH),
+    "latest_fares": (fares.FareCalendar, STORED_SEARCH),
+    "outcome_windows": (monitoring.OutcomeWindows, RESPONSE),
+    "failure_episodes": (monitoring.FailureEpisodes, RESPONSE),
+    "failure_recovery": (monitoring.FailureRecovery, RESPONSE),
+}
+
 
 def _today() -> date:
     return datetime.now(timezone.utc).date()
@@ -56,13 +69,29 @@ def _service(warehouse: Warehouse, options: Options) -> FareService:
     return HttpService(endpoint)
 
 
+def _database(spark: SparkSession, options: Options) -> Database:
+    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
+    return Database(spark, options.jdbc_url, login, options.connections)
+
+
+def _run_stream(spark: SparkSession, options: Options, job: DataStreamWriter) -> None:
+    checkpoint = Folder(spark, options.checkpoint)
+    if options.every:
+        keep_up(job, checkpoint, options.every).awaitTermination()
+    else:
+        catch_up(job, checkpoint)
+
+
 def _init(spark: SparkSession, options: Options) -> None:
-    """Create the layers, and import stored searches if given."""
+    """Create the layers, empty or with the searches stored so far."""
     warehouse = _warehouse(spark, options)
+    if options.archive:
+        loading.adopt_history(warehouse, Folder(spark, options.archive))
+    elif options.history:
+        loading.import_history(warehouse, spark.read.schema(STORED_SEARCH).parquet(options.history))
+    elif options.jdbc_url:
+        loading.import_history(warehouse, _database(spark, options).read(options.jdbc_table))
     warehouse.init_layers()
-    if options.history:
-        history = spark.read.schema(STORED_SEARCH).parquet(options.history)
-        log.info("Imported %d searches", loading.import_history(warehouse, history))
 
 
 def _daily(spark: SparkSession, options: Options) -> None:
@@ -93,7 +122,14 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _load_landed(spark: SparkSession, options: Options) -> None:
     """Load the JSON-lines files that have landed since the last call."""
     job = stream_ingest(Folder(spark, options.landing), _warehouse(spark, options))
-    catch_up(job, Folder(spark, options.checkpoint))
+    _run_stream(spark, options, job)
+
+
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Apply the new Parquet files of stored searches, or of responses, to a live table."""
+    kind, schema = LIVE_TABLES[options.table]
+    source = stream_parquet(Folder(spark, options.source), schema)
+    _run_stream(spark, options, kind(Folder(spark, options.output)).follow(source))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -112,9 +148,7 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Copy both marts to a SQL database."""
-    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
-    database = Database(spark, options.jdbc_url, login, options.connections)
-    marts.export_marts(_warehouse(spark, options), database)
+    marts.export_marts(_warehouse(spark, options), _database(spark, options))
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -146,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     building = argparse.ArgumentParser(add_help=False)
     building.add_argument("--incremental", action="store_true", help="stage only new searches")
 
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--checkpoint", required=True, help="folder of this job's progress")
+    streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
+
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -154,15 +192,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("init", _init, stored).add_argument("--history", help="Parquet of stored searches")
+    init = command("init", _init, stored)
+    history = init.add_mutually_exclusive_group()
+    history.add_argument("--archive", help="Parquet of stored searches, to read where it lies")
+    history.add_argument("--history", help="Parquet of stored searches, to copy")
+    history.add_argument("--jdbc-url", help="database of stored searches, to copy")
+    init.add_argument("--jdbc-table", default="raw.flight_searches")
+    init.add_argument("--connections", type=int, default=8)
     daily = command("daily", _daily, stored, fetching, building)
     daily.add_argument("--run-date", type=date.fromisoformat, default=_today())
     backfill = command("backfill", _backfill, stored, fetching)
     backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
     command("load", _load, stored).add_argument("--records", required=True)
-    landed = command("load-landed", _load_landed, stored)
-    landed.add_argument("--landing", required=True)
-    landed.add_argument("--checkpoint", required=True)
+    command("load-landed", _load_landed, stored, streaming).add_argument("--landing", required=True)
+    follow = command("follow", _follow, streaming)
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--source", required=True)
+    follow.add_argument("--output", required=True)
     publish = command("publish", _publish, stored, building)
     publish.add_argument("--strict", action="store_true", help="fail on a malformed offer")
     dashboard = command("dashboard", _dashboard, stored)

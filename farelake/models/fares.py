@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import days_ahead
+from farelake.functions.times import MINUTES_PER_DAY, days_ahead
 from farelake.models.price_model import Accuracy, train_and_predict
 from farelake.operators.planning import WatchList, search_grid
 from farelake.schemas import ROUTE, SEARCH
@@ -14,12 +14,19 @@ from farelake.sources.folders import Folder
 from farelake.sources.scratch import materialize
 
 _TIMING = ["days_ahead", "weekday"]
+_PLAUSIBLE_FLYING_MINUTES = (15, 2 * MINUTES_PER_DAY)
 
 
 def _with_timing(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"days_ahead": days_ahead(), "weekday": F.weekday("departure_date")})
 
 
+def _length() -> Column:
+    """Staging keeps the first leg's duration, which here stands for each of the legs."""
+    minutes = F.col("duration_minutes").cast("double") * (F.col("stops") + 1)
+    return F.when(minutes.between(*_PLAUSIBLE_FLYING_MINUTES), F.log(minutes))
+
+
 def fair_fares(offers: DataFrame, cutoff: date, model: Folder) -> tuple[DataFrame, Accuracy]:
     """Learn from the offers up to `cutoff` and give each later one its `predicted_usd`.
 
@@ -27,7 +34,7 @@ def fair_fares(offers: DataFrame, cutoff: date, model: Folder) -> tuple[DataFram
     """
     factors = [*_TIMING, "airline", "travel_class", "stops"]
     needed = ["search_id", *ROUTE, "run_date", "price_usd", *factors]
-    rows = materialize(_with_timing(offers).select(*needed))
+    rows = materialize(_with_timing(offers).select(*needed, _length().alias("length")))
     known = F.col("run_date") <= cutoff
     scored, accuracy = train_and_predict(
         rows.where(known), rows.where(~known), "price_usd", factors, model
@@ -47,8 +54,11 @@ def fare_forecast(
     ahead = [cutoff + timedelta(days=day + 1) for day in range(days)]
     planned = search_grid(WatchList(training, tuple(horizons)), ahead).select(*SEARCH)
     later = planned.join(fares.where(F.col("run_date") > cutoff), SEARCH, "left")
-    scored, accuracy = train_and_predict(
-        _with_timing(training), _with_timing(later), "actual_usd", _TIMING, model
+    # Only known routes are forecast, so their length is not needed.
+    training, later = (
+        _with_timing(rows).withColumn("length", F.lit(None).cast("double"))
+        for rows in (training, later)
     )
+    scored, accuracy = train_and_predict(training, later, "actual_usd", _TIMING, model)
     forecast = F.col("predicted_usd").alias("forecast_usd")
     return scored.select(*ROUTE, "days_ahead", "run_date", "actual_usd", forecast), accuracy

@@ -2,6 +2,9 @@
 
 The shared effects are a regression on hashed features, so their size is fixed however many values
 a factor has. The route levels grow with the network and stay a table that is joined to score.
+
+Rows need `length`, the logarithm of the journey's flying time, which may be null. It gives a route
+that has no history the level that is usual for routes of its length.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from farelake.sources.scratch import materialize
 
 _HASHED_FEATURES = 512
 _RIDGE = 1e-4
+# Keeps the line of level on length flat while the known routes hardly differ in length.
+_LENGTH_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,7 @@ class PriceModel:
             .agg(
                 F.avg(F.col("log_price") - F.col("effect")).alias("level"),
                 F.avg("log_price").alias("route_mean"),
+                F.avg("length").alias("route_length"),
                 F.count("*").alias("weight"),
             )
         )
@@ -77,16 +83,20 @@ class PriceModel:
         return cls(PipelineModel.load((folder / "effects").path), routes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add predicted_usd and baseline_usd. Unseen routes get the level of the whole network."""
+        """Add predicted_usd, and baseline_usd: the route's geometric mean, else the network's."""
 
         def overall(name: str) -> Column:
-            return F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
+            weight = F.when(F.col(name).isNotNull(), F.col("weight"))
+            return F.sum(F.col(name) * weight) / F.sum(weight)
 
-        level, mean = self.routes.agg(overall("level"), overall("route_mean")).first()
+        rise = F.covar_pop("level", "route_length") / (F.var_pop("route_length") + _LENGTH_RIDGE)
+        network = self.routes.agg(rise, *map(overall, ["level", "route_length", "route_mean"]))
+        slope, level, length, mean = map(F.lit, network.first())
+        level = F.coalesce("level", level + slope * (F.col("length") - length), level)
         return self.effects.transform(rows.join(self.routes, ROUTE, "left")).select(
             *rows.columns,
-            F.exp(F.coalesce("level", F.lit(level)) + F.col("effect")).alias("predicted_usd"),
-            F.exp(F.coalesce("route_mean", F.lit(mean))).alias("baseline_usd"),
+            F.exp(level + F.col("effect")).alias("predicted_usd"),
+            F.exp(F.coalesce("route_mean", mean)).alias("baseline_usd"),
         )
 
 

@@ -32,7 +32,8 @@ def route_segments(shapes: DataFrame, segments: int = 4, starts: int = 3) -> Dat
         return shapes.withColumn("segment", F.lit(None).cast("int"))
     measures = [name for name in shapes.columns if name not in ROUTE]
     points = VectorAssembler(inputCols=measures, outputCol="features").transform(shapes)
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100)
+    # The default block solver fails when there are fewer distinct shapes than segments.
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, solver="row")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -3,17 +3,18 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.planning import WatchList
 from farelake.operators.quality import STANDARD_CHECKS, Check, QualityReport, quality_report
 from farelake.plans.ingest import ingest
-from farelake.plans.marts import refresh_marts
+from farelake.plans.marts import refresh_marts, run_dates_behind
 from farelake.schemas import DATE, TEXT, TIMESTAMP, columns
 from farelake.sources.service import FareService
 from farelake.sources.warehouse import Warehouse
@@ -44,12 +45,16 @@ class DailyRun:
 
 
 def check_warehouse(
-    warehouse: Warehouse, checks: Sequence[Check] = STANDARD_CHECKS
+    warehouse: Warehouse,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+    run_dates: Collection[date] | None = None,
 ) -> QualityReport:
-    """Check the raw table, the staging view and both marts as the catalog shows them."""
-    tables = (warehouse.raw, warehouse.cheapest_routes, warehouse.price_trends)
-    names = {"stg_flights": warehouse.staging_view, **{t.name: t.catalog_name for t in tables}}
-    return quality_report({key: warehouse.spark.table(name) for key, name in names.items()}, checks)
+    """Check raw, staging and both marts as the catalog shows them: in full, or some run dates."""
+    stored = (warehouse.raw, warehouse.cheapest_routes, warehouse.price_trends)
+    names = {"stg_flights": warehouse.staging_view, **{t.name: t.catalog_name for t in stored}}
+    wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(*run_dates)
+    tables = {key: warehouse.spark.table(name).where(wanted) for key, name in names.items()}
+    return quality_report(tables, checks)
 
 
 def run_daily(
@@ -64,9 +69,11 @@ def run_daily(
 ) -> DailyRun:
     """Do one day's work. After a stop at any point, calling it again finishes that work.
 
-    The marts are rebuilt in full unless `incremental`, which gives the same rows from the new
-    searches alone. Every failure is entered in the run history and passed to `on_failure`. Failed
-    checks are then returned, while any other failure raises `StepFailed`.
+    The marts are rebuilt and everything is checked, unless `incremental`. That gives the same marts
+    from the new searches alone and checks only their run dates, so no old payload is parsed.
+
+    Every failure is entered in the run history and passed to `on_failure`. Failed checks are then
+    returned, while any other failure raises `StepFailed`.
     """
 
     def fail(name: str, error: Exception) -> StepFailed:
@@ -91,9 +98,10 @@ def run_daily(
     with step("staging"):
         warehouse.publish_staging()
     with step("marts"):
+        changed = {run_date, *run_dates_behind(warehouse)} if incremental else None
         refresh_marts(warehouse, incremental)
     with step("checks"):
-        report = check_warehouse(warehouse, checks)
+        report = check_warehouse(warehouse, checks, changed)
     if report.failed:
         fail("checks", report.error())
     else:

@@ -16,7 +16,7 @@ from farelake.operators.responses import classify_responses, to_raw_records
 from farelake.operators.validation import has_long_code
 from farelake.plans.loading import append_new
 from farelake.schemas import SEARCH
-from farelake.sources.scratch import cached, materialize
+from farelake.sources.scratch import materialize
 from farelake.sources.service import FareService
 from farelake.sources.warehouse import Warehouse
 
@@ -44,7 +44,6 @@ class Ingest:
 def land_calls(warehouse: Warehouse, searches: DataFrame, service: FareService) -> DataFrame:
     """Call the service once and return the calls as landed, so that reading them calls no more."""
     landed = warehouse.calls.append(service.fetch(searches))
-    log.info("Made %d calls", landed.rows_written)
     return warehouse.calls.read(landed, after_version=landed.version - 1)
 
 
@@ -85,11 +84,10 @@ def ingest(
         fetched = pending
     else:
         land_calls(warehouse, pending_searches(pending, landed_records()), service)
-        fetched = landed_records().join(pending, SEARCH, "left_semi")
-        with cached(fetched):
-            rejected = distinct_dates(fetched.where(has_long_code()))
-            valid = fetched.where(~F.array_contains(date_array(rejected), F.col("run_date")))
-            inserted = append_new(warehouse.raw, valid, ["source_id"])
+        fetched = materialize(landed_records().join(pending, SEARCH, "left_semi"))
+        rejected = distinct_dates(fetched.where(has_long_code()))
+        valid = fetched.where(~F.col("run_date").isin(rejected))
+        inserted = append_new(warehouse.raw, valid, ["source_id"])
         log.info("Inserted %d searches; rejected %d run dates", inserted, len(rejected))
 
     added = warehouse.raw.read(dates=run_dates, after_version=before.version)

@@ -12,8 +12,9 @@ from farelake.operators.planning import pending_searches
 from farelake.operators.responses import to_raw_records
 from farelake.operators.validation import accepted_records, has_long_code, judge_batches
 from farelake.schemas import LONG, SEARCH
-from farelake.sources.scratch import cached, materialize
-from farelake.sources.tables import ConcurrentWrite, Table
+from farelake.sources.folders import Folder
+from farelake.sources.scratch import materialize
+from farelake.sources.tables import ConcurrentWrite, Snapshot, Table
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,10 @@ MAX_BROADCAST_IDS = 1_000_000
 
 
 def _without_ids(batch: DataFrame, stored: DataFrame, batch_size: int) -> DataFrame:
-    """The batch's rows whose id is not stored. A small batch scans the history but spares it a shuffle."""
+    """The batch's rows whose id is not stored. Only the ids of `stored` are read.
+
+    A small batch is sent to the history rather than the other way round, so neither is shuffled.
+    """
     if batch_size > MAX_BROADCAST_IDS:
         return batch.join(stored, "search_id", "left_anti")
     offered = F.broadcast(batch.select("search_id"))
@@ -37,28 +41,42 @@ def append_new(raw: Table, records: DataFrame, arrival: Sequence[Column | str])
     Returns the number of rows inserted. If another loader publishes meanwhile, the batch is checked
     against that loader's rows and written again, so ids stay unique without any lock.
     """
-    with cached(first_per_key(records, ["search_id"], arrival)) as batch:
-        size = batch.count()
-        while size:
-            base = raw.snapshot()
-            with cached(_without_ids(batch, raw.read(base), size)) as new:
-                if new.count() == 0:
-                    break
-                try:
-                    stamped = new.withColumn("pulled_at", F.current_timestamp())
-                    return raw.append(stamped, base).rows_written
-                except ConcurrentWrite:
-                    log.info("Another load finished first; checking the batch again")
-    return 0
+    batch = materialize(first_per_key(records, ["search_id"], arrival))
+    size = batch.count()
+    if size == 0:
+        return 0
+    while True:
+        base = raw.snapshot()
+        new = _without_ids(batch, raw.read(base), size)
+        try:
+            return raw.append_if_any(new.withColumn("pulled_at", F.current_timestamp()), base)
+        except ConcurrentWrite:
+            log.info("Another load finished first; checking the batch again")
+
+
+def _require_no_history(warehouse: Warehouse) -> None:
+    if warehouse.raw.snapshot().version:
+        raise ValueError("The raw table already has a history; load further searches instead")
 
 
 def import_history(warehouse: Warehouse, searches: DataFrame) -> int:
-    """Copy stored searches, unchanged, into a raw table that has never been written to."""
-    base = warehouse.raw.snapshot()
-    if base.version:
-        raise ValueError("The raw table already has a history; load further searches instead")
+    """Copy stored searches, unchanged, into a new raw table, laid out for lookups."""
+    _require_no_history(warehouse)
     rows = searches.withColumn("source_id", F.lit(None).cast(LONG))
-    return warehouse.raw.append(rows, base).rows_written
+    return warehouse.raw.append_if_any(rows, Snapshot())
+
+
+def adopt_history(warehouse: Warehouse, archive: Folder) -> None:
+    """Begin a new raw table with a Parquet archive of stored searches, without copying a byte.
+
+    The archive is only ever read, and must not change. Do this before the layers are set up.
+    """
+    _require_no_history(warehouse)
+    if not archive.exists():
+        raise FileNotFoundError(archive.path)
+    if warehouse.spark.catalog.tableExists(warehouse.raw.catalog_name):
+        raise ValueError("The raw table is set up already; import the history instead")
+    warehouse.raw.adopt(archive)
 
 
 @dataclass(frozen=True)
@@ -74,21 +92,19 @@ def load_batches(warehouse: Warehouse, records: DataFrame, newest_first: bool =
 
     A batch with any bad record is rejected whole, and its ids stay free for the other batches.
     """
-    verdicts = materialize(judge_batches(records))
-    accepted = accepted_records(records, verdicts).withColumnRenamed("record_id", "source_id")
+    rejected = materialize(judge_batches(records).where("rejected"))
+    accepted = accepted_records(records, rejected).withColumnRenamed("record_id", "source_id")
     batch_order = F.desc("batch_id") if newest_first else F.asc("batch_id")
     inserted = append_new(warehouse.raw, accepted, [batch_order, "source_id"])
-    rejected = verdicts.where("rejected").drop("rejected")
     log.info("Inserted %d searches and rejected %d batches", inserted, rejected.count())
-    return BatchLoad(inserted, rejected)
+    return BatchLoad(inserted, rejected.drop("rejected"))
 
 
 def set_aside(table: Table, rows: DataFrame, key: str) -> None:
     """Add rows to a quarantine table, each `key` once however often it is delivered."""
-    with cached(rows.distinct().join(table.read(), key, "left_anti")) as new:
-        if count := new.count():
-            table.append(new)
-            log.info("Set %d rows aside in %s", count, table.folder.path)
+    if not rows.isEmpty():
+        count = table.append_if_any(rows.distinct().join(table.read(), key, "left_anti"))
+        log.info("Set %d rows aside in %s", count, table.folder.path)
 
 
 def load_responses(warehouse: Warehouse, responses: DataFrame) -> int:

@@ -4,7 +4,6 @@ Each mart records the raw version that it reflects. An update therefore knows wh
 repeating it does nothing.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -50,6 +49,13 @@ def refresh_marts(warehouse: Warehouse, incremental: bool = False, strict: bool
         publish_marts(warehouse, warehouse.raw.read(raw), raw.version, strict)
 
 
+def run_dates_behind(warehouse: Warehouse) -> list[date]:
+    """The run dates with stored searches that one of the marts does not reflect yet."""
+    marts = (warehouse.cheapest_routes, warehouse.price_trends)
+    reflected = min(mart.snapshot().progress or 0 for mart in marts)
+    return distinct_dates(warehouse.raw.read(after_version=reflected))
+
+
 def update_cheapest_routes(
     warehouse: Warehouse, up_to: Snapshot | None = None, strict: bool = False
 ) -> None:
@@ -66,17 +72,17 @@ def update_price_trends(warehouse: Warehouse, up_to: Snapshot | None = None) ->
     if raw.version > (mart.progress or 0):
         arrived = warehouse.raw.read(raw, after_version=mart.progress or 0)
         with cached(daily_price_stats(stage_searches(arrived))) as observations:
-            dates = distinct_dates(observations, "departure_date")
-            merge_observations(warehouse.price_trends, observations, dates, raw.version)
+            merge_observations(warehouse.price_trends, observations, raw.version)
 
 
 def merge_observations(
-    trends: Table, observations: DataFrame, dates: Collection[date], progress: int | None = None
-) -> Snapshot:
-    """Merge observations into a trend table, rewriting only their departure `dates`."""
-    base = trends.snapshot()
+    trends: Table, observations: DataFrame, progress: int | None = None
+) -> list[date]:
+    """Merge observations into a trend table. Only their departure dates, returned, are rewritten."""
+    base, dates = trends.snapshot(), distinct_dates(observations, "departure_date")
     merged = merge_trends(trends.read(base, dates), observations)
-    return trends.replace_dates(merged, dates, base, progress)
+    trends.replace_dates(merged, dates, base, progress)
+    return dates
 
 
 def read_marts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import collection, payload_profile, reconciliation
+from farelake.analytics import airlines, calls, collection, payload_profile, reconciliation
 from farelake.operators import quality, ranking, staging
 from farelake.operators.trends import price_trends
 from farelake.operators.validation import REQUIRED_COLUMNS
@@ -58,6 +58,22 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_profile.payload_key_profile(Inputs(spark, data_dir).raw)
 
 
+def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one airline into several rows of the marts."""
+    return airlines.airline_name_variants(Inputs(spark, data_dir).searches())
+
+
+def watch_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed routes that waste calls, collide with another or would get a batch rejected."""
+    inputs = Inputs(spark, data_dir)
+    return collection.watch_list_audit(inputs.table("routes"), inputs.raw)
+
+
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it took until each run date's searches were nearly all loaded."""
+    return collection.load_freshness(Inputs(spark, data_dir).raw)
+
+
 def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete, fresh and useful each route's stored searches are."""
     inputs = Inputs(spark, data_dir)
@@ -74,9 +90,14 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run date's failed calls by cause, and the searches that they left without data."""
     inputs = Inputs(spark, data_dir)
-    return collection.failure_digest(inputs.responses, inputs.raw)
+    return calls.failure_digest(inputs.responses, inputs.raw)
+
+
+def recovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon each kind of failed call is followed by a success."""
+    return calls.recovery_rates(Inputs(spark, data_dir).responses)
 
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's useful, repeated and failed calls against the monthly quota."""
-    return collection.quota_usage(Inputs(spark, data_dir).responses)
+    return calls.quota_usage(Inputs(spark, data_dir).responses)

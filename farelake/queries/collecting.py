@@ -1,4 +1,4 @@
-"""Queries that plan, fetch and load searches. Jobs run on a scratch copy of the stored history."""
+"""Queries that plan, fetch and load searches. Loads go to a scratch warehouse."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -161,7 +161,8 @@ def init_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two lookups in the raw table: the three latest run dates, and the route with most rows."""
-    warehouse = Inputs(spark, data_dir).warehouse_with_history()
+    warehouse = Warehouse.scratch(spark)
+    loading.import_history(warehouse, Inputs(spark, data_dir).raw)
     by_date = warehouse.scan_raw(run_dates=warehouse.raw.snapshot().dates[-3:])
     by_route = warehouse.scan_raw(route=most_frequent(warehouse.scan_raw(), ROUTE))
 

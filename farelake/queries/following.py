@@ -48,6 +48,12 @@ def stream_cheapest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_searches(table, Inputs(spark, data_dir))
 
 
+def stream_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend mart, built as searches arrive and corrected by those that come late."""
+    table = fares.PriceTrends(scratch_folder(spark, "trends"))
+    return _after_searches(table, Inputs(spark, data_dir))
+
+
 def stream_new_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-low alerts that stand once all searches, late ones too, have arrived."""
     table = fares.NewLowAlerts(scratch_folder(spark, "alerts"))

@@ -11,9 +11,10 @@ from farelake.operators.planning import WatchList
 from farelake.operators.ranking import daily_price_stats
 from farelake.operators.staging import flatten_offers, stage_searches
 from farelake.operators.trends import price_trends
-from farelake.plans.loading import import_history
+from farelake.plans.loading import adopt_history
 from farelake.schemas import DATE, INT, LONG, RESPONSE, SEARCH_TYPES, STORED_SEARCH, TEXT, columns
 from farelake.session import tune
+from farelake.sources.folders import Folder
 from farelake.sources.service import RecordedService
 from farelake.sources.warehouse import Warehouse
 
@@ -38,9 +39,11 @@ class Inputs:
         self.spark = tune(spark)
         self._data_dir = data_dir
 
+    def _path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-        return reader.parquet(f"{self._data_dir}/{name}.parquet")
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -92,7 +95,7 @@ class Inputs:
         return RecordedService(self.responses)
 
     def warehouse_with_history(self) -> Warehouse:
-        """A new scratch warehouse whose raw table starts with the stored searches."""
+        """A new scratch warehouse whose raw table begins with the stored searches, in place."""
         warehouse = Warehouse.scratch(self.spark)
-        import_history(warehouse, self.raw)
+        adopt_history(warehouse, Folder(self.spark, self._path("flight_searches")))
         return warehouse

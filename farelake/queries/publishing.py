@@ -1,5 +1,6 @@
 """Queries that build, update, check and export the staging view and the marts."""
 
+import functools
 import logging
 from collections.abc import Callable
 from datetime import datetime, time, timezone
@@ -40,6 +41,15 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.report.rows if run else spark.createDataFrame([], quality.REPORT)
 
 
+def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With the marts built from the history, do a daily job that touches only the new day."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse_with_history()
+    marts.refresh_marts(warehouse)
+    run = _run_latest_day(inputs, warehouse, functools.partial(run_daily, incremental=True))
+    return run.report.rows if run else spark.createDataFrame([], quality.REPORT)
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend mart after a daily job that was stopped in two of its writes and restarted."""
     inputs = Inputs(spark, data_dir)

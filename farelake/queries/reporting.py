@@ -124,6 +124,12 @@ def advance_purchase_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return booking.advance_purchase_slope(Inputs(spark, data_dir).observations())
 
 
+def flexible_date_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moving a coming departure by up to three days would save."""
+    inputs = Inputs(spark, data_dir)
+    return booking.flexible_date_savings(inputs.observations(), inputs.today)
+
+
 def daily_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each departure's last known price on every calendar day."""
     inputs = Inputs(spark, data_dir)
@@ -140,6 +146,11 @@ def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.fare_index(Inputs(spark, data_dir).observations())
 
 
+def fare_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each route's prices move between observations."""
+    return time_series.fare_volatility(Inputs(spark, data_dir).trends())
+
+
 def route_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each route's daily changes follow the other routes from its origin."""
     return time_series.route_price_correlation(Inputs(spark, data_dir).observations())

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.sources.folders import Folder
@@ -24,19 +23,21 @@ def create_database(name: str, folder: Folder) -> None:
     folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
 
 
-def create_table(name: str, folder: Folder, schema: StructType, partitions: Sequence[str]) -> None:
+def create_table(
+    name: str, folder: Folder, schema: StructType, partitions: Sequence[str] = ()
+) -> None:
     """Declare an external Parquet table. A table of that name stored elsewhere is an error."""
     spark = folder.spark
     if not spark.catalog.tableExists(name):
         declared = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet "
-            f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {_literal(folder.path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet {layout} "
+            f"LOCATION {_literal(folder.path)}"
         )
         return
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-    location = details.where(F.col("col_name") == "Location").first()
-    if location is None or Folder(spark, location.data_type).path != folder.path:
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if "Location" not in details or Folder(spark, details["Location"]).path != folder.path:
         raise ValueError(f"{name} already exists and is not stored in {folder.path}")
 
 
@@ -58,3 +59,11 @@ def set_partitions(spark: SparkSession, name: str, wanted: Iterable[str]) -> Non
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a view, which is recomputed whenever it is read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def publish_union(
+    spark: SparkSession, name: str, tables: Sequence[str], column_names: Sequence[str]
+) -> None:
+    """Create or replace a view of all rows of several tables."""
+    selected = ", ".join(map(quoted, column_names))
+    publish_view(spark, name, " UNION ALL ".join(f"SELECT {selected} FROM {t}" for t in tables))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelake.operators.keys import first_per_key
+from farelake.operators.keys import distinct_dates, first_per_key
 from farelake.operators.planning import request_params
 from farelake.schemas import CALL, RESPONSE, ROUTE, SEARCH
 from farelake.sources.calling import Endpoint, RetryPolicy, Sleep, Transport, recorded_answer
@@ -86,12 +86,16 @@ class RecordedService:
     retry: RetryPolicy = RetryPolicy()
 
     def fetch(self, searches: DataFrame) -> DataFrame:
-        order = ["fetched_at", "response_id"]
-        reachable = first_per_key(self.responses.distinct(), SEARCH, order, self.retry.max_attempts)
+        dates, order = distinct_dates(searches), ["fetched_at", "response_id"]
+        logged = self.responses.where(F.col("run_date").isin(dates)).distinct()
         answer = F.struct(*order, *[name for name in RESPONSE.names if name not in SEARCH + order])
-        answers = F.sort_array(F.collect_list(answer)).alias("answers")
-        logged = reachable.groupBy(*SEARCH).agg(answers)
-        requests = searches.select(*SEARCH).join(logged, SEARCH, "left")
-        # Calls land in one folder per run date, so each task should hold few dates.
-        by_date = requests.hint("rebalance", "run_date")
-        return fetch_searches(by_date, lambda: recorded_answer, self.retry, lambda seconds: None)
+        answers = (
+            first_per_key(logged, SEARCH, order, self.retry.max_attempts)
+            .groupBy(*SEARCH)
+            .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+        )
+        requests = searches.select(*SEARCH).join(answers, SEARCH, "left")
+        if len(dates) > 1:
+            # Calls land in one folder per run date, so each task should hold few dates.
+            requests = requests.hint("rebalance", "run_date")
+        return fetch_searches(requests, lambda: recorded_answer, self.retry, lambda seconds: None)

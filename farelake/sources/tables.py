@@ -1,18 +1,20 @@
-"""Tables that change by write, audit, publish.
+"""Parquet tables that change by write, audit, publish.
 
 Spark writes each change into a hidden draft folder. One rename to `version=<next>` then publishes
 it, along with a note of the folders that now make up the table. So a write that stops midway is
-never read, and of two writers that started from the same version only one can publish. Published
-files are never changed or removed.
+never read, and of two writers that started from the same version only one can publish. This needs
+a file system whose renames are atomic. Files are never changed or removed.
 """
 
+import dataclasses
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.schemas import LONG, columns
@@ -24,7 +26,6 @@ VERSION = "version"
 # Sees the table's name and the written rows before they are published, and may raise to veto them.
 Audit = Callable[[str, DataFrame], None]
 
-_NOTE = "_published.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_UPDATE = threading.Lock()
 
@@ -35,7 +36,7 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table.
+    """One published state of a table: its own `folders`, and the `archive` that it began with.
 
     `progress` is how far into its source the writer had got, such as a micro-batch id. It is
     published with the rows, so a restart can neither skip nor repeat them.
@@ -43,13 +44,13 @@ class Snapshot:
 
     version: int = 0
     folders: Sequence[str] = ()
-    rows_written: int = 0
+    archive: str | None = None
     progress: int | None = None
 
     @property
     def dates(self) -> list[date]:
-        """The dates that a partitioned table has rows for, ascending."""
-        return sorted({date.fromisoformat(name.rsplit("=", 1)[1]) for name in self.folders})
+        """The dates that a partitioned table has folders for, ascending."""
+        return sorted(set(map(_date_of, self.folders)))
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,9 @@ class Table:
 
     With `sort_by`, rows are rebalanced into evenly sized files and sorted within them, which splits
     a busy date over many tasks and lets lookups on those columns skip most of each file.
+
+    A write that is given the `base` snapshot that its rows were worked out from raises
+    `ConcurrentWrite` if that is no longer the latest one.
     """
 
     folder: Folder
@@ -80,10 +84,10 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """The latest published state."""
-        versions = [_version_of(name) for name in self.folder.names(f"{VERSION}=")]
-        if not versions:
+        latest = max(map(_version_of, self.folder.names(f"{VERSION}=")), default=0)
+        if not latest:
             return Snapshot()
-        return Snapshot(**json.loads(self.folder.read_text(f"{VERSION}={max(versions)}/{_NOTE}")))
+        return Snapshot(**json.loads(self.folder.read_text(f"{VERSION}={latest}/{_note(latest)}")))
 
     def read(
         self,
@@ -95,20 +99,42 @@ class Table:
 
         Folders of other `dates`, or written no later than `after_version`, are not even listed.
         """
-        folders = [f for f in (at or self.snapshot()).folders if _version_of(f) > after_version]
+        at = at or self.snapshot()
+        folders = [
+            name
+            for name in at.folders
+            if _version_of(name) > after_version and (dates is None or _date_of(name) in dates)
+        ]
+        rows = self._load(self.folder, folders)
+        if not at.archive or after_version:
+            return rows
+        archived = self._reader().load(at.archive)
         if dates is not None:
-            folders = self._of_dates(folders, dates)
-        return self._load(self.folder, folders)
+            archived = archived.where(F.col(self.partition_by).isin(*dates))
+        return rows.unionByName(archived)
+
+    def adopt(self, archive: Folder) -> Snapshot:
+        """Begin a new table with the rows of existing files, which are read where they lie."""
+        start = Snapshot(archive=archive.path)
+        return self._publish(self.folder.fresh("_draft"), [], start)
 
     def append(
         self, rows: DataFrame, base: Snapshot | None = None, progress: int | None = None
     ) -> Snapshot:
-        """Add rows. Given the `base` they were worked out from, fail if it is no longer current."""
-        return self._publish(rows, base, progress, lambda folders: folders)
+        """Add rows."""
+        return self._publish(*self._write_draft(rows), base, progress)
+
+    def append_if_any(self, rows: DataFrame, base: Snapshot | None = None) -> int:
+        """Add rows and return their number. Without rows the table gets no new version."""
+        draft, parts = self._write_draft(rows)
+        count = self._load(draft, parts).count()
+        if count:
+            self._publish(draft, parts, base)
+        return count
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> Snapshot:
         """Replace all rows."""
-        return self._publish(rows, None, progress, lambda folders: [])
+        return self._publish(*self._write_draft(rows), None, progress, lambda name: False)
 
     def replace_dates(
         self,
@@ -118,77 +144,98 @@ class Table:
         progress: int | None = None,
     ) -> Snapshot:
         """Replace the partitions of `dates` by `rows`, which may have been read from them."""
-
-        def others(folders: Sequence[str]) -> list[str]:
-            return sorted(set(folders) - set(self._of_dates(folders, dates)))
-
-        return self._publish(rows, base, progress, others)
+        draft, parts = self._write_draft(rows)
+        return self._publish(draft, parts, base, progress, lambda name: _date_of(name) not in dates)
 
     def register(self) -> None:
-        """Enter the table in the catalog if it is absent, and point it at the latest snapshot."""
+        """Enter the table in the catalog if it is absent, and point it at the latest snapshot.
+
+        If it began with an archive, its name is that of a view over the archive and its own files.
+        """
+        spark, own = self.folder.spark, self.catalog_name
         partitions = [VERSION, self.partition_by] if self.partition_by else [VERSION]
         schema = StructType([*self.schema, *columns(**{VERSION: LONG})])
         with _CATALOG_UPDATE:
+            latest = self.snapshot()
+            if latest.archive:
+                own = catalog.quoted(self.database, f"{self.name}_loads")
             catalog.create_database(self.database, self.folder / "..")
-            catalog.create_table(self.catalog_name, self.folder, schema, partitions)
-            catalog.set_partitions(self.folder.spark, self.catalog_name, self.snapshot().folders)
+            catalog.create_table(own, self.folder, schema, partitions)
+            catalog.set_partitions(spark, own, latest.folders)
+            if latest.archive:
+                archived = catalog.quoted(self.database, f"{self.name}_archive")
+                catalog.create_table(archived, Folder(spark, latest.archive), self.schema)
+                catalog.publish_union(spark, self.catalog_name, [archived, own], self.schema.names)
 
     def unused_folders(self) -> list[str]:
         """Drafts and wholly replaced versions, for a retention job to expire once they are old."""
-        live = {name.split("/")[0] for name in self.snapshot().folders}
-        latest = f"{VERSION}={self.snapshot().version}"
-        unused = (name for name in self.folder.names() if name not in {*live, latest})
-        return [f"{self.folder.path}/{name}" for name in unused]
+        latest = self.snapshot()
+        live = {f"{VERSION}={latest.version}", *(name.split("/")[0] for name in latest.folders)}
+        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
-    def _of_dates(self, folders: Sequence[str], dates: Collection[date]) -> list[str]:
-        wanted = {f"{self.partition_by}={day.isoformat()}" for day in dates}
-        return [name for name in folders if name.rsplit("/", 1)[-1] in wanted]
+    def _reader(self) -> DataFrameReader:
+        reader = self.folder.spark.read.format(self.file_format)
+        return reader.options(**self.options).schema(self.schema)
 
     def _load(self, root: Folder, folders: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.format(self.file_format).options(**self.options)
-        if folders:
-            reader = reader.option("basePath", root.path)
+        if not folders:
+            # The limit tells the optimizer that this is empty, so it drops joins and unions with it.
+            return self._reader().load([]).limit(0)
         paths = [f"{root.path}/{name}" for name in folders]
-        return reader.schema(self.schema).load(paths).select(*self.schema.names)
+        return self._reader().load(paths, basePath=root.path).selectExpr(*self.schema.names)
 
     def _write_draft(self, rows: DataFrame) -> tuple[Folder, list[str]]:
         draft = self.folder.fresh("_draft")
         partitions = [self.partition_by] if self.partition_by else []
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.sort_by:
             rows = rows.hint("rebalance", *partitions)
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*partitions).save(draft.path)
+        rows.write.save(draft.path, self.file_format, partitionBy=partitions, **self.options)
         parts = draft.names(f"{self.partition_by}=") if partitions else [""]
         if f"{self.partition_by}={_NULL_PARTITION}" in parts:
             raise ValueError(f"Every row of {self.name} needs a {self.partition_by}")
+        if self.audit:
+            self.audit(self.name, self._load(draft, parts))
         return draft, parts
 
     def _publish(
         self,
-        rows: DataFrame,
+        draft: Folder,
+        parts: Sequence[str],
         base: Snapshot | None,
-        progress: int | None,
-        kept: Callable[[Sequence[str]], Sequence[str]],
+        progress: int | None = None,
+        keeps: Callable[[str], bool] | None = None,
     ) -> Snapshot:
-        draft, parts = self._write_draft(rows)
-        written = self._load(draft, parts)
-        count = written.count() if parts else 0
-        if self.audit:
-            self.audit(self.name, written)
-        previous = base or self.snapshot()
-        target = f"{VERSION}={previous.version + 1}"
-        folders = [*kept(previous.folders), *(f"{target}/{part}".rstrip("/") for part in parts)]
-        reached = previous.progress if progress is None else progress
-        snapshot = Snapshot(previous.version + 1, folders, count, reached)
-        draft.write_text(_NOTE, json.dumps(asdict(snapshot)))
-        if not draft.rename_if_free(self.folder / target):
-            raise ConcurrentWrite(f"{self.name} was changed by another writer")
+        while True:
+            previous = base or self.snapshot()
+            if keeps and previous.archive:
+                raise ValueError(f"{self.name} began with an archive, so rows can only be added")
+            version = previous.version + 1
+            added = [f"{VERSION}={version}/{part}".rstrip("/") for part in parts]
+            snapshot = Snapshot(
+                version,
+                [*filter(keeps, previous.folders), *added],
+                previous.archive,
+                previous.progress if progress is None else progress,
+            )
+            draft.write_text(_note(version), json.dumps(dataclasses.asdict(snapshot)))
+            if draft.rename_if_free(self.folder / f"{VERSION}={version}"):
+                break
+            if base:
+                raise ConcurrentWrite(f"{self.name} was changed by another writer")
         if self.database:
             self.register()
         return snapshot
 
 
+def _note(version: int) -> str:
+    return f"_published-{version}.json"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.split("/")[0].removeprefix(f"{VERSION}="))
+
+
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rsplit("=", 1)[1])

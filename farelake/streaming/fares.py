@@ -44,6 +44,23 @@ class RankedOffers:
         return self._folder.spark.read.schema(RANKED_OFFER).parquet(*written)
 
 
+class PriceTrends:
+    """The trend mart, extended and corrected as searches arrive."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._trends = Table(folder / "trends", PRICE_TREND, "departure_date", ROUTE)
+
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        """A search that the table already has is skipped, so replaying a batch changes nothing."""
+        return each_batch(daily_price_stats(stage_searches(raw)), self._merge)
+
+    def read(self) -> DataFrame:
+        return self._trends.read()
+
+    def _merge(self, observations: DataFrame, batch_id: int) -> None:
+        merge_observations(self._trends, observations)
+
+
 class NewLowAlerts:
     """A standing alert for each observation that sets or matches the low of its series."""
 
@@ -62,9 +79,8 @@ class NewLowAlerts:
         return self._alerts.read()
 
     def _revise(self, observations: DataFrame, batch_id: int) -> None:
-        dates = distinct_dates(observations, "departure_date")
-        merged = merge_observations(self._trends, observations, dates)
-        self._alerts.replace_dates(new_low_alerts(self._trends.read(merged, dates)), dates)
+        dates = merge_observations(self._trends, observations)
+        self._alerts.replace_dates(new_low_alerts(self._trends.read(dates=dates)), dates)
 
 
 class FareCalendar:

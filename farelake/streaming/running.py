@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.sources.folders import Folder
@@ -47,6 +47,12 @@ def catch_up(job: DataStreamWriter, checkpoint: Folder) -> None:
     query.awaitTermination()
 
 
+def keep_up(job: DataStreamWriter, checkpoint: Folder, seconds: int) -> StreamingQuery:
+    """Resume a job from its checkpoint and let it look for new input every so many seconds."""
+    paced = job.trigger(processingTime=f"{seconds} seconds")
+    return paced.option("checkpointLocation", checkpoint.path).start()
+
+
 def replay(
     rows: DataFrame,
     arrival: Column,

@@ -8,6 +8,7 @@ from farelake.queries import all_queries
 from farelake.session import build_session
 from farelake.sources.folders import Folder
 from farelake.sources.warehouse import Layers, Warehouse
+from tests.awkward_tables import awkward_rows, write_tables
 
 
 def pytest_addoption(parser):
@@ -16,15 +17,16 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        }
-    )
+    """As on a cluster, failed tasks are retried, and Python workers cannot import the library."""
+    settings = {
+        "spark.master": "local[*,2]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,6 +36,11 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
     """The future result of each query that the module's tests `name`, on the module's `tables`.

@@ -1,6 +1,8 @@
 """Builders of small inputs, and comparison of results. All flights here are made up."""
 
+import contextlib
 import hashlib
+import io
 import json
 import math
 from datetime import date, datetime, timedelta, timezone
@@ -97,6 +99,13 @@ def _close(found, wanted):
     return found == wanted
 
 
+def plan_of(rows):
+    """A DataFrame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_over(data_dir):
     """A DuckDB connection with a view for each input table of the folder."""
     connection = duckdb.connect()

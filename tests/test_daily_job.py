@@ -8,8 +8,8 @@ from farelake.operators.quality import UNIQUE, Check, ChecksFailed, quality_repo
 from farelake.plans.daily import StepFailed, run_daily, run_history
 from farelake.plans.drill import stop_before_publishing
 from farelake.plans.ingest import BatchRejected, ingest
-from farelake.plans.loading import import_history
-from farelake.plans.marts import read_marts
+from farelake.plans.loading import import_history, load_responses
+from farelake.plans.marts import read_marts, refresh_marts
 from farelake.sources.service import RecordedService
 from farelake.sources.warehouse import Layers, Warehouse
 from tests.support import RUN, offer, raw_of, response, responses_of, routes_of, stored, values
@@ -108,6 +108,17 @@ def test_restarts_finish_the_work_without_calling_twice(spark, warehouse):
     assert [rows.count() for rows in (warehouse.scan_raw(), *read_marts(warehouse))] == [1, 1, 1]
 
 
+def test_an_incremental_run_stages_and_checks_only_the_dates_that_changed(spark, warehouse):
+    import_history(warehouse, raw_of(spark, stored([{"price": 500}], run=date(2025, 2, 1))))
+    refresh_marts(warehouse)
+    load_responses(warehouse, responses_of(spark, response(7, body=ANSWER, run=date(2025, 3, 1))))
+    service = answering(spark, response(1, body=ANSWER))
+    run = run_daily(warehouse, watching(spark, "AAA-BBB"), RUN, service, incremental=True)
+    assert set(values(run.report.rows, "passed", "rows_checked")) == {(True, 2)}
+    assert warehouse.cheapest_routes.read(after_version=1).count() == 2
+    assert values(warehouse.price_trends.read(), "price_change_usd") == [(-400,), (0,), (None,)]
+
+
 def test_the_checks_are_an_argument_and_failures_are_named(spark):
     ids = ["a", "a", "a", "A", "", None, None]
     tables = {"searches": raw_of(spark, *[stored({}, search_id=value) for value in ids])}

@@ -1,9 +1,11 @@
+import os
 import time
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 import requests
+from pyspark import TaskContext
 
 from farelake.operators.planning import WatchList, search_grid
 from farelake.plans.ingest import calls_left, fetch_pending, land_calls
@@ -107,6 +109,16 @@ def test_lanes_share_the_budget_and_the_rate_limit(spark, warehouse):
     assert min(b - a for a, b in zip(moments, moments[limits["lanes"] :])) > 0.9 * lane_interval
 
 
+def test_a_lane_that_dies_midway_lands_each_search_once(spark, warehouse):
+    def get(url, params, timeout):
+        if TaskContext.get().attemptNumber() == 0 and params["departure_id"] == "C":
+            os._exit(1)
+        return SimpleNamespace(status_code=200, text=str(TaskContext.get().attemptNumber()))
+
+    calls = land_calls(warehouse, grid(spark, "A-X", "B-X", "C-X"), http_service(get))
+    assert values(calls, "origin", "body") == [("A", "1"), ("B", "1"), ("C", "1")]
+
+
 def test_a_missing_key_is_an_error(monkeypatch):
     monkeypatch.delenv("FARE_SERVICE_KEY", raising=False)
     with pytest.raises(ValueError, match="FARE_SERVICE_KEY"):

@@ -39,7 +39,7 @@ def amounts(table):
 
 def test_earlier_snapshots_and_later_changes_stay_readable(spark, table):
     first = table.snapshot()
-    assert table.append(rows(spark, (MONDAY, 3))).rows_written == 1
+    assert table.append_if_any(rows(spark, (MONDAY, 3))) == 1
     assert amounts(table) == [1, 2, 3]
     assert values(table.read(first, dates=[MONDAY])) == [(MONDAY, 1)]
     assert values(table.read(after_version=first.version)) == [(MONDAY, 3)]
@@ -81,6 +81,19 @@ def test_a_writer_with_a_stale_view_cannot_publish(spark, table):
     assert amounts(table) == [1, 2, 3]
 
 
+def test_appends_that_depend_on_no_snapshot_all_get_published(spark, table):
+    written = Barrier(4)
+    racing = replace(table, audit=lambda name, draft: written.wait())
+    with ThreadPoolExecutor(written.parties) as pool:
+        added = pool.map(lambda amount: racing.append(rows(spark, (MONDAY, amount))), range(3, 7))
+        assert sorted(snapshot.version for snapshot in added) == [2, 3, 4, 5]
+    assert amounts(table) == [1, 2, 3, 4, 5, 6]
+
+
+def test_appending_nothing_need_not_make_a_version(spark, table):
+    assert table.append_if_any(rows(spark)) == 0 and table.snapshot().version == 1
+
+
 def test_exactly_one_of_racing_renames_wins(folder):
     start = Barrier(6)
 

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from farelake.plans.loading import import_history, load_responses
+from farelake.plans.loading import adopt_history, import_history, load_responses
 from farelake.sources.warehouse import Layers, Warehouse, layer_name
 from tests.support import RUN, offer, raw_of, response, responses_of, stored, values
 
@@ -58,3 +58,31 @@ def test_lookups_match_exactly_and_read_only_their_dates(filled):
     assert all(f"run_date={LATER}" in name for name in filled.scan_raw([LATER]).inputFiles())
     assert values(filled.scan_raw([LATER]), "destination") == [("bbb",)]
     assert values(filled.scan_raw(route=("AAA", "BBB")), "run_date") == [(RUN,)]
+
+
+@pytest.mark.parametrize("layout", [[], ["run_date"]])
+def test_an_adopted_archive_counts_as_stored_and_is_left_alone(spark, warehouse, folder, layout):
+    archive = folder / "archive"
+    history = [stored([offer("AA1", 10)]), stored([offer("AA1", 20)], run=LATER)]
+    raw_of(spark, *history).write.partitionBy(*layout).parquet(archive.path)
+    files = sorted(spark.read.parquet(archive.path).inputFiles())
+    adopt_history(warehouse, archive)
+    assert sorted(warehouse.publish_staging().inputFiles()) == files
+
+    body = stored([offer("BB1", 30)])["raw_payload"]
+    answers = responses_of(spark, response(1, body=body), response(2, body=body, route="C-D"))
+    assert load_responses(warehouse, answers) == 1
+    warehouse.init_layers()
+    assert values(spark.table(warehouse.staging_view), "price_usd") == [(10,), (20,), (30,)]
+    assert values(warehouse.scan_raw([RUN]), "origin", "source_id") == [("AAA", None), ("C", 2)]
+    assert sorted(spark.read.parquet(archive.path).inputFiles()) == files
+    with pytest.raises(ValueError, match="only be added"):
+        warehouse.raw.replace(warehouse.scan_raw())
+
+
+def test_only_a_new_warehouse_adopts_an_archive_and_only_one_that_exists(warehouse, folder):
+    with pytest.raises(FileNotFoundError):
+        adopt_history(warehouse, folder / "absent")
+    warehouse.init_layers()
+    with pytest.raises(ValueError, match="set up already"):
+        adopt_history(warehouse, folder)
