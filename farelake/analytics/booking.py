@@ -80,7 +80,7 @@ def advance_purchase_slope(observations: DataFrame) -> DataFrame:
 def flexible_date_savings(observations: DataFrame, today: date | None, days: int = 3) -> DataFrame:
     """The coming departures where flying up to `days` earlier or later is cheaper, and by how much.
 
-    Each departure counts with its last known lowest fare. Of equally cheap dates the first is named.
+    Each departure counts with its last known lowest fare. Of equally cheap dates the first wins.
     """
     nearby = (
         Window.partitionBy(*ROUTE).orderBy(F.unix_date("departure_date")).rangeBetween(-days, days)

@@ -34,8 +34,8 @@ def with_violations(records: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), violation.alias("violation"))
 
     broken = F.filter(F.array(*map(checked, REQUIRED_COLUMNS)), lambda c: c.violation.isNotNull())
-    is_json = f"{parse_document('raw_payload')} IS NOT NULL"
-    return with_parsed(records, "_is_json", is_json).withColumn("violations", broken).drop("_is_json")
+    parsed = with_parsed(records, "_is_json", f"{parse_document('raw_payload')} IS NOT NULL")
+    return parsed.withColumn("violations", broken).drop("_is_json")
 
 
 def raw_contract_violations(records: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def raw_contract_violations(records: DataFrame) -> DataFrame:
 
 
 def judge_batches(records: DataFrame) -> DataFrame:
-    """One row per batch: submitted, bad_records, and rejected, for which one bad record suffices."""
+    """One row per batch: submitted, bad_records, and rejected if any record is bad."""
     return (
         with_violations(records)
         .groupBy("batch_id")

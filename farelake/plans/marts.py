@@ -78,7 +78,7 @@ def update_price_trends(warehouse: Warehouse, up_to: Snapshot | None = None) ->
 def merge_observations(
     trends: Table, observations: DataFrame, progress: int | None = None
 ) -> list[date]:
-    """Merge observations into a trend table. Only their departure dates, returned, are rewritten."""
+    """Merge observations into a trend table, and return the departure dates that this rewrote."""
     base, dates = trends.snapshot(), distinct_dates(observations, "departure_date")
     merged = merge_trends(trends.read(base, dates), observations)
     trends.replace_dates(merged, dates, base, progress)

@@ -83,11 +83,12 @@ def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard data checks on the stored searches and on all that is built from them."""
     inputs = Inputs(spark, data_dir)
-    searches = materialize(inputs.searches(*staging.OFFER_COLUMNS))
+    # No standard check concerns the times or the long booking tokens, so these are not parsed.
+    searches = materialize(inputs.searches(*ranking.RANKING_FIELDS))
     report = quality.quality_report(
         {
             "flight_searches": inputs.raw,
-            "stg_flights": staging.stg_flights(searches),
+            "stg_flights": staging.flatten_offers(searches),
             "cheapest_routes": ranking.cheapest_routes(searches),
             "price_trends": trends.price_trends(ranking.daily_price_stats(searches)),
         }

@@ -54,7 +54,7 @@ class RetryPolicy:
         return passing and attempt < self.max_attempts
 
     def answers(self, request: Request, transport: Transport, sleep: Sleep) -> Iterator[Answer]:
-        """Call until an answer is final. An error is an answer too, so it stops no other request."""
+        """Call until an answer is final. An error is an answer too, and stops no other request."""
         for attempt in range(1, self.max_attempts + 1):
             try:
                 answer = transport(request, attempt)

@@ -53,7 +53,7 @@ class Folder:
             stream.close()
 
     def rename_if_free(self, target: Folder) -> bool:
-        """Rename this folder in one step. Of several that race for a target exactly one succeeds."""
+        """Rename this folder in one step. Of several that race for a target exactly one wins."""
         if target.exists():
             return False
         self._files.mkdirs(target._path.getParent())

@@ -179,7 +179,7 @@ class Table:
 
     def _load(self, root: Folder, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            # The limit tells the optimizer that this is empty, so it drops joins and unions with it.
+            # The limit tells the optimizer that this is empty, so that it drops joins with it.
             return self._reader().load([]).limit(0)
         paths = [f"{root.path}/{name}" for name in folders]
         return self._reader().load(paths, basePath=root.path).selectExpr(*self.schema.names)

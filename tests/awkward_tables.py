@@ -137,8 +137,9 @@ def awkward_rows(seed=0):
         late = timedelta(hours=maker.choice([0, 8, 8, 8, 24, 20 * 24]))
         search["pulled_at"] = maker.mostly(midnight + late, None)
     responses = [maker.response(response_id) for response_id in range(500)]
+    watched = [*ROUTES * 2, "A-BC", "NEW-HUB", "ELEVEN LONG-HUB"]
     return {
-        "routes": [search_key(route) for route in [*ROUTES * 2, "A-BC", "NEW-HUB", "ELEVEN LONG-HUB"]],
+        "routes": [search_key(route) for route in watched],
         "horizons": [{"days_ahead": days} for days in HORIZONS],
         "daily_runs": [{"run_date": run} for run in [*RUNS[1:], RUNS[3]]],
         "flight_searches": searches,

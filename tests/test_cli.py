@@ -78,9 +78,10 @@ def test_records_and_landed_lines_reach_a_live_table(spark, folder, warehouse, r
     assert run("load", "--records", saved(records)) == 0
     landing, calendar = folder / "landing", folder / "calendar"
     responses_of(spark, response(1, body=ANSWER)).select(as_line()).write.text(landing.path)
-    assert run("load-landed", "--landing", landing.path, "--checkpoint", folder.fresh("c").path) == 0
+    progress = (folder / "progress").path
+    assert run("load-landed", "--landing", landing.path, "--checkpoint", f"{progress}/raw") == 0
     paths = ["--source", warehouse.raw.folder.path, "--output", calendar.path]
-    assert main(["follow", "latest_fares", *paths, "--checkpoint", folder.fresh("c").path]) == 0
+    assert main(["follow", "latest_fares", *paths, "--checkpoint", f"{progress}/calendar"]) == 0
     assert values(FareCalendar(calendar).read(), "run_date", "min_price_usd") == [(RUN, 100)]
 
 

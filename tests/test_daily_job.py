@@ -122,8 +122,8 @@ def test_an_incremental_run_stages_and_checks_only_the_dates_that_changed(spark,
 def test_the_checks_are_an_argument_and_failures_are_named(spark):
     ids = ["a", "a", "a", "A", "", None, None]
     tables = {"searches": raw_of(spark, *[stored({}, search_id=value) for value in ids])}
-    checks = [Check("searches", "search_id", UNIQUE), *(Check("searches", c) for c in ("search_id", "origin"))]
-    report = quality_report(tables, checks)
+    required = [Check("searches", column) for column in ("search_id", "origin")]
+    report = quality_report(tables, [Check("searches", "search_id", UNIQUE), *required])
     assert values(report.rows) == [
         ("searches", "origin", "not_null", 0, True, 7),
         ("searches", "search_id", "not_null", 2, False, 7),

@@ -31,7 +31,8 @@ def errors(training, scored, predicted):
     """The mean absolute error in log price of the model, and of each route's training mean."""
     means = training.groupby(ROUTE).log_price.mean().rename("baseline")
     baseline = scored.join(means, on=ROUTE).baseline.fillna(training.log_price.mean())
-    return [(guess - scored.log_price).abs().mean() for guess in (np.log(scored[predicted]), baseline)]
+    guesses = np.log(scored[predicted]), baseline
+    return [(guess - scored.log_price).abs().mean() for guess in guesses]
 
 
 def searched(route, day, days_ahead, *offers):
@@ -57,7 +58,8 @@ def test_fair_fares_learn_the_pattern_and_ignore_later_prices(spark, folder):
         first = offer("AA2", 3 * economy, travel_class="First")
         return searched(route, day, 7, offer("AA1", economy, travel_class="Economy"), first)
 
-    history = [cabins(route, day, usd) for route, usd in [("A-B", 100), ("B-C", 400)] for day in (0, 7)]
+    levels = {"A-B": 100, "B-C": 400}
+    history = [cabins(route, day, usd) for route, usd in levels.items() for day in (0, 7)]
     later = [cabins("A-B", 14, 1), searched("NEW-X", 15, 3, {"price": 9})]
     offers = flatten_offers(stage_searches(raw_of(spark, *history, *later), "travel_class"))
     scored, accuracy = fares.fair_fares(offers, RUN + timedelta(days=7), folder / "model")
@@ -116,7 +118,8 @@ def test_advice_uses_nothing_observed_after_its_own_run_date(spark, folder):
 
 def test_advice_copes_with_fares_that_never_fell(spark, folder):
     searches = [searched("A-B", day, 30 - day, offer("AA1", 100)) for day in (0, 16, 23)]
-    rows, area = advice.buy_or_wait(observed(spark, searches), RUN + timedelta(16), folder / "model")
+    cutoff = RUN + timedelta(days=16)
+    rows, area = advice.buy_or_wait(observed(spark, searches), cutoff, folder / "model")
     assert values(rows, "fell", "advice") == [(None, "buy")] and area is None
 
 

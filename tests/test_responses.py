@@ -57,7 +57,8 @@ def test_a_bad_line_is_set_aside_and_affects_no_other(warehouse, folder):
         *[line(response_id=value) for value in (None, "1", 1.0, 2**63)],
         *[line(origin=7), line(body={}), line(status="200"), line(elapsed_ms=2**31)],
         *[line(run_date=text) for text in ("2025-02-30", "2025-3-2", "2025-03-02T00:00")],
-        *[line(fetched_at=v) for v in ("2025-03-02", "2025-03-02T08:00:00", "2025-03-02T25:00Z", 5)],
+        *[line(fetched_at=f"2025-03-02{time}") for time in ("", "T08:00:00", "T25:00Z")],
+        line(fetched_at=5),
     ]
     (folder / "landing").write_text("calls.jsonl", "\n".join([*bad, "", "  ", *good, good[0]]))
     lines = read_responses(folder / "landing")

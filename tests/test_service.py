@@ -86,10 +86,12 @@ def test_errors_become_rows_and_the_key_is_never_landed(spark, warehouse):
 
 
 def test_the_budget_goes_to_the_newest_searches_and_counts_against_the_quota(spark, warehouse):
-    service = http_service(lambda url, **_: SimpleNamespace(status_code=429, text=""), call_budget=4)
+    refusal = SimpleNamespace(status_code=429, text="")
+    service = http_service(lambda url, **_: refusal, call_budget=4)
     searches = grid(spark, "A-X", horizons=(1, 7), run_dates=[RUN, date(2025, 3, 1)])
     outcomes = fetch_pending(warehouse, searches, service)
-    assert [row[1:] for row in values(outcomes, "run_date", "days_ahead", "attempts", "outcome")] == [
+    found = values(outcomes, "run_date", "days_ahead", "attempts", "outcome")
+    assert [row[1:] for row in found] == [
         (1, 0, "deferred"),
         (7, 0, "deferred"),
         (1, 3, "rate_limited"),

@@ -47,7 +47,8 @@ def test_quantiles_are_offered_prices_within_a_percent_of_their_rank(spark, tabl
 
 
 def test_quantiles_of_a_hub_merge_across_tasks(spark):
-    [(_, _, count, *estimates)] = values(sketches.approx_fare_quantiles(many_offers(spark, 500_000)))
+    hub = many_offers(spark, 500_000)
+    [(_, _, count, *estimates)] = values(sketches.approx_fare_quantiles(hub))
     assert [float(usd * 100 / count) for usd in estimates] == pytest.approx(QUANTILES, abs=0.01)
 
 

@@ -29,7 +29,8 @@ def read_each(spark, template, texts, *names):
         for text in texts
         for misfit in ("", ", 7")
     ]
-    found = set(values(explode_offers(raw_of(spark, *rows)).where("offer_pos = 0"), "search_id", *names))
+    first = explode_offers(raw_of(spark, *rows)).where("offer_pos = 0")
+    found = set(values(first, "search_id", *names))
     assert len(found) == len(texts)
     return {text: tuple(rest) for text, *rest in found}
 
@@ -50,7 +51,7 @@ def test_an_offer_takes_its_fields_from_its_first_leg(spark):
 
 
 def test_the_first_listed_offer_of_an_airline_and_price_stays(spark):
-    offers = [offer("AA9", 100), offer("AA1", "100.0"), offer("BB1", 100), {"price": 5}, {"price": 5}]
+    offers = [offer("AA9", 100), offer("AA1", "100.0"), offer("BB1", 100), *[{"price": 5}] * 2]
     assert values(staged(spark, stored(offers)), "flight_number") == [("AA9",), ("BB1",), (None,)]
 
 
@@ -119,8 +120,8 @@ def test_other_values_stand_for_their_json_text(spark):
 def test_text_that_is_not_one_json_object_has_no_offers(spark):
     sound = '{"best_flights": [{"price": 5}]}'
     # Deliberately corrupted for the test.
-    texts = [sound[:-1], sound + "}", f"{sound} {sound}", f"{sound},{sound}", f"{sound}]}}"]
-    texts += [f"[{sound}]", json.dumps(sound), sound.replace('"', "'"), sound[:-1] + ',"a":NaN}', ""]
+    texts = [sound[:-1], sound + "}", f"{sound} {sound}", f"{sound},{sound}", f"{sound}]}}", ""]
+    texts += [f"[{sound}]", json.dumps(sound), sound.replace('"', "'"), sound[:-1] + ',"a":NaN}']
     assert staged(spark, *[stored(text) for text in texts], strict=True).isEmpty()
 
 

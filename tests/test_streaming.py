@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from farelake.plans.loading import import_history, load_responses
 from farelake.queries.inputs import Inputs
@@ -105,7 +104,8 @@ def test_a_late_failure_joins_two_episodes_across_midnight(spark, folder):
     episodes, midnight = monitoring.FailureEpisodes(folder / "table"), 16 * 3600
     apart = [response(1, 503, seconds=midnight - 600), response(2, 429, seconds=midnight + 600)]
     assert deliver(episodes, responses_of(spark, *apart), folder).count() == 2
-    joined = deliver(episodes, responses_of(spark, *apart, response(3, 503, seconds=midnight)), folder)
+    between = response(3, 503, seconds=midnight)
+    joined = deliver(episodes, responses_of(spark, *apart, between), folder)
     assert values(joined, "first_at", "failures", "retryable_failures") == [
         (MORNING + timedelta(seconds=midnight - 600), 3, 1)
     ]
