@@ -60,7 +60,7 @@ def collection_gaps(raw: DataFrame, watch_list: WatchList, through: date | None)
     """
     last_day = F.lit(through).cast("date")
     watched = raw.select(*ROUTE, days_ahead().alias("days_ahead"), "run_date").join(
-        watch_list.routes, ROUTE, "left_semi"
+        watch_list.distinct_routes(), ROUTE, "left_semi"
     )
     collected = watched.where(
         F.col("days_ahead").isin(*watch_list.horizons) & (F.col("run_date") <= last_day)

@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.operators.planning import DEFAULT_HORIZONS, WatchList
@@ -15,6 +15,7 @@ from farelake.plans import loading, marts
 from farelake.plans.daily import StepFailed, check_warehouse, run_daily
 from farelake.plans.dashboard import refresh_dashboard
 from farelake.plans.ingest import BatchRejected, calls_left, ingest
+from farelake.plans.reports import REPORTS, report
 from farelake.queries import all_queries
 from farelake.schemas import RESPONSE, STORED_SEARCH
 from farelake.session import build_session
@@ -23,6 +24,7 @@ from farelake.sources.database import Database
 from farelake.sources.folders import Folder
 from farelake.sources.service import FareService, HttpService, RecordedService
 from farelake.sources.warehouse import Layers, Warehouse
+from farelake.sources.webhook import alert
 from farelake.streaming import fares, monitoring
 from farelake.streaming.ingest import stream_ingest
 from farelake.streaming.running import catch_up, keep_up, stream_parquet
@@ -33,6 +35,8 @@ Options = argparse.Namespace
 
 # The environment variables that hold the login of the dashboards' database.
 DATABASE_LOGIN = {"user": "FARE_DATABASE_USER", "password": "FARE_DATABASE_PASSWORD"}
+# The environment variable with the address that failures of the daily job are posted to, if any.
+ALERT_WEBHOOK = "FARE_ALERT_WEBHOOK"
 
 # The tables that `follow` can keep current, each with the schema of its input.
 LIVE_TABLES = {
@@ -82,6 +86,13 @@ def _run_stream(spark: SparkSession, options: Options, job: DataStreamWriter) ->
         catch_up(job, checkpoint)
 
 
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _init(spark: SparkSession, options: Options) -> None:
     """Create the layers, empty or with the searches stored so far."""
     warehouse = _warehouse(spark, options)
@@ -99,7 +110,12 @@ def _daily(spark: SparkSession, options: Options) -> None:
     warehouse = _warehouse(spark, options)
     watch_list, service = _watch_list(spark, options), _service(warehouse, options)
     run = run_daily(
-        warehouse, watch_list, options.run_date, service, incremental=options.incremental
+        warehouse,
+        watch_list,
+        options.run_date,
+        service,
+        incremental=options.incremental,
+        on_failure=lambda failure: alert(failure, os.environ.get(ALERT_WEBHOOK)),
     )
     run.report.raise_if_failed()
 
@@ -151,13 +167,23 @@ def _export(spark: SparkSession, options: Options) -> None:
     marts.export_marts(_warehouse(spark, options), _database(spark, options))
 
 
+def _report(spark: SparkSession, options: Options) -> None:
+    """Run a report on the marts."""
+    _deliver(report(_warehouse(spark, options), options.name), options)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a SQL statement on the raw table, the staging view and the marts."""
+    warehouse = _warehouse(spark, options)
+    warehouse.init_layers()
+    if not spark.catalog.tableExists(warehouse.staging_view):
+        warehouse.publish_staging()
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
-    rows = all_queries()[options.name](spark, options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(all_queries()[options.name](spark, options.data), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -184,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--checkpoint", required=True, help="folder of this job's progress")
     streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
 
+    asking = argparse.ArgumentParser(add_help=False)
+    asking.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -216,10 +245,11 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, stored)
     export.add_argument("--jdbc-url", required=True)
     export.add_argument("--connections", type=int, default=8)
-    query = command("query", _query)
+    command("report", _report, stored, asking).add_argument("name", choices=REPORTS)
+    command("sql", _sql, stored, asking).add_argument("statement")
+    query = command("query", _query, asking)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
     return parser
 
 

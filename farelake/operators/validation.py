@@ -86,7 +86,7 @@ def search_id_audit(records: DataFrame, raw: DataFrame) -> DataFrame:
     The first kind would store a search twice; the second makes the loader skip a search.
     """
     considered = records.select("record_id", "search_id", *SEARCH).dropna()
-    stored = raw.join(considered, "search_id", "left_semi")
+    stored = raw.join(considered.select("search_id").distinct(), "search_id", "left_semi")
     claims = considered.drop("record_id").unionByName(stored.select("search_id", *SEARCH))
     searches = claims.distinct().groupBy("search_id").count()
     shared = searches.where("count > 1").select("search_id", F.lit(True).alias("shared_id"))

@@ -32,8 +32,8 @@ from farelake.schemas import (
     columns,
 )
 from farelake.sources.folders import Folder
-from farelake.sources.tables import Table
-from farelake.streaming.running import each_batch
+from farelake.sources.tables import Snapshot, Table
+from farelake.streaming.running import each_batch, each_new_batch
 
 OUTCOME_WINDOW = columns(
     window_start=TIMESTAMP,
@@ -76,29 +76,36 @@ class OutcomeWindows:
         self._windows = Table(folder, OUTCOME_WINDOW)
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
-        """Spark's state holds the ids and counts, and hands over each window that has changed."""
-        counts = (
-            classify_responses(responses)
-            .select("response_id", "fetched_at", "outcome", "elapsed_ms")
-            .dropDuplicates(["response_id"])
-            .groupBy(F.window("fetched_at", "15 minutes").start.alias("window_start"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(~is_ok()).alias("failed"),
-                F.count_if(F.col("outcome") == "rate_limited").alias("rate_limited"),
-                F.max("elapsed_ms").alias("max_elapsed_ms"),
-            )
-            .withColumn("failed_pct", percent(F.col("failed"), F.col("calls")))
-        )
-        return each_batch(counts, self._upsert).outputMode("update")
+        """Each response is added to its window once, however late or often it is delivered."""
+        calls = classify_responses(responses)
+        slim = calls.select("response_id", "fetched_at", "outcome", "elapsed_ms")
+        return each_new_batch(slim, self._add)
 
     def read(self) -> DataFrame:
         return self._windows.read()
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+    def _add(self, calls: DataFrame, batch_id: int) -> None:
+        if _adds_nothing(calls, batch_id, self._windows.snapshot()):
+            return
+        arrived = calls.select(
+            F.window("fetched_at", "15 minutes").start.alias("window_start"),
+            F.lit(1).alias("calls"),
+            (~is_ok()).cast("int").alias("failed"),
+            (F.col("outcome") == "rate_limited").cast("int").alias("rate_limited"),
+            F.col("elapsed_ms").alias("max_elapsed_ms"),
+        )
         # The table grows by 96 rows a day however many calls there are, so it is rewritten whole.
-        unchanged = self._windows.read().join(changed, "window_start", "left_anti")
-        self._windows.replace(unchanged.unionByName(changed))
+        windows = (
+            self._windows.read()
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy("window_start")
+            .agg(
+                *[F.sum(name).alias(name) for name in ("calls", "failed", "rate_limited")],
+                F.max("max_elapsed_ms").alias("max_elapsed_ms"),
+            )
+            .withColumn("failed_pct", percent(F.col("failed"), F.col("calls")))
+        )
+        self._windows.replace(windows, batch_id)
 
 
 class FailureEpisodes:
@@ -109,21 +116,20 @@ class FailureEpisodes:
         self._gap_minutes = gap_minutes
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
-        """Spark's state drops repeated deliveries. A late failure can join two stored episodes."""
+        """Repeated deliveries count once. A late failure can join two stored episodes."""
         failures = classify_responses(responses).where(~is_ok())
         slim = failures.select("response_id", *ROUTE, "fetched_at", "retryable")
-        return each_batch(slim.dropDuplicates(["response_id"]), self._merge)
+        return each_new_batch(slim, self._merge)
 
     def read(self) -> DataFrame:
         return self._episodes.read().drop("last_day")
 
     def _merge(self, failures: DataFrame, batch_id: int) -> None:
-        reach = F.min("fetched_at") - F.lit(timedelta(minutes=self._gap_minutes))
-        first_day = failures.agg(utc_date(reach)).first()[0]
         base = self._episodes.snapshot()
-        # Counts add up, so a batch that was published just before a crash must not be added again.
-        if first_day is None or base.progress == batch_id:
+        if _adds_nothing(failures, batch_id, base):
             return
+        reach = F.min("fetched_at") - F.lit(timedelta(minutes=self._gap_minutes))
+        first_day = failures.agg(utc_date(reach)).first()[0]
         days = [day for day in base.dates if day >= first_day]
         stored = self._episodes.read(base, days).drop("last_day")
         spans = stored.unionByName(failure_spans(failures, self._gap_minutes))
@@ -193,6 +199,14 @@ class RunProgress:
         self._progress.replace(recounted.unionByName(progress.where(~touched)))
 
 
+def _adds_nothing(new_rows: DataFrame, batch_id: int, counts: Snapshot) -> bool:
+    """Whether a batch is empty, or was published just before a crash and is now being replayed.
+
+    It is counted either way, because Spark commits its state only once all rows have been read.
+    """
+    return new_rows.count() == 0 or counts.progress == batch_id
+
+
 def _count_states(planned: DataFrame, states: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("state") == code).alias(name) for code, name in enumerate(STATES)]
     joined = planned.join(states.groupBy("run_date").agg(*counts), "run_date", "left").fillna(0)

@@ -35,6 +35,22 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> Da
     return stream.writeStream.foreachBatch(with_cache)
 
 
+def each_new_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like `each_batch`, with only the distinct rows that no earlier micro-batch has delivered.
+
+    Spark's state remembers the rows. Unlike `dropDuplicates`, an aggregation merges copies inside
+    each task first, so a row that is delivered very often does not land on one task many times.
+    """
+    new = (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return each_batch(new, apply).outputMode("update")
+
+
 def stream_parquet(folder: Folder, schema: StructType) -> DataFrame:
     """The rows of the Parquet files below a folder, such as the raw table's, as they appear."""
     reader = folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -45,6 +45,10 @@ def test_a_day_from_set_up_to_the_dashboards(spark, warehouse, run, saved, watch
     trends = spark.table(warehouse.price_trends.catalog_name)
     assert values(trends, "price_change_usd", "is_new_low") == [(-20, True), (None, False)]
 
+    assert run("sql", "SELECT min(price_usd) + 0.01 FROM " + warehouse.staging_view) == 0
+    assert "100.01" in capsys.readouterr().out
+    assert run("report", "top_price_drops") == 0
+    assert "-16.67" in capsys.readouterr().out
     assert run("dashboard", "--route", "AAA", "BBB") == 0
     assert "220.00" in capsys.readouterr().out
     with embedded_database(spark) as database:
