@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.money import percent, rounded_mean
-from farelake.functions.times import utc_date
+from farelake.functions.times import on_dates, utc_date
 from farelake.operators.failures import with_recovery
 from farelake.operators.keys import distinct_dates
 from farelake.operators.planning import pending_searches
@@ -29,7 +29,7 @@ def failure_digest(responses: DataFrame, raw: DataFrame) -> DataFrame:
         )
     )
     failed = per_search.where(~is_ok())
-    stored = raw.where(F.col("run_date").isin(distinct_dates(failed))).select(*SEARCH)
+    stored = raw.where(on_dates(distinct_dates(failed))).select(*SEARCH)
     answered = stored.unionByName(per_search.where(is_ok()).select(*SEARCH))
     unresolved = pending_searches(failed, answered).select(*cause)
     return (

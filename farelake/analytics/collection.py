@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.times import date_array, days_ahead, utc_date
+from farelake.functions.times import date_array, days_ahead, on_dates, utc_date
 from farelake.operators.planning import WatchList, horizon_array
 from farelake.operators.validation import has_long_code
 from farelake.schemas import ROUTE
@@ -22,7 +22,7 @@ def route_coverage(
     A search counts as missing only from the route's first stored run date on. Missing searches are
     found by subtraction, so the search grid is never built.
     """
-    was_planned = F.col("run_date").isin(*run_dates) & days_ahead().isin(*watch_list.horizons)
+    was_planned = on_dates(run_dates) & days_ahead().isin(*watch_list.horizons)
     stored = searches.groupBy(*ROUTE).agg(
         F.count("*").alias("stored"),
         F.count_if(F.size("offers") == 0).alias("empty_searches"),

@@ -17,9 +17,19 @@ def days_ahead() -> Column:
     return F.datediff("departure_date", "run_date")
 
 
+def _date_literals(dates: Iterable[date]) -> str:
+    return ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(set(dates)))
+
+
 def date_array(dates: Iterable[date]) -> Column:
     """A literal array of the distinct dates, ascending."""
-    return F.array(*[F.lit(day.isoformat()) for day in sorted(set(dates))]).cast("array<date>")
+    return F.expr(f"array({_date_literals(dates)})").cast("array<date>")
+
+
+def on_dates(dates: Iterable[date], column: str = "run_date") -> Column:
+    """Whether a date column has one of the values, as a filter that skips folders and files."""
+    listed = _date_literals(dates)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -1,10 +1,10 @@
-"""A model of log prices: a level for each route, plus effects that all routes share.
+"""A model of log prices: a level for each route and horizon, plus effects that all routes share.
 
 The shared effects are a regression on hashed features, so their size is fixed however many values
-a factor has. The route levels grow with the network and stay a table that is joined to score.
+a factor has. The levels grow with the network and stay tables that are joined to score.
 
-Rows need `length`, the logarithm of the journey's flying time, which may be null. It gives a route
-that has no history the level that is usual for routes of its length.
+Rows need days_ahead and `length`, the logarithm of the journey's flying time, which may be null. It
+gives a route that has no history the level that is usual for routes of its length.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _HASHED_FEATURES = 512
 _RIDGE = 1e-4
 # Keeps the line of level on length flat while the known routes hardly differ in length.
 _LENGTH_RIDGE = 0.01
+# A horizon's level is drawn towards its route's, as if by this many further rows.
+_PRIOR_ROWS = 3
+_HORIZON = [*ROUTE, "days_ahead"]
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,15 @@ class Accuracy:
 
 @dataclass(frozen=True)
 class PriceModel:
+    """The shared effects, and the levels of the routes and of their horizons net of those."""
+
     effects: PipelineModel
     routes: DataFrame
+    horizons: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, price: str, factors: Sequence[str]) -> PriceModel:
-        """Learn from at least one row. `factors` are categorical, and the rows are read thrice."""
+        """Learn from at least one row. `factors` are categorical, and rows are read many times."""
         rows = rows.withColumn("log_price", F.log(price))
         means = rows.groupBy(*ROUTE).agg(F.avg("log_price").alias("route_mean"))
         centred = rows.join(materialize(means), ROUTE).withColumn(
@@ -60,27 +66,28 @@ class PriceModel:
             predictionCol="effect", solver="normal", regParam=_RIDGE, standardization=False
         )
         effects = Pipeline(stages=[hasher, regression]).fit(centred)
-        # Levels are taken net of the effects, so a route's mix of classes or horizons cancels out.
-        routes = (
-            effects.transform(rows)
-            .groupBy(*ROUTE)
-            .agg(
-                F.avg(F.col("log_price") - F.col("effect")).alias("level"),
-                F.avg("log_price").alias("route_mean"),
-                F.avg("length").alias("route_length"),
-                F.count("*").alias("weight"),
-            )
+        # Levels are taken net of the effects, so a route's mix of classes or airlines cancels out.
+        net = effects.transform(rows).withColumn("level", F.col("log_price") - F.col("effect"))
+        routes = net.groupBy(*ROUTE).agg(
+            F.avg("level").alias("level"),
+            F.avg("log_price").alias("route_mean"),
+            F.avg("length").alias("route_length"),
+            F.count("*").alias("weight"),
+        )
+        horizons = net.groupBy(*_HORIZON).agg(
+            F.sum("level").alias("horizon_total"), F.count("*").alias("horizon_rows")
         )
-        return cls(effects, routes)
+        return cls(effects, routes, horizons)
 
     def save(self, folder: Folder) -> None:
         self.effects.save((folder / "effects").path)
         self.routes.write.parquet((folder / "routes").path)
+        self.horizons.write.parquet((folder / "horizons").path)
 
     @classmethod
     def load(cls, folder: Folder) -> PriceModel:
-        routes = folder.spark.read.parquet((folder / "routes").path)
-        return cls(PipelineModel.load((folder / "effects").path), routes)
+        effects, read = PipelineModel.load((folder / "effects").path), folder.spark.read.parquet
+        return cls(effects, read((folder / "routes").path), read((folder / "horizons").path))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add predicted_usd, and baseline_usd: the route's geometric mean, else the network's."""
@@ -92,10 +99,14 @@ class PriceModel:
         rise = F.covar_pop("level", "route_length") / (F.var_pop("route_length") + _LENGTH_RIDGE)
         network = self.routes.agg(rise, *map(overall, ["level", "route_length", "route_mean"]))
         slope, level, length, mean = map(F.lit, network.first())
-        level = F.coalesce("level", level + slope * (F.col("length") - length), level)
-        return self.effects.transform(rows.join(self.routes, ROUTE, "left")).select(
+        total = F.col("horizon_total") + _PRIOR_ROWS * F.col("level")
+        of_horizon = total / (F.col("horizon_rows") + _PRIOR_ROWS)
+        of_length = level + slope * (F.col("length") - length)
+        best_known = F.coalesce(of_horizon, "level", of_length, level)
+        joined = rows.join(self.routes, ROUTE, "left").join(self.horizons, _HORIZON, "left")
+        return self.effects.transform(joined).select(
             *rows.columns,
-            F.exp(level + F.col("effect")).alias("predicted_usd"),
+            F.exp(best_known + F.col("effect")).alias("predicted_usd"),
             F.exp(F.coalesce("route_mean", mean)).alias("baseline_usd"),
         )
 

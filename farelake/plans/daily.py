@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.times import on_dates
 from farelake.operators.planning import WatchList
 from farelake.operators.quality import STANDARD_CHECKS, Check, QualityReport, quality_report
 from farelake.plans.ingest import ingest
@@ -52,7 +53,7 @@ def check_warehouse(
     """Check raw, staging and both marts as the catalog shows them: in full, or some run dates."""
     stored = (warehouse.raw, warehouse.cheapest_routes, warehouse.price_trends)
     names = {"stg_flights": warehouse.staging_view, **{t.name: t.catalog_name for t in stored}}
-    wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(*run_dates)
+    wanted = F.lit(True) if run_dates is None else on_dates(run_dates)
     tables = {key: warehouse.spark.table(name).where(wanted) for key, name in names.items()}
     return quality_report(tables, checks)
 

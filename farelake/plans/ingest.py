@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import date_array, utc_date
+from farelake.functions.times import date_array, on_dates, utc_date
 from farelake.operators.keys import distinct_dates
 from farelake.operators.planning import WatchList, pending_searches, search_grid
 from farelake.operators.responses import classify_responses, to_raw_records
@@ -86,7 +86,7 @@ def ingest(
         land_calls(warehouse, pending_searches(pending, landed_records()), service)
         fetched = materialize(landed_records().join(pending, SEARCH, "left_semi"))
         rejected = distinct_dates(fetched.where(has_long_code()))
-        valid = fetched.where(~F.col("run_date").isin(rejected))
+        valid = fetched.where(~on_dates(rejected))
         inserted = append_new(warehouse.raw, valid, ["source_id"])
         log.info("Inserted %d searches; rejected %d run dates", inserted, len(rejected))
 

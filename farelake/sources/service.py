@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from farelake.functions.times import on_dates
 from farelake.operators.keys import distinct_dates, first_per_key
 from farelake.operators.planning import request_params
 from farelake.schemas import CALL, RESPONSE, ROUTE, SEARCH
@@ -87,7 +88,7 @@ class RecordedService:
 
     def fetch(self, searches: DataFrame) -> DataFrame:
         dates, order = distinct_dates(searches), ["fetched_at", "response_id"]
-        logged = self.responses.where(F.col("run_date").isin(dates)).distinct()
+        logged = self.responses.where(on_dates(dates)).distinct()
         answer = F.struct(*order, *[name for name in RESPONSE.names if name not in SEARCH + order])
         answers = (
             first_per_key(logged, SEARCH, order, self.retry.max_attempts)

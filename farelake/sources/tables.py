@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions.times import on_dates
 from farelake.schemas import LONG, columns
 from farelake.sources import catalog
 from farelake.sources.folders import Folder
@@ -110,7 +110,7 @@ class Table:
             return rows
         archived = self._reader().load(at.archive)
         if dates is not None:
-            archived = archived.where(F.col(self.partition_by).isin(*dates))
+            archived = archived.where(on_dates(dates, self.partition_by))
         return rows.unionByName(archived)
 
     def adopt(self, archive: Folder) -> Snapshot:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.functions.money import percent
-from farelake.functions.times import date_array, utc_date
+from farelake.functions.times import date_array, on_dates, utc_date
 from farelake.operators.failures import (
     EPISODE_GAP_MINUTES,
     failure_spans,
@@ -194,7 +194,7 @@ class RunProgress:
         advanced = joined.withColumn("state", F.greatest("state", "reached"))
         states = self._states.read(self._states.replace_dates(advanced, dates, base), dates)
 
-        progress, touched = self._progress.read(), F.col("run_date").isin(dates)
+        progress, touched = self._progress.read(), on_dates(dates)
         recounted = _count_states(progress.where(touched).select("run_date", "planned"), states)
         self._progress.replace(recounted.unionByName(progress.where(~touched)))
 

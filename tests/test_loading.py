@@ -99,3 +99,9 @@ def test_responses_load_once_and_long_codes_are_set_aside_once(spark, warehouse)
     added = warehouse.raw.read(after_version=1)
     assert values(added, "source_id", "raw_payload") == [(3, ' {"a" : 1}')]
     assert values(warehouse.long_codes.read(), "source_id") == [(5,)]
+
+
+def test_a_date_at_the_edge_of_the_calendar_is_loaded_like_any_other(spark, warehouse):
+    ancient = responses_of(spark, response(1, run=date(1, 1, 2), departure=date.max))
+    assert [loading.load_responses(warehouse, ancient) for _ in range(2)] == [1, 0]
+    assert warehouse.raw.snapshot().dates == [date(1, 1, 2)]

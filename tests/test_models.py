@@ -82,6 +82,18 @@ def test_the_forecast_covers_every_route_horizon_and_day_and_beats_the_route_mea
     assert model < baseline
 
 
+def test_the_forecast_follows_each_route_s_own_booking_curve(spark, folder):
+    curves = {("A-X", 1): 200, ("A-X", 30): 100, ("B-X", 1): 100, ("B-X", 30): 200}
+    searches = [
+        searched(route, day, days, offer("AA1", price))
+        for ((route, days), price), day in itertools.product(curves.items(), range(42))
+    ]
+    cutoff = RUN + timedelta(days=41)
+    forecast, _ = fares.fare_forecast(observed(spark, searches), (1, 30), cutoff, folder, days=1)
+    found = [usd for *_, usd in values(forecast, "origin", "days_ahead", "forecast_usd")]
+    assert found == pytest.approx(list(curves.values()), rel=0.05)
+
+
 def test_advice_ranks_later_falls_above_later_rises(spark, data_dir):
     _, later = split(data_dir, "daily_price_stats", "min_price_usd", days=14)
     following = later.sort_values("run_date").groupby(SERIES).log_price.shift(-1)
