@@ -9,12 +9,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelake.operators.planning import DEFAULT_HORIZONS, WatchList
+from farelake.operators.planning import DEFAULT_HORIZONS, WatchList, pending_searches, search_grid
 from farelake.operators.quality import ChecksFailed
 from farelake.plans import loading, marts
-from farelake.plans.daily import StepFailed, check_warehouse, run_daily
+from farelake.plans.daily import StepFailed, check_warehouse, run_daily, run_history
 from farelake.plans.dashboard import refresh_dashboard
-from farelake.plans.ingest import BatchRejected, calls_left, ingest
+from farelake.plans.ingest import BatchRejected, calls_left, fetch_pending, ingest
 from farelake.plans.reports import REPORTS, report
 from farelake.queries import all_queries
 from farelake.schemas import RESPONSE, STORED_SEARCH
@@ -115,11 +115,26 @@ def _daily(spark: SparkSession, options: Options) -> None:
         options.run_date,
         service,
         incremental=options.incremental,
+        strict=options.strict,
         on_failure=lambda failure: alert(failure, os.environ.get(ALERT_WEBHOOK)),
     )
     run.report.raise_if_failed()
 
 
+def _runs(spark: SparkSession, options: Options) -> None:
+    """List the runs of the daily job, the latest first."""
+    _deliver(run_history(_warehouse(spark, options)).sort("finished_at", ascending=False), options)
+
+
+def _fetch(spark: SparkSession, options: Options) -> None:
+    """Fetch and land one run date's missing searches, for a later run to store."""
+    warehouse, run_dates = _warehouse(spark, options), [options.run_date]
+    planned = search_grid(_watch_list(spark, options), run_dates)
+    pending = pending_searches(planned, warehouse.scan_raw(run_dates))
+    results = fetch_pending(warehouse, pending, _service(warehouse, options))
+    results.groupBy("outcome").count().show()
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Fetch and store the missing searches of several run dates."""
     warehouse = _warehouse(spark, options)
@@ -205,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     building = argparse.ArgumentParser(add_help=False)
     building.add_argument("--incremental", action="store_true", help="stage only new searches")
+    building.add_argument("--strict", action="store_true", help="fail on a malformed offer")
 
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--checkpoint", required=True, help="folder of this job's progress")
@@ -230,6 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--connections", type=int, default=8)
     daily = command("daily", _daily, stored, fetching, building)
     daily.add_argument("--run-date", type=date.fromisoformat, default=_today())
+    command("runs", _runs, stored, asking)
+    fetch = command("fetch", _fetch, stored, fetching)
+    fetch.add_argument("--run-date", type=date.fromisoformat, default=_today())
     backfill = command("backfill", _backfill, stored, fetching)
     backfill.add_argument("--run-dates", nargs="+", type=date.fromisoformat, required=True)
     command("load", _load, stored).add_argument("--records", required=True)
@@ -238,8 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--source", required=True)
     follow.add_argument("--output", required=True)
-    publish = command("publish", _publish, stored, building)
-    publish.add_argument("--strict", action="store_true", help="fail on a malformed offer")
+    command("publish", _publish, stored, building)
     dashboard = command("dashboard", _dashboard, stored)
     dashboard.add_argument("--route", nargs=2, metavar=("ORIGIN", "DESTINATION"))
     export = command("export", _export, stored)

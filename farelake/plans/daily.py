@@ -66,12 +66,14 @@ def run_daily(
     *,
     checks: Sequence[Check] = STANDARD_CHECKS,
     incremental: bool = False,
+    strict: bool = False,
     on_failure: Callable[[StepFailed], None] = log.error,
 ) -> DailyRun:
     """Do one day's work. After a stop at any point, calling it again finishes that work.
 
     The marts are rebuilt and everything is checked, unless `incremental`. That gives the same marts
-    from the new searches alone and checks only their run dates, so no old payload is parsed.
+    from the new searches alone and checks only their run dates, so no old payload is parsed. With
+    `strict`, a malformed offer fails the marts instead of being dropped.
 
     Every failure is entered in the run history and passed to `on_failure`. Failed checks are then
     returned, while any other failure raises `StepFailed`.
@@ -97,10 +99,10 @@ def run_daily(
         loaded = ingest(warehouse, watch_list, [run_date], service)
         loaded.raise_if_rejected()
     with step("staging"):
-        warehouse.publish_staging()
+        warehouse.publish_staging(strict)
     with step("marts"):
         changed = {run_date, *run_dates_behind(warehouse)} if incremental else None
-        refresh_marts(warehouse, incremental)
+        refresh_marts(warehouse, incremental, strict)
     with step("checks"):
         report = check_warehouse(warehouse, checks, changed)
     if report.failed:

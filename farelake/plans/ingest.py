@@ -42,9 +42,13 @@ class Ingest:
 
 
 def land_calls(warehouse: Warehouse, searches: DataFrame, service: FareService) -> DataFrame:
-    """Call the service once and return the calls as landed, so that reading them calls no more."""
-    landed = warehouse.calls.append(service.fetch(searches))
-    return warehouse.calls.read(landed, after_version=landed.version - 1)
+    """Call the service and return its calls, which are landed in the warehouse as JSON lines."""
+
+    def land(calls: DataFrame) -> DataFrame:
+        landed = warehouse.calls.append(calls)
+        return warehouse.calls.read(landed, after_version=landed.version - 1)
+
+    return service.fetch(searches, land)
 
 
 def calls_left(warehouse: Warehouse, monthly_quota: int, today: date) -> int:

@@ -13,7 +13,7 @@ from farelake.operators.responses import to_raw_records
 from farelake.operators.validation import accepted_records, has_long_code, judge_batches
 from farelake.schemas import LONG, SEARCH
 from farelake.sources.folders import Folder
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import cached, materialize
 from farelake.sources.tables import ConcurrentWrite, Snapshot, Table
 from farelake.sources.warehouse import Warehouse
 
@@ -41,17 +41,17 @@ def append_new(raw: Table, records: DataFrame, arrival: Sequence[Column | str])
     Returns the number of rows inserted. If another loader publishes meanwhile, the batch is checked
     against that loader's rows and written again, so ids stay unique without any lock.
     """
-    batch = materialize(first_per_key(records, ["search_id"], arrival))
-    size = batch.count()
-    if size == 0:
-        return 0
-    while True:
-        base = raw.snapshot()
-        new = _without_ids(batch, raw.read(base), size)
-        try:
-            return raw.append_if_any(new.withColumn("pulled_at", F.current_timestamp()), base)
-        except ConcurrentWrite:
-            log.info("Another load finished first; checking the batch again")
+    with cached(first_per_key(records, ["search_id"], arrival)) as batch:
+        size = batch.count()
+        if size == 0:
+            return 0
+        stamped = batch.withColumn("pulled_at", F.current_timestamp())
+        while True:
+            base = raw.snapshot()
+            try:
+                return raw.append_if_any(_without_ids(stamped, raw.read(base), size), base)
+            except ConcurrentWrite:
+                log.info("Another load finished first; checking the batch again")
 
 
 def _require_no_history(warehouse: Warehouse) -> None:

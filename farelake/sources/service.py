@@ -1,12 +1,15 @@
 """The fare service as a function from searches to calls: the real one, or a recording of it."""
 
+import dataclasses
+import functools
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -15,14 +18,18 @@ from farelake.operators.keys import distinct_dates, first_per_key
 from farelake.operators.planning import request_params
 from farelake.schemas import CALL, RESPONSE, ROUTE, SEARCH
 from farelake.sources.calling import Endpoint, RetryPolicy, Sleep, Transport, recorded_answer
+from farelake.sources.scratch import materialize
+
+# Writes calls, which is when they are made, and returns them as read back.
+Land = Callable[[DataFrame], DataFrame]
 
 _BODY_CHARACTERS_PER_BATCH = 16_000_000
 
 
 class FareService(Protocol):
-    """Answers searches. Each action on the result calls again, so write it once and read that."""
+    """Answers searches. Calls are landed as they are made, so reading them calls no more."""
 
-    def fetch(self, searches: DataFrame) -> DataFrame:
+    def fetch(self, searches: DataFrame, land: Land = materialize) -> DataFrame:
         """One row per call, with `attempt` counting from 1 and `is_last` on a search's result."""
 
 
@@ -32,7 +39,10 @@ def fetch_searches(
     retry: RetryPolicy = RetryPolicy(),
     sleep: Sleep = time.sleep,
 ) -> DataFrame:
-    """Call for every request, over one transport per task. A failure is a row like any other."""
+    """Call for every request, over one transport per task. A failure is a row like any other.
+
+    Each action on the result calls again, so write it once and read that.
+    """
     schema = to_arrow_schema(CALL)
 
     def call_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,26 +63,49 @@ def fetch_searches(
     return requests.mapInArrow(call_all, CALL)
 
 
+def _most_urgent_first() -> list[Column | str]:
+    return [F.desc("run_date"), "departure_date", *ROUTE]
+
+
+def _in_portions(searches: DataFrame, size: float) -> list[DataFrame]:
+    """At least one portion of about `size` searches, the most urgent portion first."""
+    count = math.ceil(searches.count() / size)
+    if count <= 1:
+        return [searches]
+    ranges = searches.repartitionByRange(count, *_most_urgent_first())
+    numbered = materialize(ranges.withColumn("portion", F.spark_partition_id()))
+    return [numbered.where(F.col("portion") == number) for number in range(count)]
+
+
 @dataclass(frozen=True)
 class HttpService:
     """The real service, called by as many tasks as the endpoint has lanes.
 
-    The endpoint's budget bounds the calls of one fetch, retries included. Each lane spends its
-    share on the newest run dates and nearest departures first; the other searches get no row and
-    stay pending. A lane whose executor is lost starts over, so its calls are made at least once.
+    The endpoint's budget bounds the calls of one fetch, retries included. It goes to the newest run
+    dates and nearest departures first; the other searches get no row and stay pending.
+
+    Calls are landed about every `seconds_per_landing`. A lost task or a stopped job has to repeat
+    only the calls made since.
     """
 
     endpoint: Endpoint
     retry: RetryPolicy = RetryPolicy()
-
-    def fetch(self, searches: DataFrame) -> DataFrame:
-        requests = (
-            searches.select(*SEARCH)
-            .repartition(self.endpoint.lanes)
-            .sortWithinPartitions(F.desc("run_date"), "departure_date", *ROUTE)
-            .transform(request_params)
-        )
-        return fetch_searches(requests, self.endpoint.connect, self.retry, self.endpoint.sleep)
+    seconds_per_landing: float = 1800
+
+    def fetch(self, searches: DataFrame, land: Land = materialize) -> DataFrame:
+        endpoint, landed = self.endpoint, []
+        size = endpoint.calls_per_second * self.seconds_per_landing
+        for portion in _in_portions(searches.select(*SEARCH), size):
+            lanes = portion.repartition(endpoint.lanes).sortWithinPartitions(*_most_urgent_first())
+            requests = request_params(lanes)
+            calls = land(fetch_searches(requests, endpoint.connect, self.retry, endpoint.sleep))
+            landed.append(calls)
+            if endpoint.call_budget is not None:
+                left = endpoint.call_budget - calls.count()
+                if left == 0:
+                    break
+                endpoint = dataclasses.replace(endpoint, call_budget=left)
+        return functools.reduce(DataFrame.unionByName, landed)
 
 
 @dataclass(frozen=True)
@@ -86,7 +119,7 @@ class RecordedService:
     responses: DataFrame
     retry: RetryPolicy = RetryPolicy()
 
-    def fetch(self, searches: DataFrame) -> DataFrame:
+    def fetch(self, searches: DataFrame, land: Land = materialize) -> DataFrame:
         dates, order = distinct_dates(searches), ["fetched_at", "response_id"]
         logged = self.responses.where(on_dates(dates)).distinct()
         answer = F.struct(*order, *[name for name in RESPONSE.names if name not in SEARCH + order])
@@ -99,4 +132,4 @@ class RecordedService:
         if len(dates) > 1:
             # Calls land in one folder per run date, so each task should hold few dates.
             requests = requests.hint("rebalance", "run_date")
-        return fetch_searches(requests, lambda: recorded_answer, self.retry, lambda seconds: None)
+        return land(fetch_searches(requests, lambda: recorded_answer, self.retry, lambda _: None))

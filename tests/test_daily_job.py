@@ -24,9 +24,9 @@ class Watched:
     service: RecordedService
     asked: list[list[str]] = field(default_factory=list)
 
-    def fetch(self, searches):
+    def fetch(self, searches, land):
         self.asked.append([origin for (origin,) in values(searches, "origin")])
-        return self.service.fetch(searches)
+        return self.service.fetch(searches, land)
 
 
 def answering(spark, *calls):
@@ -89,6 +89,13 @@ def test_a_rejected_batch_stops_the_run_before_anything_is_published(spark, ware
         assert table.snapshot().version == 0
 
 
+def test_a_strict_run_stores_a_malformed_answer_but_builds_no_mart_from_it(spark, warehouse):
+    service = answering(spark, response(1, body='{"best_flights": [{"price": "sold out"}]}'))
+    with pytest.raises(StepFailed, match=r"(?s)Step marts .*Malformed offers"):
+        run_daily(warehouse, watching(spark, "AAA-BBB"), RUN, service, strict=True)
+    assert warehouse.scan_raw().count() == 1 and warehouse.cheapest_routes.snapshot().version == 0
+
+
 def test_restarts_finish_the_work_without_calling_twice(spark, warehouse):
     service = answering(spark, response(1, body=ANSWER))
 

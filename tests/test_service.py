@@ -1,5 +1,6 @@
 import os
 import time
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 import requests
 from pyspark import TaskContext
 
+from farelake.functions.times import days_ahead
 from farelake.operators.planning import WatchList, search_grid
 from farelake.plans.ingest import calls_left, fetch_pending, land_calls
 from farelake.sources.calling import Endpoint, RetryPolicy, key_from_environment
@@ -121,6 +123,15 @@ def test_a_lane_that_dies_midway_lands_each_search_once(spark, warehouse):
     assert values(calls, "origin", "body") == [("A", "1"), ("B", "1"), ("C", "1")]
 
 
+def test_a_long_fetch_lands_in_portions_that_share_one_budget(spark, warehouse):
+    answer = SimpleNamespace(status_code=200, text="{}")
+    searches = grid(spark, "A-X", horizons=range(12))
+    service = http_service(lambda url, **_: answer, lanes=2, call_budget=8)
+    calls = land_calls(warehouse, searches, replace(service, seconds_per_landing=4))
+    assert values(calls.select(days_ahead())) == [(days,) for days in range(8)]
+    assert warehouse.calls.snapshot().version == 2
+
+
 def test_a_missing_key_is_an_error(monkeypatch):
     monkeypatch.delenv("FARE_SERVICE_KEY", raising=False)
     with pytest.raises(ValueError, match="FARE_SERVICE_KEY"):
