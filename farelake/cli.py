@@ -14,7 +14,7 @@ from farelake.operators.quality import ChecksFailed
 from farelake.plans import loading, marts
 from farelake.plans.daily import StepFailed, check_warehouse, run_daily, run_history
 from farelake.plans.dashboard import refresh_dashboard
-from farelake.plans.ingest import BatchRejected, calls_left, fetch_pending, ingest
+from farelake.plans.ingest import BatchRejected, calls_left, fetch_pending, ingest, landed_records
 from farelake.plans.reports import REPORTS, report
 from farelake.queries import all_queries
 from farelake.schemas import RESPONSE, STORED_SEARCH
@@ -131,7 +131,8 @@ def _fetch(spark: SparkSession, options: Options) -> None:
     warehouse, run_dates = _warehouse(spark, options), [options.run_date]
     planned = search_grid(_watch_list(spark, options), run_dates)
     pending = pending_searches(planned, warehouse.scan_raw(run_dates))
-    results = fetch_pending(warehouse, pending, _service(warehouse, options))
+    unanswered = pending_searches(pending, landed_records(warehouse, run_dates))
+    results = fetch_pending(warehouse, unanswered, _service(warehouse, options))
     results.groupBy("outcome").count().show()
 
 

@@ -51,10 +51,25 @@ def land_calls(warehouse: Warehouse, searches: DataFrame, service: FareService)
     return service.fetch(searches, land)
 
 
+def landed_records(warehouse: Warehouse, run_dates: Collection[date]) -> DataFrame:
+    """The usable answers that have landed for some run dates, whether stored yet or not."""
+    return to_raw_records(warehouse.calls.read(dates=run_dates).where("is_last"))
+
+
 def calls_left(warehouse: Warehouse, monthly_quota: int, today: date) -> int:
-    """How much of the quota the calls landed in the month of `today` have left."""
-    this_month = F.trunc(utc_date("fetched_at"), "month") == today.replace(day=1)
-    return max(0, monthly_quota - warehouse.calls.read().where(this_month).count())
+    """How much of the quota the calls landed in the month of `today` have left.
+
+    Each landing is read only once for this; its calls per day are kept in a small table.
+    """
+    landed, counted = warehouse.calls.snapshot(), warehouse.call_counts.snapshot()
+    if landed.version > (counted.progress or 0):
+        new = warehouse.calls.read(landed, after_version=counted.progress or 0)
+        call_date = utc_date("fetched_at").alias("call_date")
+        per_day = new.groupBy(call_date).agg(F.count("*").alias("calls"))
+        warehouse.call_counts.append(per_day, counted, landed.version)
+    this_month = F.trunc("call_date", "month") == today.replace(day=1)
+    spent = warehouse.call_counts.read().where(this_month).agg(F.sum("calls")).first()[0]
+    return max(0, monthly_quota - (spent or 0))
 
 
 def fetch_pending(warehouse: Warehouse, pending: DataFrame, service: FareService) -> DataFrame:
@@ -79,16 +94,15 @@ def ingest(
     before = warehouse.raw.snapshot()
     pending = materialize(pending_searches(planned, warehouse.raw.read(before, run_dates)))
 
-    def landed_records() -> DataFrame:
-        return to_raw_records(warehouse.calls.read(dates=run_dates).where("is_last"))
-
     inserted, rejected = 0, []
     if pending.isEmpty():
         log.info("Every planned search is stored already")
         fetched = pending
     else:
-        land_calls(warehouse, pending_searches(pending, landed_records()), service)
-        fetched = materialize(landed_records().join(pending, SEARCH, "left_semi"))
+        unanswered = pending_searches(pending, landed_records(warehouse, run_dates))
+        land_calls(warehouse, unanswered, service)
+        answers = landed_records(warehouse, run_dates)
+        fetched = materialize(answers.join(pending, SEARCH, "left_semi"))
         rejected = distinct_dates(fetched.where(has_long_code()))
         valid = fetched.where(~on_dates(rejected))
         inserted = append_new(warehouse.raw, valid, ["source_id"])

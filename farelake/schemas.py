@@ -43,6 +43,8 @@ RESPONSE = columns(
 
 CALL = T.StructType([*RESPONSE, *columns(attempt=INT, is_last=BOOLEAN)])
 
+CALL_COUNT = columns(call_date=DATE, calls=LONG)
+
 RANKED_OFFER = columns(
     **SEARCH_TYPES,
     airline=TEXT,

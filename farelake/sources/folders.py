@@ -30,6 +30,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with `prefix`."""
         if not self.exists():

@@ -159,6 +159,7 @@ class Table:
             latest = self.snapshot()
             if latest.archive:
                 own = catalog.quoted(self.database, f"{self.name}_loads")
+            self.folder.create()
             catalog.create_database(self.database, self.folder / "..")
             catalog.create_table(own, self.folder, schema, partitions)
             catalog.set_partitions(spark, own, latest.folders)

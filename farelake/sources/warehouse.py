@@ -15,6 +15,7 @@ from farelake.functions.json_text import allow_repeated_keys
 from farelake.operators.staging import staging_view_sql
 from farelake.schemas import (
     CALL,
+    CALL_COUNT,
     PRICE_TREND,
     RANKED_OFFER,
     RAW,
@@ -83,6 +84,7 @@ class Warehouse:
             file_format="json",
             options=JSON_LINES_OPTIONS,
         )
+        self.call_counts = Table(self.root / "landing/call_counts", CALL_COUNT)
 
         # The quarantine, where what could not be used waits for repair.
         self.bad_lines = Table(self.root / "quarantine/bad_lines", columns(bad_line=TEXT))

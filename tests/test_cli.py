@@ -41,8 +41,10 @@ def watching(tmp_path):
 def test_a_day_from_set_up_to_the_dashboards(spark, warehouse, run, saved, watching, capsys):
     log = saved(responses_of(spark, response(1, body=ANSWER)))
     assert run("init", "--archive", saved(raw_of(spark, EARLIER))) == 0
-    assert run("fetch", "--run-date", RUN, "--call-log", log, *watching) == 0
-    assert warehouse.scan_raw().count() == 1
+    for _ in range(2):
+        assert run("fetch", "--run-date", RUN, "--call-log", log, *watching) == 0
+    assert warehouse.calls.read().where("status = 200").count() == 1
+    assert warehouse.scan_raw([RUN]).isEmpty()
     assert run("daily", "--run-date", RUN, "--call-log", saved(responses_of(spark)), *watching) == 0
     assert run("runs") == 0 and "succeeded" in capsys.readouterr().out
     trends = spark.table(warehouse.price_trends.catalog_name)
