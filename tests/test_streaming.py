@@ -1,5 +1,6 @@
 """Live tables under late, repeated and reordered input, and after a crash inside a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from farelake.plans.loading import import_history, load_responses
 from farelake.queries.inputs import Inputs
 from farelake.schemas import RESPONSE, STORED_SEARCH
+from farelake.sources.folders import Folder
 from farelake.sources.landing import as_line
 from farelake.sources.tables import Table
 from farelake.streaming import fares, monitoring
@@ -45,38 +47,49 @@ def deliver(table, rows, folder):
     return table.read()
 
 
-def crash_after_next_publication(monkeypatch):
-    publish = Table._publish
+def seen(days_later, price):
+    return stored([offer("AA1", price)], run=RUN + timedelta(days=days_later))
 
-    def publish_and_crash(*arguments):
-        monkeypatch.setattr(Table, "_publish", publish)
-        publish(*arguments)
-        raise ConnectionError("Lost before the batch was committed")
 
-    monkeypatch.setattr(Table, "_publish", publish_and_crash)
+def crashing_on_request(publish):
+    """`publish`, followed by a crash if a file named crash lies beside the live table's folder."""
 
+    def publish_and_crash(table, *arguments):
+        snapshot = publish(table, *arguments)
+        root = Folder(table.folder.spark, table.folder.path.rsplit("/table", 1)[0])
+        if (root / "crash").exists() and (root / "crash").rename_if_free(root / "crashed"):
+            raise ConnectionError("Lost before the batch was committed")
+        return snapshot
 
-def seen(days_later, price):
-    return stored([offer("AA1", price)], run=RUN + timedelta(days=days_later))
+    return publish_and_crash
+
+
+@pytest.fixture(scope="module")
+def after_a_crash(spark, awkward_tables, tmp_path_factory):
+    """Each live table after two random halves of its input, the second of which crashed once."""
+
+    def run(kind, source, folder):
+        inputs, table = Inputs(spark, awkward_tables), kind(folder / "table")
+        if kind is monitoring.RunProgress:
+            table.plan(inputs.watch_list, inputs.run_dates, inputs.raw)
+        first, second = inputs.table(source).randomSplit([0.5, 0.5], seed=1)
+        deliver(table, first, folder)
+        folder.write_text("crash", "")
+        with pytest.raises(StreamingQueryException, match="Lost before"):
+            deliver(table, second, folder)
+        return deliver(kind(folder / "table"), second.limit(0), folder).toArrow()
+
+    root = Folder(spark, str(tmp_path_factory.mktemp("crashes")))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(LIVE_TABLES)) as pool:
+        patch.setattr(Table, "_publish", crashing_on_request(Table._publish))
+        return {name: pool.submit(run, *case, root / name) for name, case in LIVE_TABLES.items()}
 
 
 @pytest.mark.parametrize("statement", LIVE_TABLES)
 def test_any_order_and_a_replayed_batch_give_the_batch_result(
-    spark, folder, awkward_tables, monkeypatch, statement
+    after_a_crash, awkward_tables, statement
 ):
-    kind, source = LIVE_TABLES[statement]
-    inputs, table = Inputs(spark, awkward_tables), kind(folder / "table")
-    if kind is monitoring.RunProgress:
-        table.plan(inputs.watch_list, inputs.run_dates, inputs.raw)
-    first, second = inputs.table(source).randomSplit([0.5, 0.5], seed=1)
-
-    deliver(table, first, folder)
-    crash_after_next_publication(monkeypatch)
-    with pytest.raises(StreamingQueryException, match="Lost before"):
-        deliver(table, second, folder)
-    result = deliver(kind(folder / "table"), second.limit(0), folder)
-
-    assert_same_rows(result.toArrow(), stated(sql_over(awkward_tables), statement))
+    assert_same_rows(after_a_crash[statement].result(), stated(sql_over(awkward_tables), statement))
 
 
 def test_late_searches_raise_change_and_withdraw_alerts(spark, folder):
