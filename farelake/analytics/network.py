@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.functions.times import clock_text
 from farelake.operators.graph import connected_components, lowest_labels
 from farelake.schemas import MONEY, ROUTE, SEARCH
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Scratch, materialize
 
 MIN_TRANSFER_MINUTES = 90
 MAX_TRANSFER_MINUTES = 720
@@ -168,11 +168,20 @@ def cheapest_connections(observations: DataFrame, start: str | None) -> DataFram
     )
 
 
+def _undominated(offers: DataFrame) -> DataFrame:
+    """The times of each search's offers, unless another leaves no sooner and arrives no later."""
+    soonest = offers.groupBy(*SEARCH, "leaves").agg(F.min("arrives").alias("arrives")).dropna()
+    later = Window.partitionBy(*SEARCH).orderBy(F.desc("leaves"))
+    rival = F.min("arrives").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    is_useful = F.coalesce(F.col("arrives") < rival, F.lit(True))
+    return soonest.withColumn("is_useful", is_useful).where("is_useful").drop("is_useful")
+
+
 def earliest_arrivals(
     offers: DataFrame, start: str | None, min_minutes: int = MIN_TRANSFER_MINUTES
 ) -> DataFrame:
     """How early each airport is reached from `start` by chaining `timed_offers` that connect."""
-    edges, direct = _edges_away_from(offers.select(*SEARCH, "leaves", "arrives").dropna(), start)
+    edges, direct = _edges_away_from(_undominated(offers), start)
     seeds = direct.withColumnRenamed("arrives", "label")
     extend = F.when(F.col("leaves") >= F.col("label") + min_minutes, F.col("arrives"))
     return lowest_labels(seeds, edges, _DAY, extend).select(
@@ -184,7 +193,9 @@ def route_network_groups(routes: DataFrame) -> DataFrame:
     """Each airport's connected group, named after its smallest code, with the group's size."""
     links = materialize(routes.select(*ROUTE).distinct())
     leaving = links.groupBy(F.col("origin").alias("node")).agg(F.count("*").alias("leaving"))
-    airports = materialize(connected_components(links, *ROUTE).join(leaving, "node", "left"))
+    with Scratch() as scratch:
+        components = connected_components(links, *ROUTE, scratch)
+        airports = materialize(components.join(leaving, "node", "left"))
     sizes = airports.groupBy("component").agg(
         F.count("*").alias("group_airports"), F.sum("leaving").alias("group_routes")
     )

@@ -1,16 +1,17 @@
 """Graph algorithms as repeated joins. Each runs until nothing changes, however long that takes.
 
-Every pass writes its result to shared storage, which keeps plans short and survives lost executors.
-Minima are taken by aggregation and hubs' joins are split by Spark, so no node's edges need fit in
-one task.
+Every pass writes its result to shared storage, which keeps plans short and survives lost executors,
+and deletes that of the pass before. Minima are taken by aggregation and hubs' joins are split by
+Spark, so no node's edges need fit in one task.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Scratch, materialize
 
 
 def lowest_labels(
@@ -22,44 +23,63 @@ def lowest_labels(
     has node and target. `extend` computes a target's label from `label` and the edge's columns, or
     null where the edge cannot be taken; a lower label must never give a worse result. This is the
     Bellman-Ford method, following only the edges of nodes that have just improved.
+
+    Whenever half of the graphs have settled, their labels and edges leave the loop. A pass thus
+    reads at most twice as many graphs as are still changing.
     """
     key = [*scope, "node"]
     # False sorts first, so a label that only equals the known one is no improvement.
     lowest = F.min(F.struct("label", "improved")).alias("lowest")
-    candidates = seeds.select(*key, "label", F.lit(True).alias("improved"))
-    while True:
-        labels = materialize(candidates.groupBy(*key).agg(lowest).select(*key, "lowest.*"))
-        frontier = labels.where("improved")
-        if frontier.isEmpty():
-            return labels.drop("improved")
-        offered = frontier.join(edges, key).select(
-            *scope, F.col("target").alias("node"), extend.alias("label"), "improved"
-        )
-        known = labels.withColumn("improved", F.lit(False))
-        candidates = known.unionByName(offered.where(F.col("label").isNotNull()))
+    labels = candidates = seeds.select(*key, "label", F.lit(True).alias("improved"))
+    settled = []
+    with Scratch() as scratch:
+        while True:
+            improved = candidates.groupBy(*key).agg(lowest).select(*key, "lowest.*")
+            labels = _next_pass(labels, improved, scratch)
+            graphs = labels.groupBy(*scope).agg(F.bool_or("improved").alias("changing"))
+            n_changing, n_graphs = graphs.agg(F.count_if("changing"), F.count("*")).first()
+            if not n_changing:
+                return materialize(reduce(DataFrame.unionByName, settled, labels).drop("improved"))
+            known = labels.withColumn("improved", F.lit(False))
+            if 2 * n_changing <= n_graphs:
+                changing = graphs.where("changing")
+                settled.append(scratch.materialize(known.join(changing, [*scope], "left_anti")))
+                known = known.join(changing, [*scope], "left_semi")
+                edges = _next_pass(edges, edges.join(changing, [*scope], "left_semi"), scratch)
+            reached = labels.where("improved").join(edges, key)
+            offered = reached.select(
+                *scope, F.col("target").alias("node"), extend.alias("label"), "improved"
+            )
+            candidates = known.unionByName(offered.where(F.col("label").isNotNull()))
+
+
+def _next_pass(old: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
+    written = scratch.materialize(new)
+    scratch.release(old)
+    return written
 
 
 def _downward(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
-    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
+    return edges.select(*ends).distinct()
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+def _lowest_parents(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.materialize(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each node to its parent's lowest parent instead, if there is one."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    above = _lowest_parents(edges, scratch).withColumnRenamed("node", "parent")
     moved = edges.join(above, "parent", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
     member = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = edges.join(_lowest_parents(edges), "node").select(member.alias("member"), "lowest")
-    return _downward(moved, "member", "lowest")
+    moved = edges.join(_lowest_parents(edges, scratch), "node")
+    return _downward(moved.withColumn("member", member), "member", "lowest")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -68,15 +88,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return counts.where((F.col("up") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, scratch: Scratch
+) -> DataFrame:
     """Each `node` of the links with its `component`, the smallest node that it is connected to.
 
     This is the alternating large-star and small-star method of Kiveris et al. (2014), whose number
-    of passes grows with the logarithm of a chain's length.
+    of passes grows with the logarithm of a chain's length. The result lasts as long as `scratch`.
     """
-    edges = materialize(_downward(links, one_end, other_end))
+    pairs = scratch.materialize(_downward(links, one_end, other_end))
+    edges = pairs.where(F.col("node") != F.col("parent"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    nodes = links.select(F.explode(F.array(one_end, other_end)).alias("node")).distinct()
-    rooted = nodes.join(edges, "node", "left")
-    return rooted.select("node", F.coalesce("parent", "node").alias("component"))
+        with Scratch() as this_pass:
+            edges = _next_pass(edges, _small_star(_large_star(edges, this_pass), this_pass), scratch)
+    nodes = pairs.select(F.explode(F.array("node", "parent")).alias("node"))
+    rooted = edges.unionByName(nodes.withColumn("parent", F.col("node")))
+    return rooted.groupBy("node").agg(F.min("parent").alias("component"))

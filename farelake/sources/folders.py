@@ -34,6 +34,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def delete(self) -> None:
+        """Remove the folder with all that it holds, if it exists."""
+        self._files.delete(self._path, True)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with `prefix`."""
         if not self.exists():

@@ -31,14 +31,44 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared or _own_folder()).fresh(f"farelake-{label}")
 
 
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that reads them several times or a loop that builds on them.
 
     Written files outlive any executor, keep column pruning, and tell the planner their true size.
     """
-    path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """A block whose materialized rows are deleted when it ends, whether it succeeds or fails."""
+
+    def __init__(self) -> None:
+        self._made: list[Folder] = []
+        self._folder_of: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for folder in self._made:
+            folder.delete()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        self._made.append(folder)
+        written = _written(rows, folder)
+        self._folder_of[written] = folder
+        return written
+
+    def release(self, rows: DataFrame) -> None:
+        """Delete rows early. Rows that this block did not materialize are left alone."""
+        if rows in self._folder_of:
+            self._folder_of.pop(rows).delete()
 
 
 @contextmanager

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from farelake.operators import graph
 from farelake.schemas import INT, TEXT, columns
+from farelake.sources.folders import Folder
+from farelake.sources.scratch import Scratch
 from tests.support import frame, values
 
 
@@ -28,7 +30,9 @@ def test_components_of_long_chains_hubs_and_loops_take_few_passes(spark, monkeyp
     passes, are_stars = [], graph._are_stars
     monkeypatch.setattr(graph, "_are_stars", lambda edges: passes.append(1) or are_stars(edges))
     rows = frame(spark, columns(a=INT, b=INT), [{"a": a, "b": b} for a, b in links])
-    assert values(graph.connected_components(rows, "a", "b")) == components_by_hand(links)
+    with Scratch() as scratch:
+        found = values(graph.connected_components(rows, "a", "b", scratch))
+    assert found == components_by_hand(links)
     assert len(passes) <= 12
 
 
@@ -40,3 +44,23 @@ def test_lowest_labels_follow_paths_of_any_length_within_their_own_graph(spark):
     seeds = edges.select("graph", F.lit(0).alias("node"), F.lit(0).alias("label"))
     labels = graph.lowest_labels(seeds, edges, ["graph"], F.col("label") + F.col("cost"))
     assert values(labels) == [*[("x", n, n) for n in range(13)], ("y", 0, 0), ("y", 12, 50)]
+
+
+def test_settled_graphs_leave_the_loop_and_only_the_result_is_left_on_disk(spark, monkeypatch):
+    links = [("long", n, n + 1) for n in range(5)] + [(f"short{n}", 0, 1) for n in range(40)]
+    schema = columns(graph=TEXT, node=INT, target=INT)
+    edges = frame(spark, schema, [dict(zip(schema.names, link)) for link in links])
+    seeds = edges.select("graph", F.lit(0).alias("node"), F.lit(0).alias("label"))
+    written, next_pass = [], graph._next_pass
+
+    def counted_pass(*arguments):
+        rows = next_pass(*arguments)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(graph, "_next_pass", counted_pass)
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = len(shared.names())
+    assert graph.lowest_labels(seeds, edges, ["graph"], F.col("label") + 1).count() == 86
+    assert written == [41, 82, 83, 5, 4, 5, 6, 6]
+    assert len(shared.names()) == before + 1
