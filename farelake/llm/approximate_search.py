@@ -81,7 +81,8 @@ class _Projection:
     def search(self, queries: pa.Table, candidates: pa.Table) -> Iterator[vectors.Neighbours]:
         """Each query's best candidates among those that reach its `floor`."""
         candidates = candidates.sort_by("vec_id")
-        ids, rows = candidates["vec_id"].to_numpy(), vectors.matrix(candidates["vector"], self.width)
+        ids = candidates["vec_id"].to_numpy()
+        rows = vectors.matrix(candidates["vector"], self.width)
         norms, tree = np.sqrt(_dots(rows, rows)), KdTree(self.points(rows), _LEAF_SIZE)
         asked = vectors.matrix(queries["vector"], self.width)
         query_ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
@@ -93,8 +94,11 @@ class _Projection:
                 cosines = _dots(rows[near], query) / (norms[near] * norm)
                 better = (cosines >= floor) & (ids[near] != query_id)
                 if better.any():
-                    merged = np.append(best_ids, ids[near[better]]), np.append(best, cosines[better])
-                    best_ids, best = vectors.best_of(*merged, self._k)
+                    best_ids, best = vectors.best_of(
+                        np.append(best_ids, ids[near[better]]),
+                        np.append(best, cosines[better]),
+                        self._k,
+                    )
                     floor = best[-1] if len(best) == self._k else floor
             yield vectors.Neighbours(query_id, best_ids, best)
 
@@ -125,7 +129,8 @@ def approximate_neighbours(
         n_indexed, width = vectors.extent(indexed)
         projection = _Projection(index, max(width, vectors.extent(asked)[1]), k)
         sample = vectors.sample_matrix(indexed, index.sample_size, projection.width)
-        cells = KdTree(projection.points(sample), len(sample) * index.block_rows // max(n_indexed, 1))
+        sampled_per_cell = len(sample) * index.block_rows // max(n_indexed, 1)
+        cells = KdTree(projection.points(sample), sampled_per_cell)
 
         def points_of(column: pa.Array) -> np.ndarray:
             return projection.points(vectors.matrix(column, projection.width))
@@ -149,7 +154,8 @@ def approximate_neighbours(
         scratch.release(indexed)
         at_home = scratch.materialize(asked.withColumn("group", own_cell("vector")))
         no_floor = F.lit(-math.inf)
-        nearby = scratch.materialize(vectors.ranked(search(at_home.withColumn("floor", no_floor)), k))
+        nearby = search(at_home.withColumn("floor", no_floor))
+        nearby = scratch.materialize(vectors.ranked(nearby, k))
 
         floors = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
         bounded = at_home.join(floors, "vec_id", "left").withColumn(

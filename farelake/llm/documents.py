@@ -57,7 +57,8 @@ def revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataF
     The operator sees no other column by name, so none can clash with its results. `n_chars`, if
     there is such a column, is counted again.
     """
-    revised = operator(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    revised = operator(docs.select("doc_id", "text", rest))
     current = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         current["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

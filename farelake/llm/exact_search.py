@@ -73,7 +73,7 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray, onto_sphere) -> DataFrame:
         nearest = [distances.argmin(axis=1), distances.min(axis=1)]
         return pa.StructArray.from_arrays(nearest, ["cell", "distance"])
 
-    return rows.withColumn("nearest", nearest_pivot("vector")).select("vec_id", "vector", "nearest.*")
+    return rows.withColumn("nearest", nearest_pivot("vector")).select(*rows.columns, "nearest.*")
 
 
 def _columns(summary: DataFrame) -> list[np.ndarray]:
@@ -112,7 +112,7 @@ def _grouped(sizes: np.ndarray, between_pivots: np.ndarray, group_queries: int)
 
 
 def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact products. Doubles are fast, and exact while no sum can leave their range of integers."""
+    """Exact products. Doubles are fast, and exact while all sums stay within their integers."""
     largest = np.abs(queries).sum(axis=1).max() * np.abs(candidates).max(initial=0)
     if largest < _LARGEST_EXACT_DOUBLE:
         return (queries @ candidates.T).astype(np.int64)

@@ -87,7 +87,7 @@ def _join_within_runs(keyed: DataFrame, prefix_bits: list[int], distance: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tables, signed, fingerprints = (column.to_numpy() for column in batch.columns)
-            # Flipping the sign bit of all keys keeps their distances and makes them ascend unsigned.
+            # Flipping all sign bits keeps the distances, and makes the keys ascend unsigned.
             keys = signed.view(np.uint64) ^ np.uint64(1 << _BITS - 1)
             for table in np.unique(tables).tolist():
                 rows = join_run(table, keys[tables == table], fingerprints[tables == table])

@@ -64,7 +64,8 @@ def seed_spans(text: str) -> list[Span]:
     checked = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
     spans = list(_emails(text))
     for kind, pattern, is_valid in checked:
-        spans += [Span(*found.span(), kind) for found in pattern.finditer(text) if is_valid(found[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(*found.span(), kind) for found in matches if is_valid(found[0])]
     return spans
 
 

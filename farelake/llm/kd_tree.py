@@ -52,7 +52,7 @@ class KdTree:
         gaps = np.clip(point, self._lower, self._upper) - point
         return np.einsum("ij,ij->i", gaps, gaps)
 
-    def nearest_first(self, point: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest_first(self, point: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
         """All rows and their squared distances in ascending order, at most `step` at a time.
 
         Leaves are opened nearest first, twice as many each time, and only when the caller asks for

@@ -28,7 +28,8 @@ TEMPLATES = {
     "GNU Affero General Public License": "agpl",
     "Permission is granted to copy, distribute and/or modify this document under the terms of the "
     "GNU Free Documentation License": "gfdl",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, "
+    "v. 2.0": "mpl-2.0",
     "made available under the terms of the Eclipse Public License": "epl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "Licensed under CC BY-NC": "cc-by-nc",

@@ -38,7 +38,8 @@ def _places(words: Column, phrase: str, label: str) -> Column:
         stands = word == wanted[0]
         for step, other in enumerate(wanted[1:], 1):
             stands &= F.get(words, start + step) == other
-        return F.when(stands, F.struct(start.cast("long").alias("start"), F.lit(label).alias("label")))
+        labelled = F.struct(start.cast("long").alias("start"), F.lit(label).alias("label"))
+        return F.when(stands, labelled)
 
     found = F.array_compact(F.transform(words, place))
     return F.when(F.array_contains(words, wanted[0]), found).otherwise(F.array())
@@ -86,7 +87,8 @@ def _containment_join(
     least_needed = min(needed for _, needed, *_ in entries)
 
     size, needed = F.size("words"), F.col("needed")
-    hopeful = blocks.where((size >= least_needed) & F.exists("words", lambda w: w.isin(indexed_words)))
+    meets_a_prefix = F.exists("words", lambda word: word.isin(indexed_words))
+    hopeful = blocks.where((size >= least_needed) & meets_a_prefix)
     # An intersection has the order of its first argument.
     ordered = hopeful.select("row", F.array_intersect(F.lit(order), "words").alias("words"))
     prefix = F.slice("words", 1, size - least_needed + 1)

@@ -84,7 +84,8 @@ def _hash(value: Column) -> Column:
 def _trusted_patterns(graph: DataFrame, known: DataFrame, rules: Bootstrapping) -> DataFrame:
     votes = graph.join(known, "identifier", "left").groupBy("pattern", "kind")
     votes = votes.agg(F.count("*").alias("n"), F.sum("confidence").alias("support"))
-    doubt = F.coalesce(F.col("support") * rules.other_kind_weight, F.col("n") * rules.unknown_weight)
+    if_unknown = F.col("n") * rules.unknown_weight
+    doubt = F.coalesce(F.col("support") * rules.other_kind_weight, if_unknown)
     tallies = votes.groupBy("pattern").agg(
         F.max(F.struct("support", "kind")).alias("best"), F.sum(doubt).alias("doubt")
     )
@@ -165,9 +166,8 @@ def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts, spans)
-        masked = (_masked(text.as_py(), own.as_py()) if own.is_valid else None for text, own in pairs)
-        return pa.array(masked, pa.string())
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([_masked(text, own) if own else None for text, own in pairs], pa.string())
 
     found = free_name(docs, "found")
     spans = F.col(found)["spans"]

@@ -25,10 +25,8 @@ _HISTOGRAM_BINS = 4096
 # 2^64 divided by the golden ratio, which mixes the bits of what it multiplies.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LETTER, _MARK = range(3)
-_KIND_OF_BYTE = np.array(
-    [_BLANK if n <= 0x20 else _LETTER if n > 0x7F or chr(n).isalnum() else _MARK for n in range(256)],
-    np.uint8,
-)
+_KIND_OF_BYTE = np.array([_LETTER if chr(n).isalnum() else _MARK for n in range(256)], np.uint8)
+_KIND_OF_BYTE[:0x21], _KIND_OF_BYTE[0x80:] = _BLANK, _LETTER
 
 
 def _hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's seed identifiers, counted and digested, and all its spans of personal data."""
+    """Each document's seed identifiers, counted and digested, and all its personal data."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -91,4 +91,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     kept = attach(docs, keepers.select(*ROW_KEY), keeper).where(F.col(keeper).isNotNull())
     others = F.to_json(F.struct(F.struct("*").dropFields("text", keeper)))
     copies = Window.partitionBy(*row_key()).orderBy(F.xxhash64(others))
-    return kept.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy, keeper)
+    numbered = kept.withColumn(copy, F.row_number().over(copies))
+    return numbered.where(F.col(copy) == 1).drop(copy, keeper)

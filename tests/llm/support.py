@@ -47,4 +47,5 @@ def counted(rows, *names):
 def prose(seed, n_words):
     chance = random.Random(seed)
     syllables = "ba ke li mo nu ra se ti".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))

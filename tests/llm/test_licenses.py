@@ -27,9 +27,10 @@ def matches_by_hand(text, templates=TEMPLATES, threshold=0.9):
 def test_the_filters_lose_no_match(spark, threshold):
     chance, pool = random.Random(4), [f"w{n}" for n in range(25)]
     templates = {" ".join(chance.sample(pool, 2 + n % 9)): f"t{n}" for n in range(20)}
-    texts = [" ".join(chance.choices(pool + ["x"] * 20, k=chance.randint(0, 45))) for _ in range(300)]
+    texts = [" ".join(chance.choices(pool + ["x"] * 20, k=n % 46)) for n in range(300)]
     found = scan_licenses(documents(spark, enumerate(texts)), {}, templates, threshold)
-    for text, (_, labels, score) in zip(texts, values(found, "doc_id", "labels", "score"), strict=True):
+    results = values(found, "doc_id", "labels", "score")
+    for text, (_, labels, score) in zip(texts, results, strict=True):
         matches = matches_by_hand(text, templates, threshold)
         assert labels == sorted({label for _, label in matches})
         assert score == max(matches, default=[0])[0]

@@ -36,7 +36,8 @@ def test_only_later_documents_lose_long_enough_lines(spark):
 
 def test_common_lines_that_span_ranges_and_odd_rows_match_a_plain_version(spark, fragmented):
     chance = random.Random(5)
-    lines = ["the line that all have"] * 30 + [f"line number {n}" for n in range(40)] + ["", "😀" * 9]
+    lines = ["the line that all have"] * 30 + [f"line number {n}" for n in range(40)]
+    lines += ["", "😀" * 9]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(1, 12)))) for n in range(-3, 80)]
     rows += [(80, None), (81, ""), rows[9], (7, "the line that all have\nonly in the other 7")]
     rows += [(None, "line number 3\nonly without an id"), (-9, "\n".join(["line number 8"] * 200))]

@@ -39,8 +39,8 @@ def drifting_keys(seed, n):
     """Chains of keys whose steps are around the distance that links them."""
     chance, keys = random.Random(seed), [0, 2**64 - 1]
     while len(keys) < n:
-        flipped = sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 3, 4, 4, 5, 30])))
-        keys.append(chance.choice(keys) ^ flipped)
+        flipped = chance.sample(range(64), chance.choice([1, 3, 4, 4, 5, 30]))
+        keys.append(chance.choice(keys) ^ sum(1 << bit for bit in flipped))
     return sorted(set(keys))
 
 

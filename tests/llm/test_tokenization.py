@@ -40,7 +40,8 @@ def test_any_texts_encode_and_decode_as_in_the_tokenizers_library(both, texts):
     vocabulary, library = both
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     each = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
-    assert list(zip(each, vocabulary.decode(ids, offsets))) == [round_trip(library, t) for t in texts]
+    expected = [round_trip(library, text) for text in texts]
+    assert list(zip(each, vocabulary.decode(ids, offsets))) == expected
 
 
 def test_ids_that_spell_no_utf8_decode_as_in_the_library(both):
