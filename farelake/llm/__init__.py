@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors do not need the library installed.
+# Task code travels with the job, so executors do not need the library installed. It must
+# therefore name the functions that it uses directly, and none from outside this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from farelake.llm import vectors
 from farelake.llm.kd_tree import KdTree
+from farelake.llm.vectors import Neighbours, best_of, matrix
 from farelake.sources.scratch import Scratch, materialize
 
 _LEAF_SIZE = 64
 _VERIFIED_PER_STEP = 256
+_ROUTED_PER_STEP = 8
 # Covers the rounding error of a squared distance, so that ties are always verified.
 _SLACK = 1e-9
 
@@ -78,13 +80,13 @@ class _Projection:
         """The squared projected distance beyond which a better cosine is implausible."""
         return (2 - 2 * cosine + _SLACK) * self._stretch
 
-    def search(self, queries: pa.Table, candidates: pa.Table) -> Iterator[vectors.Neighbours]:
+    def search(self, queries: pa.Table, candidates: pa.Table) -> Iterator[Neighbours]:
         """Each query's best candidates among those that reach its `floor`."""
         candidates = candidates.sort_by("vec_id")
         ids = candidates["vec_id"].to_numpy()
-        rows = vectors.matrix(candidates["vector"], self.width)
+        rows = matrix(candidates["vector"], self.width)
         norms, tree = np.sqrt(_dots(rows, rows)), KdTree(self.points(rows), _LEAF_SIZE)
-        asked = vectors.matrix(queries["vector"], self.width)
+        asked = matrix(queries["vector"], self.width)
         query_ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
         for query_id, floor, query, point in zip(query_ids, floors, asked, self.points(asked)):
             best_ids, best, norm = ids[:0], norms[:0], np.sqrt(_dots(query, query))
@@ -94,13 +96,49 @@ class _Projection:
                 cosines = _dots(rows[near], query) / (norms[near] * norm)
                 better = (cosines >= floor) & (ids[near] != query_id)
                 if better.any():
-                    best_ids, best = vectors.best_of(
+                    best_ids, best = best_of(
                         np.append(best_ids, ids[near[better]]),
                         np.append(best, cosines[better]),
                         self._k,
                     )
                     floor = best[-1] if len(best) == self._k else floor
-            yield vectors.Neighbours(query_id, best_ids, best)
+            yield Neighbours(query_id, best_ids, best)
+
+
+class _Cells:
+    """The top of the kd-tree, which deals vectors and queries into groups."""
+
+    def __init__(self, projection: _Projection, sample: np.ndarray, sampled_per_cell: int) -> None:
+        self._projection = projection
+        self._tree = KdTree(projection.points(sample), sampled_per_cell)
+
+    def _points(self, column: pa.Array) -> np.ndarray:
+        return self._projection.points(matrix(column, self._projection.width))
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """Add the `group` of the cell that each vector lies in."""
+
+        @F.arrow_udf("long")
+        def own_cell(column: pa.Array) -> pa.Array:
+            return pa.array(self._tree.leaves_of(self._points(column)))
+
+        return rows.withColumn("group", own_cell("vector"))
+
+    def others_in_reach(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every other `group` that could hold a cosine above its `floor`."""
+        place = queries.columns.index("group")
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROUTED_PER_STEP):
+                    part = batch.slice(start, _ROUTED_PER_STEP)
+                    gaps = np.stack([*map(self._tree.leaf_distances, self._points(part["vector"]))])
+                    near = gaps <= self._projection.reach(part["floor"].to_numpy()[:, None])
+                    near[np.arange(len(part)), part["group"].to_numpy()] = False
+                    rows, cells = near.nonzero()
+                    yield part.take(rows).set_column(place, "group", pa.array(cells))
+
+        return queries.mapInArrow(route, queries.schema)
 
 
 def _directed(rows: DataFrame) -> DataFrame:
@@ -129,38 +167,22 @@ def approximate_neighbours(
         n_indexed, width = vectors.extent(indexed)
         projection = _Projection(index, max(width, vectors.extent(asked)[1]), k)
         sample = vectors.sample_matrix(indexed, index.sample_size, projection.width)
-        sampled_per_cell = len(sample) * index.block_rows // max(n_indexed, 1)
-        cells = KdTree(projection.points(sample), sampled_per_cell)
-
-        def points_of(column: pa.Array) -> np.ndarray:
-            return projection.points(vectors.matrix(column, projection.width))
-
-        @F.arrow_udf("long")
-        def own_cell(column: pa.Array) -> pa.Array:
-            return pa.array(cells.leaves_of(points_of(column)))
-
-        @F.arrow_udf("array<long>")
-        def cells_in_reach(column: pa.Array, floors: pa.Array) -> pa.Array:
-            pairs = zip(points_of(column), map(projection.reach, floors.to_pylist()))
-            near = [np.flatnonzero(cells.leaf_distances(point) <= reach) for point, reach in pairs]
-            return pa.array(near, pa.list_(pa.int64()))
+        cells = _Cells(projection, sample, len(sample) * index.block_rows // max(n_indexed, 1))
 
         def search(routed: DataFrame) -> DataFrame:
             return vectors.search_in_blocks(
                 routed, in_cells, projection.search, pa.float64(), index.block_rows
             )
 
-        in_cells = scratch.materialize(indexed.withColumn("group", own_cell("vector")))
+        in_cells = scratch.materialize(cells.own(indexed))
         scratch.release(indexed)
-        at_home = scratch.materialize(asked.withColumn("group", own_cell("vector")))
+        at_home = scratch.materialize(cells.own(asked))
         no_floor = F.lit(-math.inf)
         nearby = search(at_home.withColumn("floor", no_floor))
         nearby = scratch.materialize(vectors.ranked(nearby, k))
 
         floors = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-        bounded = at_home.join(floors, "vec_id", "left").withColumn(
-            "floor", F.coalesce("score", no_floor)
-        )
-        elsewhere = F.array_remove(cells_in_reach("vector", "floor"), F.col("group"))
-        farther = search(bounded.withColumn("group", F.explode(elsewhere)))
+        floor = F.coalesce("score", no_floor).alias("floor")
+        bounded = at_home.join(floors, "vec_id", "left").select(*at_home.columns, floor)
+        farther = search(cells.others_in_reach(bounded))
         return materialize(vectors.ranked(nearby.drop("rank").unionByName(farther), k))

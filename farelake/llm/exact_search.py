@@ -9,15 +9,17 @@ to the groups that it could matter to, and the groups are solved in blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import vectors
+from farelake.llm.vectors import Neighbours, best_of, matrix
+from farelake.operators.keys import first_per_key
 from farelake.sources.scratch import Scratch, materialize
 
 # Covers the rounding error of distances on the unit sphere, so that no bound is too tight.
@@ -64,12 +66,12 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _in_cells(rows: DataFrame, pivots: np.ndarray, onto_sphere) -> DataFrame:
+def _in_cells(rows: DataFrame, pivots: np.ndarray, onto_sphere: Callable) -> DataFrame:
     """Add the `cell` of each vector's nearest pivot and its `distance` from that pivot."""
 
     @F.arrow_udf("cell long, distance double")
     def nearest_pivot(column: pa.Array) -> pa.Array:
-        distances = _distances(onto_sphere(vectors.matrix(column, pivots.shape[1] - 1)), pivots)
+        distances = _distances(onto_sphere(matrix(column, pivots.shape[1] - 1)), pivots)
         nearest = [distances.argmin(axis=1), distances.min(axis=1)]
         return pa.StructArray.from_arrays(nearest, ["cell", "distance"])
 
@@ -88,9 +90,8 @@ def _needed_from(
     The k + 1 candidates nearest to each pivot give each query cell a distance within which all its
     queries have k neighbours beside themselves. A candidate that is provably farther is not needed.
     """
-    innermost = F.row_number().over(Window.partitionBy("cell").orderBy("distance")) <= k + 1
-    summary = candidates.select("cell", "distance", innermost.alias("innermost"))
-    cells, distances = _columns(summary.where("innermost").drop("innermost"))
+    innermost = first_per_key(candidates.select("cell", "distance"), ["cell"], ["distance"], k + 1)
+    cells, distances = _columns(innermost)
     if len(cells) <= k:
         return np.full_like(between_pivots, -np.inf)
     reach = query_radii + np.partition(between_pivots[:, cells] + distances, k, axis=1)[:, k]
@@ -111,6 +112,19 @@ def _grouped(sizes: np.ndarray, between_pivots: np.ndarray, group_queries: int)
     return groups
 
 
+def _routes(groups: list[list[int]], needed_from: np.ndarray) -> pa.Table:
+    """For each cell and group, whether its queries belong there and which candidates go there."""
+    cells = np.arange(len(needed_from))
+    return pa.table(
+        {
+            "cell": np.tile(cells, len(groups)),
+            "group": np.repeat(np.arange(len(groups)), len(cells)),
+            "is_member": np.concatenate([np.isin(cells, group) for group in groups]),
+            "needed_from": np.concatenate([needed_from[group].min(axis=0) for group in groups]),
+        }
+    )
+
+
 def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact products. Doubles are fast, and exact while all sums stay within their integers."""
     largest = np.abs(queries).sum(axis=1).max() * np.abs(candidates).max(initial=0)
@@ -120,11 +134,11 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return as_integers(queries) @ as_integers(candidates).T
 
 
-def _solver(needed_from: np.ndarray, width: int, k: int):
-    def solve(queries: pa.Table, candidates: pa.Table) -> Iterator[vectors.Neighbours]:
+def _solver(needed_from: np.ndarray, width: int, k: int) -> vectors.Search:
+    def solve(queries: pa.Table, candidates: pa.Table) -> Iterator[Neighbours]:
         ids, cells, distances = (candidates[c].to_numpy() for c in ("vec_id", "cell", "distance"))
         query_ids, query_cells = queries["vec_id"].to_numpy(), queries["cell"].to_numpy()
-        asked, rows = (vectors.matrix(side["vector"], width) for side in (queries, candidates))
+        asked, rows = (matrix(side["vector"], width) for side in (queries, candidates))
         for cell in np.unique(query_cells):
             needed = distances >= needed_from[cell, cells]
             near_ids, near = ids[needed], rows[needed]
@@ -132,8 +146,8 @@ def _solver(needed_from: np.ndarray, width: int, k: int):
             for part in np.array_split(members, math.ceil(len(members) / _QUERIES_PER_PRODUCT)):
                 for query_id, scores in zip(query_ids[part], _inner_products(asked[part], near)):
                     others = near_ids != query_id
-                    best = vectors.best_of(near_ids[others], scores[others], k)
-                    yield vectors.Neighbours(int(query_id), *best)
+                    best = best_of(near_ids[others], scores[others], k)
+                    yield Neighbours(int(query_id), *best)
 
     return solve
 
@@ -173,17 +187,7 @@ def top_inner_products(
         cells, *summary = _columns(asked.groupBy("cell").agg(F.count("*"), F.max("distance")))
         sizes, radii = (np.bincount(cells, values, n_pivots) for values in summary)
         needed_from = _needed_from(radii, placed, between_pivots, k)
-        routes = pa.concat_tables(
-            pa.table(
-                {
-                    "cell": np.arange(n_pivots),
-                    "group": np.full(n_pivots, group),
-                    "is_member": np.isin(np.arange(n_pivots), members),
-                    "needed_from": needed_from[members].min(axis=0),
-                }
-            )
-            for group, members in enumerate(_grouped(sizes, between_pivots, layout.group_queries))
-        )
+        routes = _routes(_grouped(sizes, between_pivots, layout.group_queries), needed_from)
 
         def routed(rows: DataFrame, is_sent: Column) -> DataFrame:
             sent = rows.join(F.broadcast(spark.createDataFrame(routes)), "cell").where(is_sent)

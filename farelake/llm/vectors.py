@@ -5,10 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from farelake.operators.keys import first_per_key
+
 
 class Neighbours(NamedTuple):
     """The best candidates that one task has found for one query."""
@@ -18,6 +20,10 @@ class Neighbours(NamedTuple):
     scores: np.ndarray
 
 
+# Finds the neighbours of a block of queries within a block of candidates.
+Search = Callable[[pa.Table, pa.Table], Iterable[Neighbours]]
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and `vector` of each row that has an id and only finite components."""
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
@@ -25,20 +31,14 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
-def _first_rows(rows: DataFrame, window: Window, n: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so a huge group sends n rows per task."""
-    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
-
-
 def one_per_id(vectors: DataFrame) -> DataFrame:
     """Of rows with one id, keep the one whose vector sorts first."""
-    return _first_rows(vectors, Window.partitionBy("vec_id").orderBy("vector"), 1).drop("rank")
+    return first_per_key(vectors, ["vec_id"], ["vector"])
 
 
 def without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Keep the k + 1 smallest ids of each vector. Ties go to them, so no other can be returned."""
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    return _first_rows(vectors, copies, k + 1).drop("rank")
+    return first_per_key(vectors, ["vector"], ["vec_id"], k + 1)
 
 
 def extent(vectors: DataFrame) -> tuple[int, int]:
@@ -73,7 +73,7 @@ def best_of(vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray
 def search_in_blocks(
     queries: DataFrame,
     candidates: DataFrame,
-    search: Callable[[pa.Table, pa.Table], Iterable[Neighbours]],
+    search: Search,
     score_type: pa.DataType,
     block_rows: int,
 ) -> DataFrame:
@@ -96,7 +96,7 @@ def search_in_blocks(
 
     sizes = n_blocks(queries, "query").join(n_blocks(candidates, "candidate"), "group").toArrow()
 
-    def dealt(rows: DataFrame, side: str, other_side: str):
+    def dealt(rows: DataFrame, side: str, other_side: str) -> GroupedData:
         sized = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "group")
         own = F.pmod(F.xxhash64(F.lit(side), "vec_id"), F.col(f"{side}_blocks"))
         all_others = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
@@ -109,5 +109,7 @@ def search_in_blocks(
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """Each query's k highest scores as `query_id`, `rank`, `vec_id` and `score`."""
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return _first_rows(found, best_first, k).select("query_id", "rank", "vec_id", "score")
+    best_first = [F.desc("score"), "vec_id"]
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first)).alias("rank")
+    best = first_per_key(found, ["query_id"], best_first, k)
+    return best.select("query_id", rank, "vec_id", "score")
