@@ -8,9 +8,11 @@ before the rest are counted. The filters lose no match.
 The texts are scanned once. Of each block only the words that some template has are kept.
 """
 
+import json
 import math
 import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from farelake.sources.scratch import materialize
 
 # After lower-casing: digits, a to z, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_POSTINGS = (
+    "array<struct<word: string, template_place: int, template: array<string>, needed: int, "
+    "label: string>>"
+)
 
 
 def _words_of(wording: str) -> list[str]:
@@ -68,23 +74,32 @@ def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _containment_join(
-    blocks: DataFrame, templates: Mapping[str, str], order: list[str], threshold: float
-) -> DataFrame:
-    """The `row`, `label` and `containment` of each pair of block and template that matches."""
-    rank = {word: n for n, word in enumerate(order)}
-    entries = []
+class _Posting(NamedTuple):
+    """A word of a template's prefix. Every block that matches the template has one such word."""
+
+    word: str
+    template_place: int
+    template: list[str]
+    needed: int
+    label: str
+
+
+def _postings(templates: Mapping[str, str], order: list[str], threshold: float) -> list[_Posting]:
+    rank, postings = {word: n for n, word in enumerate(order)}, []
     for wording, label in templates.items():
         template = sorted(set(_words_of(wording)), key=rank.get)
         needed = max(math.ceil(round(threshold * len(template), 9)), 1)
-        prefix = template[: len(template) - needed + 1]
-        entries += [(word, needed, place, template, label) for place, word in enumerate(prefix)]
-    index = blocks.sparkSession.range(1).select(
-        F.inline(F.array(*(F.struct(*map(F.lit, entry)) for entry in entries)))
-    )
-    index = index.toDF("word", "needed", "template_place", "template", "label")
-    indexed_words = sorted({word for word, *_ in entries})
-    least_needed = min(needed for _, needed, *_ in entries)
+        for place, word in enumerate(template[: len(template) - needed + 1]):
+            postings.append(_Posting(word, place, template, needed, label))
+    return postings
+
+
+def _containment_join(blocks: DataFrame, postings: list[_Posting], order: list[str]) -> DataFrame:
+    """The `row`, `label` and `containment` of each pair of block and template that matches."""
+    listed = F.lit(json.dumps([posting._asdict() for posting in postings]))
+    index = blocks.sparkSession.range(1).select(F.inline(F.from_json(listed, _POSTINGS)))
+    indexed_words = sorted({posting.word for posting in postings})
+    least_needed = min(posting.needed for posting in postings)
 
     size, needed = F.size("words"), F.col("needed")
     meets_a_prefix = F.exists("words", lambda word: word.isin(indexed_words))
@@ -95,11 +110,10 @@ def _containment_join(
     pairs = ordered.select("*", F.posexplode(prefix).alias("place", "word")).join(
         F.broadcast(index), "word"
     )
-    long_enough = size >= needed
-    enough_left = size - F.col("place") >= needed
-    # A pair is counted at its first common word only, so none is counted twice.
+    # A pair is judged at its first common word, so only the words from there on can be shared.
     earlier = F.slice("words", 1, F.col("place")), F.slice("template", 1, F.col("template_place"))
-    candidates = pairs.where(long_enough & enough_left & ~F.arrays_overlap(*earlier))
+    left = F.least(size - F.col("place"), F.size("template") - F.col("template_place"))
+    candidates = pairs.where((size >= needed) & (left >= needed) & ~F.arrays_overlap(*earlier))
     overlap = F.size(F.array_intersect("words", "template"))
     containment = (overlap / F.size("template")).alias("containment")
     return candidates.where(overlap >= needed).select("row", "label", containment)
@@ -145,7 +159,8 @@ def scan_licenses(
         )
     )
     blocks = scanned.select("row", F.explode("blocks").alias("words"))
-    matches = _containment_join(blocks, templates, _rarest_first(blocks, vocabulary), threshold)
+    order = _rarest_first(blocks, vocabulary)
+    matches = _containment_join(blocks, _postings(templates, order, threshold), order)
     found = matches.groupBy("row").agg(
         F.collect_set("label").alias("matched"), F.max("containment").alias("score")
     )
