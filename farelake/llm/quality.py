@@ -161,10 +161,11 @@ def select_by_labels(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
     """`resample` towards the documents whose `quality` label is 1, keeping as many as are good.
 
     The share of good documents is estimated from the labels. It is raised by one standard error,
-    because losing good text is the worse mistake. Labels with a null are ignored and repeated ones
-    count once. If no label is 1 there is nothing to aim at, and every text with tokens is selected.
+    because losing good text is the worse mistake. Labels with a null or without a document are
+    ignored, and repeated ones count once. If no label is 1, every text with tokens is selected.
     """
     labels = labels.select("doc_id", "quality").dropna().distinct()
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     is_good = F.col("quality") == 1
     n_good, n = labels.agg(F.count_if(is_good), F.count("*")).first()
     share = n_good / n + math.sqrt(n_good * (n - n_good) / n**3) if n_good else 1.0
