@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py DATA OUTPUT`.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from farelake.llm.documents import revise
 from farelake.llm.line_dedup import drop_shared_lines
 from farelake.llm.personal_data import redact_personal_data
 from farelake.llm.quality import select_by_labels
-from farelake.llm.queries import packing_manifest, read_table
+from farelake.llm.queries import read_table, training_pieces
 from farelake.llm.simhash import drop_near_duplicates
+from farelake.session import build_session
 from farelake.sources.scratch import Scratch, materialize
 
 
@@ -38,8 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_manifest(docs)
+    """Pack the documents into sequences of 2,048 tokens, and list each piece with its ids."""
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -54,13 +57,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`.
 
-    Each stage's output is written to the shared folder, so a lost executor repeats no earlier
-    stage, and is deleted once the next one is written.
+    Each stage's input is written to the shared folder, so a lost executor repeats no earlier stage,
+    and is deleted once the next one's is written. The result is computed from the last of them.
     """
-    *cleaning, (_, last_stage) = STAGES
+    *earlier, last_cleaning, packing = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
     with Scratch() as scratch:
-        for _, stage in cleaning:
+        for stage in earlier:
             given, docs = docs, scratch.materialize(stage(spark, docs, sf_dir))
             scratch.release(given)
-        return materialize(last_stage(spark, docs, sf_dir))
+        return packing(spark, materialize(last_cleaning(spark, docs, sf_dir)), sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -55,11 +55,13 @@ def revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataF
     """Let an operator drop rows and change texts, and return exactly the columns of `docs`.
 
     The operator sees no other column by name, so none can clash with its results. `n_chars`, if
-    there is such a column, is counted again.
+    there is such a column, is counted again for the texts that changed.
     """
-    rest = F.struct("*").dropFields("text").alias("rest")
+    rest = F.struct("*").withField("text", F.xxhash64("text")).alias("rest")
     revised = operator(docs.select("doc_id", "text", rest))
     current = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        current["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+        unchanged = F.xxhash64("text") == F.col("rest.text")
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        current["n_chars"] = F.when(unchanged, F.col("rest.n_chars")).otherwise(counted)
     return revised.select(*(current.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -180,3 +180,13 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, packing: Packing) -> DataFrame
     )
     numbered = ordered.withColumn("partition", F.spark_partition_id())
     return numbered.mapInArrow(run, from_arrow_schema(_SEQUENCES))
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its `sequence_id` and its own `ids`."""
+
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[name] * TOKEN_ID.itemsize for name in ("offset", "length"))
+        return piece.withField("ids", F.substring("ids", start + 1, length))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))

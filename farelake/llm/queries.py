@@ -17,12 +17,12 @@ from farelake.llm.exact_search import quantized, top_inner_products
 from farelake.llm.identifiers import SEED_KINDS
 from farelake.llm.licenses import scan_licenses
 from farelake.llm.line_dedup import drop_shared_lines
-from farelake.llm.packing import Packing, pack
+from farelake.llm.packing import Packing, pack, pieces_of
 from farelake.llm.personal_data import find_personal_data
 from farelake.llm.quality import select_by_labels
 from farelake.llm.simhash import near_duplicate_groups
 from farelake.llm.tokenization import decode, encode
-from farelake.llm.vocabulary import TOKEN_ID, Vocabulary
+from farelake.llm.vocabulary import Vocabulary
 
 NEIGHBOURS = 5
 QUERY_EVERY = 50
@@ -110,23 +110,18 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_by_labels(docs, labels).select("doc_id", "log_weight", "selected")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents, and list each piece with its place and the checksum of its ids there."""
-    sequences = pack(docs, _vocabulary("byte_bpe_50k.json"), PACKING)
-
-    def with_checksum(piece: Column) -> Column:
-        start, length = (piece[name] * TOKEN_ID.itemsize for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start + 1, length)))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, and list each piece with its place, its ids and their checksum."""
+    pieces = pieces_of(pack(docs, _vocabulary("byte_bpe_50k.json"), PACKING))
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
