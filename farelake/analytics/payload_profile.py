@@ -35,8 +35,10 @@ def _paths_and_types(text: str) -> list[tuple[str, type]]:
     """The path and type of every value in a document; none if the text is not JSON."""
     try:
         found = [("$", json.loads(text, parse_int=float, parse_constant=_reject))]
-    except (ValueError, RecursionError):
+    except ValueError:
         return []
+    except RecursionError:
+        raise ValueError(f"A payload is nested too deeply to profile: {text[:40]}...") from None
     for path, value in found:
         if type(value) is dict:
             found.extend([(f"{path}.{key}", child) for key, child in value.items()])

@@ -1,8 +1,8 @@
 """SQL that reads JSON text strictly as to syntax and leniently as to shape.
 
 Spark's parsers stop after the first value, so they accept `{} and more`. The text is therefore
-parsed as the first item of a list whose second item is an end mark. The mark is found in second
-place only if the text is exactly one value.
+parsed as an item of a list, between two marks. Both marks are found in their places only if the
+text is exactly one value. They hold the text's hash, so a text cannot bring its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +10,32 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import let
 
-_END_MARK = "farelake_end_mark"
+_MARK = "farelake_mark"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
 )
 
 
-def _with_end_mark(text: str) -> str:
-    return f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
+def _between_marks(text: str) -> str:
+    mark = f"""'{{"{_MARK}":', xxhash64({text}), '}}'"""
+    return f"""concat('{{"items":[', {mark}, ',', {text}, ',', {mark}, ']}}')"""
+
+
+def _are_marks(text: str, *found: str) -> str:
+    return " AND ".join(f"{value} = xxhash64({text})" for value in found)
 
 
 def parse_document(text: str) -> str:
     """A document to be read with `member`, or null unless the text is exactly one JSON value."""
-    mark = f"try_variant_get(parsed, '$.items[1].{_END_MARK}')"
-    parsed = f"try_parse_json({_with_end_mark(text)})"
-    return let("parsed", parsed, f"if({mark} IS NOT NULL, parsed, NULL)")
+    marks = (f"try_variant_get(parsed, '$.items[{n}].{_MARK}', 'long')" for n in (0, 2))
+    parsed = f"try_parse_json({_between_marks(text)})"
+    return let("parsed", parsed, f"if({_are_marks(text, *marks)}, parsed, NULL)")
 
 
 def member(document: str, path: str = "''", data_type: str = "variant") -> str:
     """The value under `path`, itself SQL such as `'.error'`; null if absent or of another type."""
-    return f"try_variant_get({document}, concat('$.items[0]', {path}), '{data_type}')"
+    return f"try_variant_get({document}, concat('$.items[1]', {path}), '{data_type}')"
 
 
 def parse_object(text: str, fields: str) -> str:
@@ -39,11 +44,12 @@ def parse_object(text: str, fields: str) -> str:
     `from_json` is fast because it skips what is not asked for, but one misfit can cost it a whole
     array. The few texts that have one are read again as a variant, which loses only the misfit.
     """
-    shape = f"struct<{fields}, {_END_MARK}: boolean>"
+    shape = f"struct<{fields}, {_MARK}: long>"
     schema = f"items array<{shape}>, misfit string"
-    typed = f"from_json({_with_end_mark(text)}, '{schema}', {_STRICT_OPTIONS})"
-    fits = f"typed.misfit IS NULL AND get(typed.items, 1).{_END_MARK}"
-    regular = let("typed", typed, f"if({fits}, typed.items[0], NULL)")
+    typed = f"from_json({_between_marks(text)}, '{schema}', {_STRICT_OPTIONS})"
+    marks = (f"get(typed.items, {n}).{_MARK}" for n in (0, 2))
+    fits = f"typed.misfit IS NULL AND {_are_marks(text, *marks)}"
+    regular = let("typed", typed, f"if({fits}, typed.items[1], NULL)")
     return f"coalesce({regular}, {member(parse_document(text), data_type=shape)})"
 
 

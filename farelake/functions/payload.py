@@ -25,11 +25,8 @@ LEG_PATHS = {
     "flight_number": "flight_number",
     "travel_class": "travel_class",
 }
-_NON_TEXT_LEG_KEYS = {
-    "departure_airport": "struct<id: string, time: string>",
-    "arrival_airport": "struct<id: string, time: string>",
-    "duration": "variant",
-}
+_AIRPORT = "struct<id: variant, time: variant>"
+_NESTED_LEG_KEYS = {"departure_airport": _AIRPORT, "arrival_airport": _AIRPORT}
 
 _WHOLE_CENTS = r"r'^ *[+-]?[0-9]+(\.[0-9]{1,2}0*)? *\z'"
 _WHOLE_NUMBER = r"r'^ *[+-]?[0-9]+ *\z'"
@@ -53,20 +50,30 @@ def exact_integer(value: str) -> str:
     )
 
 
+def as_text(value: str) -> str:
+    """A JSON string's content, or any other value's compact JSON text with sorted keys.
+
+    Text fields are parsed as variants for this. Asked for a string, the two parsers of
+    `parse_object` would spell the same object or number differently.
+    """
+    return f"try_cast({value} AS string)"
+
+
 def _flights_type(leg_fields: Iterable[str]) -> str:
     keys = dict.fromkeys(LEG_PATHS[name].split(".")[0] for name in leg_fields)
-    members = ", ".join(f"{key}: {_NON_TEXT_LEG_KEYS.get(key, 'string')}" for key in keys)
+    members = ", ".join(f"{key}: {_NESTED_LEG_KEYS.get(key, 'variant')}" for key in keys)
     return f"flights: array<struct<{members}>>"
 
 
 def _leg_field(leg: str, name: str) -> str:
     value = f"{leg}.{LEG_PATHS[name]}"
-    return exact_integer(value) if name == "duration_minutes" else value
+    return exact_integer(value) if name == "duration_minutes" else as_text(value)
 
 
 def itinerary_fields(offer: str, names: Iterable[str]) -> dict[str, str]:
     """Those of the named fields that belong to the offer as a whole."""
-    return {name: f"{offer}.{ITINERARY_PATHS[name]}" for name in names if name in ITINERARY_PATHS}
+    own = [name for name in names if name in ITINERARY_PATHS]
+    return {name: as_text(f"{offer}.{ITINERARY_PATHS[name]}") for name in own}
 
 
 def first_leg_fields(offer: str, names: Iterable[str]) -> dict[str, str]:
@@ -122,7 +129,7 @@ def offer_lists(
     named. A malformed value is null; has_price and has_duration tell it from one that is not given.
     """
     of_legs = [name for name in ("airline", "duration_minutes", *fields) if name in LEG_PATHS]
-    of_offer = [f"{ITINERARY_PATHS[name]}: string" for name in fields if name in ITINERARY_PATHS]
+    of_offer = [f"{ITINERARY_PATHS[name]}: variant" for name in fields if name in ITINERARY_PATHS]
     members = ", ".join(["price: variant", *of_offer, _flights_type([*of_legs, *leg_fields])])
     answer = parse_object(payload, ", ".join(f"{name}: array<struct<{members}>>" for name in lists))
 
