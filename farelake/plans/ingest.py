@@ -56,8 +56,14 @@ def landed_records(warehouse: Warehouse, run_dates: Collection[date]) -> DataFra
     return to_raw_records(warehouse.calls.read(dates=run_dates).where("is_last"))
 
 
+def book_calls(warehouse: Warehouse, today: date, calls: int) -> None:
+    """Count calls against the quota that have not landed, or take such a booking back."""
+    entry = warehouse.spark.range(0, 1, 1, 1).select(F.lit(today), F.lit(calls))
+    warehouse.call_counts.append(entry.toDF("call_date", "calls"))
+
+
 def calls_left(warehouse: Warehouse, monthly_quota: int, today: date) -> int:
-    """How much of the quota the calls landed in the month of `today` have left.
+    """How much of the quota the calls landed or booked in the month of `today` have left.
 
     Each landing is read only once for this; its calls per day are kept in a small table.
     """

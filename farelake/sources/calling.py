@@ -4,6 +4,7 @@ This module travels to the executors inside the tasks, so the library need not b
 It must therefore use no function or class from the rest of the library.
 """
 
+import math
 import os
 import sys
 import time
@@ -111,26 +112,35 @@ class Endpoint:
         if not 1 <= self.lanes <= MAX_LANES or self.calls_per_second <= 0:
             raise ValueError(f"Need 1 to {MAX_LANES} lanes and a rate above zero")
 
-    def connect(self) -> Transport:
-        """The lane of the task that is running."""
-        return _Lane(self, TaskContext.get().partitionId())
+    def connect(self, reserve: int, forfeit: Callable[[int], None]) -> Transport:
+        """The lane of the task that is running, with its even share of the budget.
+
+        The lane begins a search only while it has `reserve` calls left. If the task is a second
+        attempt, the first may have spent the whole share, so that goes to `forfeit` instead.
+        """
+        task, share = TaskContext.get(), math.inf
+        if self.call_budget is not None:
+            share = len(range(task.partitionId(), self.call_budget, self.lanes))
+            if task.attemptNumber():
+                forfeit(share)
+                share = 0
+        return _Lane(self, task.partitionId(), share, reserve)
 
 
 class _Lane:
-    """One task's connection, with its even share of the rate limit and of the budget."""
+    """One task's connection, with its even share of the rate limit."""
 
-    def __init__(self, endpoint: Endpoint, number: int) -> None:
+    def __init__(self, endpoint: Endpoint, number: int, calls: float, reserve: int) -> None:
         self._endpoint = endpoint
         self._number = number
         self._key = endpoint.access_key()
         self._session = endpoint.open_session()
-        self._calls_left = float("inf")
-        if endpoint.call_budget is not None:
-            self._calls_left = len(range(number, endpoint.call_budget, endpoint.lanes))
+        self._calls_left = calls
+        self._reserve = reserve
         self._next_turn = time.monotonic() + number / endpoint.calls_per_second
 
     def __call__(self, request: Request, attempt: int) -> Answer | None:
-        if self._calls_left == 0:
+        if self._calls_left < (self._reserve if attempt == 1 else 1):
             return None
         self._calls_left -= 1
         self._endpoint.sleep(max(0.0, self._next_turn - time.monotonic()))

@@ -31,8 +31,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared or _own_folder()).fresh(f"farelake-{label}")
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _written(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder.path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -58,10 +58,10 @@ class Scratch:
         for folder in self._made:
             folder.delete()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, "rows")
         self._made.append(folder)
-        written = _written(rows, folder)
+        written = _written(rows, folder, *partition_by)
         self._folder_of[written] = folder
         return written
 

@@ -18,7 +18,7 @@ from farelake.operators.keys import distinct_dates, first_per_key
 from farelake.operators.planning import request_params
 from farelake.schemas import CALL, RESPONSE, ROUTE, SEARCH
 from farelake.sources.calling import Endpoint, RetryPolicy, Sleep, Transport, recorded_answer
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Scratch, materialize
 
 # Writes calls, which is when they are made, and returns them as read back.
 Land = Callable[[DataFrame], DataFrame]
@@ -67,45 +67,72 @@ def _most_urgent_first() -> list[Column | str]:
     return [F.desc("run_date"), "departure_date", *ROUTE]
 
 
-def _in_portions(searches: DataFrame, size: float) -> list[DataFrame]:
+def _in_portions(searches: DataFrame, size: float, scratch: Scratch) -> Iterator[DataFrame]:
     """At least one portion of about `size` searches, the most urgent portion first."""
     count = math.ceil(searches.count() / size)
     if count <= 1:
-        return [searches]
+        yield searches
+        return
     ranges = searches.repartitionByRange(count, *_most_urgent_first())
-    numbered = materialize(ranges.withColumn("portion", F.spark_partition_id()))
-    return [numbered.where(F.col("portion") == number) for number in range(count)]
+    numbered = scratch.materialize(ranges.withColumn("portion", F.spark_partition_id()), "portion")
+    for number in range(count):
+        yield numbered.where(F.col("portion") == number).drop("portion")
 
 
 @dataclass(frozen=True)
 class HttpService:
     """The real service, called by as many tasks as the endpoint has lanes.
 
-    The endpoint's budget bounds the calls of one fetch, retries included. It goes to the newest run
-    dates and nearest departures first; the other searches get no row and stay pending.
+    The endpoint's budget bounds the calls of one fetch, retries and lost tasks included. It goes to
+    the newest run dates and nearest departures first. Searches get no row, and stay pending, only
+    once all of it is spent.
 
     Calls are landed about every `seconds_per_landing`. A lost task or a stopped job has to repeat
-    only the calls made since.
+    only the calls made since. So that those count too, the calls that a portion may make are passed
+    to `book` beforehand, and taken back except for the shares of lost tasks.
     """
 
     endpoint: Endpoint
     retry: RetryPolicy = RetryPolicy()
     seconds_per_landing: float = 1800
+    book: Callable[[int], None] = lambda calls: None
 
     def fetch(self, searches: DataFrame, land: Land = materialize) -> DataFrame:
-        endpoint, landed = self.endpoint, []
-        size = endpoint.calls_per_second * self.seconds_per_landing
-        for portion in _in_portions(searches.select(*SEARCH), size):
-            lanes = portion.repartition(endpoint.lanes).sortWithinPartitions(*_most_urgent_first())
-            requests = request_params(lanes)
-            calls = land(fetch_searches(requests, endpoint.connect, self.retry, endpoint.sleep))
-            landed.append(calls)
-            if endpoint.call_budget is not None:
-                left = endpoint.call_budget - calls.count()
-                if left == 0:
-                    break
-                endpoint = dataclasses.replace(endpoint, call_budget=left)
-        return functools.reduce(DataFrame.unionByName, landed)
+        left, landed = self.endpoint.call_budget, []
+        size = self.endpoint.calls_per_second * self.seconds_per_landing
+        with Scratch() as scratch:
+            for waiting in _in_portions(searches.select(*SEARCH), size, scratch):
+                if left is None:
+                    landed.append(self._call(waiting, self.endpoint, land)[0])
+                # A lane can run dry while others have calls left, so its searches are dealt again.
+                while left and (needed := waiting.count() * self.retry.max_attempts):
+                    calls, spent = self._call_within(min(left, needed), waiting, land)
+                    landed.append(calls)
+                    left -= spent
+                    waiting = scratch.materialize(waiting.join(calls, SEARCH, "left_anti"))
+        no_calls = searches.sparkSession.createDataFrame([], CALL).limit(0)
+        return functools.reduce(DataFrame.unionByName, landed, no_calls)
+
+    def _call_within(self, budget: int, searches: DataFrame, land: Land) -> tuple[DataFrame, int]:
+        """The landed calls, and how much of the budget is gone."""
+        lanes = max(min(self.endpoint.lanes, budget // self.retry.max_attempts), 1)
+        endpoint = dataclasses.replace(self.endpoint, lanes=lanes, call_budget=budget)
+        self.book(budget)
+        calls, forfeited = self._call(searches, endpoint, land)
+        self.book(forfeited - budget)
+        return calls, calls.count() + forfeited
+
+    def _call(self, searches: DataFrame, endpoint: Endpoint, land: Land) -> tuple[DataFrame, int]:
+        """The landed calls, and how many more were allowed to tasks that got lost."""
+        forfeited = searches.sparkSession.sparkContext.accumulator(0)
+        reserve = self.retry.max_attempts if endpoint.lanes > 1 else 1
+
+        def connect() -> Transport:
+            return endpoint.connect(reserve, forfeited.add)
+
+        lanes = searches.repartition(endpoint.lanes).sortWithinPartitions(*_most_urgent_first())
+        calls = land(fetch_searches(request_params(lanes), connect, self.retry, endpoint.sleep))
+        return calls, forfeited.value
 
 
 @dataclass(frozen=True)
@@ -113,7 +140,7 @@ class RecordedService:
     """Answers from a call log, for backfills and rehearsals that must not spend quota.
 
     A search's nth call gets its nth distinct logged response, and times out if there is none.
-    However often a search was logged, only as many responses as it can have attempts are gathered.
+    The responses that can be reached are picked on narrow columns, and only their bodies are moved.
     """
 
     responses: DataFrame
@@ -121,12 +148,14 @@ class RecordedService:
 
     def fetch(self, searches: DataFrame, land: Land = materialize) -> DataFrame:
         dates, order = distinct_dates(searches), ["fetched_at", "response_id"]
-        logged = self.responses.where(on_dates(dates)).distinct()
+        logged = self.responses.where(on_dates(dates))
+        asked = logged.select(*SEARCH, *order).join(searches, SEARCH, "left_semi").distinct()
+        reached = first_per_key(asked, SEARCH, order, self.retry.max_attempts)
         answer = F.struct(*order, *[name for name in RESPONSE.names if name not in SEARCH + order])
         answers = (
-            first_per_key(logged, SEARCH, order, self.retry.max_attempts)
+            logged.join(reached.select("response_id"), "response_id", "left_semi")
             .groupBy(*SEARCH)
-            .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+            .agg(F.sort_array(F.collect_set(answer)).alias("answers"))
         )
         requests = searches.select(*SEARCH).join(answers, SEARCH, "left")
         if len(dates) > 1:

@@ -1,7 +1,9 @@
+import functools
 import os
+import re
 import time
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 from types import SimpleNamespace
 
 import pytest
@@ -10,10 +12,10 @@ from pyspark import TaskContext
 
 from farelake.functions.times import days_ahead
 from farelake.operators.planning import WatchList, search_grid
-from farelake.plans.ingest import calls_left, fetch_pending, land_calls
+from farelake.plans.ingest import book_calls, calls_left, fetch_pending, land_calls
 from farelake.sources.calling import Endpoint, RetryPolicy, key_from_environment
 from farelake.sources.service import HttpService, RecordedService
-from tests.support import RUN, response, responses_of, routes_of, values
+from tests.support import RUN, plan_of, response, responses_of, routes_of, values
 
 # Made up for the test; it opens nothing.
 ACCESS_KEY = "made-up-access-key"
@@ -132,6 +134,39 @@ def test_a_long_fetch_lands_in_portions_that_share_one_budget(spark, warehouse):
     assert warehouse.calls.snapshot().version == 2
 
 
+def test_no_search_is_skipped_while_budget_remains(spark, warehouse):
+    def get(url, params, timeout):
+        return SimpleNamespace(status_code=429 if params["departure_id"] == "A" else 200, text="{}")
+
+    service = http_service(get, lanes=2, call_budget=6)
+    outcomes = fetch_pending(warehouse, grid(spark, "A-X", "B-X", "C-X", "D-X"), service)
+    assert values(outcomes, "origin", "attempts") == [("A", 3), ("B", 1), ("C", 1), ("D", 1)]
+
+
+def test_the_calls_of_a_lost_task_count_against_budget_and_quota(spark, warehouse, tmp_path):
+    def get(url, params, timeout):
+        with open(tmp_path / "calls", "a") as made:
+            made.write(params["departure_id"])
+        if (tmp_path / "calls").read_text() == "AB":
+            os._exit(1)
+        return SimpleNamespace(status_code=200, text="{}")
+
+    today = datetime.now(timezone.utc).date()
+    book = functools.partial(book_calls, warehouse, today)
+    service = replace(http_service(get, call_budget=11), book=book)
+    outcomes = fetch_pending(warehouse, grid(spark, "A-X", "B-X", "C-X"), service)
+    assert values(outcomes, "origin", "outcome") == [("A", "ok"), ("B", "ok"), ("C", "deferred")]
+    assert (tmp_path / "calls").read_text() == "ABAB"
+    assert calls_left(warehouse, 20, today) == 9
+
+
+def test_recorded_bodies_are_never_a_shuffle_key(spark):
+    service = RecordedService(responses_of(spark, response(1)))
+    plan = plan_of(service.fetch(grid(spark, "AAA-BBB"), land=lambda calls: calls))
+    keys = re.findall(r"hashpartitioning\(.*", plan)
+    assert keys and not any("body" in key for key in keys)
+
+
 def test_a_missing_key_is_an_error(monkeypatch):
     monkeypatch.delenv("FARE_SERVICE_KEY", raising=False)
     with pytest.raises(ValueError, match="FARE_SERVICE_KEY"):
