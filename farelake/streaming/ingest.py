@@ -6,7 +6,7 @@ from farelake.plans.loading import load_lines
 from farelake.sources.folders import Folder
 from farelake.sources.landing import TEXT_OPTIONS, parse_lines
 from farelake.sources.warehouse import Warehouse
-from farelake.streaming.running import MAX_BATCH_BYTES, each_batch
+from farelake.streaming.running import each_batch
 
 
 def stream_ingest(landing: Folder, warehouse: Warehouse) -> DataStreamWriter:
@@ -14,7 +14,9 @@ def stream_ingest(landing: Folder, warehouse: Warehouse) -> DataStreamWriter:
 
     Repeats are recognised by the raw table itself rather than by stream state, so no id is ever
     forgotten and a replayed file adds nothing.
+
+    A micro-batch takes all files that have landed, without a limit on its size. A limit would cut
+    by file time, which says nothing of the ids inside, and let a later response win its search.
     """
-    reader = landing.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, **TEXT_OPTIONS)
-    lines = parse_lines(reader.text(landing.path))
+    lines = parse_lines(landing.spark.readStream.options(**TEXT_OPTIONS).text(landing.path))
     return each_batch(lines, lambda batch, batch_id: load_lines(warehouse, batch))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from farelake.sources.folders import Folder
 from farelake.sources.scratch import cached, scratch_folder
 
-# A larger backlog is worked off in several micro-batches.
+# A larger backlog is worked off in several micro-batches. No live table depends on their order.
 MAX_BATCH_BYTES = 256 * 2**30
 
 

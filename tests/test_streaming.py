@@ -12,7 +12,7 @@ from farelake.schemas import RESPONSE, STORED_SEARCH
 from farelake.sources.folders import Folder
 from farelake.sources.landing import as_line
 from farelake.sources.tables import Table
-from farelake.streaming import fares, monitoring
+from farelake.streaming import fares, monitoring, running
 from farelake.streaming.ingest import stream_ingest
 from farelake.streaming.running import catch_up, keep_up, stream_parquet
 from tests.support import (
@@ -129,13 +129,13 @@ def test_the_ranking_follows_the_published_loads_of_a_raw_table(spark, folder, w
     raw_of(spark, seen(2, 99)).write.parquet(warehouse.raw.folder.fresh("_draft").path)
     ranking = fares.RankedOffers(folder / "table")
     job = ranking.follow(stream_parquet(warehouse.raw.folder, STORED_SEARCH))
-    running = keep_up(job, folder / "checkpoint", seconds=1)
+    query = keep_up(job, folder / "checkpoint", seconds=1)
     try:
-        running.processAllAvailable()
+        query.processAllAvailable()
         load_responses(warehouse, responses_of(spark, response(1, body=seen(0, 20)["raw_payload"])))
-        running.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        running.stop()
+        query.stop()
     catch_up(job, folder / "checkpoint")
     assert values(ranking.read(), "run_date", "price_usd") == [(RUN, 20), (date(2025, 3, 3), 10)]
 
@@ -157,6 +157,18 @@ def test_landed_files_load_once_even_if_the_checkpoint_is_lost(spark, folder, wa
     assert [table.read().count() for table in (warehouse.long_codes, warehouse.bad_lines)] == [1, 1]
 
 
+def test_the_lowest_id_wins_whatever_the_order_and_size_of_files(
+    spark, folder, warehouse, monkeypatch
+):
+    monkeypatch.setattr(running, "MAX_BATCH_BYTES", 1)
+    for response_id in (3, 2, 1):
+        lines = responses_of(spark, response(response_id)).select(as_line())
+        lines.write.text((folder / f"landing/{response_id}").path)
+    catch_up(stream_ingest(folder / "landing", warehouse), folder / "checkpoint")
+    assert values(warehouse.scan_raw(), "source_id") == [(1,)]
+    assert not (folder / "checkpoint/commits/1").exists()
+
+
 def test_a_stream_keeps_the_declared_column_order(spark, folder):
     responses_of(spark, response(1)).write.partitionBy("run_date").parquet((folder / "log").path)
     assert stream_parquet(folder / "log", RESPONSE).schema == RESPONSE
