@@ -5,10 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TUNING = {
-    # Payloads compress about tenfold and are costly to parse, so small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-    # Small results still spread over many date folders, which one task would write one by one.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Split a hub's or a hot search's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few months of date folders are listed faster directly than by a job of their own.
