@@ -1,10 +1,11 @@
 """The command line: `python -m farelake <command> --help`. A failed run exits with status 1."""
 
 import argparse
+import functools
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from farelake.operators.planning import DEFAULT_HORIZONS, WatchList, pending_searches, search_grid
 from farelake.operators.quality import ChecksFailed
 from farelake.plans import loading, marts
-from farelake.plans.daily import StepFailed, check_warehouse, run_daily, run_history
+from farelake.plans.building import Build, accept_loads
+from farelake.plans.daily import StepFailed, run_daily, run_history
 from farelake.plans.dashboard import refresh_dashboard
-from farelake.plans.ingest import BatchRejected, calls_left, fetch_pending, ingest, landed_records
+from farelake.plans.ingest import (
+    BatchRejected,
+    book_calls,
+    calls_left,
+    fetch_pending,
+    ingest,
+    landed_records,
+)
 from farelake.plans.reports import REPORTS, report
 from farelake.queries import all_queries
 from farelake.schemas import RESPONSE, STORED_SEARCH
@@ -22,8 +31,9 @@ from farelake.session import build_session
 from farelake.sources.calling import Endpoint
 from farelake.sources.database import Database
 from farelake.sources.folders import Folder
+from farelake.sources.scratch import Scratch
 from farelake.sources.service import FareService, HttpService, RecordedService
-from farelake.sources.warehouse import Layers, Warehouse
+from farelake.sources.warehouse import DEFAULT_GRACE, Layers, Warehouse
 from farelake.sources.webhook import alert
 from farelake.streaming import fares, monitoring
 from farelake.streaming.ingest import stream_ingest
@@ -54,6 +64,10 @@ def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, Layers(*options.layers))
 
@@ -70,7 +84,7 @@ def _service(warehouse: Warehouse, options: Options) -> FareService:
     quota = options.monthly_quota
     budget = None if quota is None else calls_left(warehouse, quota, _today())
     endpoint = Endpoint(options.service_url, options.calls_per_second, options.lanes, budget)
-    return HttpService(endpoint)
+    return HttpService(endpoint, book=functools.partial(book_calls, warehouse, _today()))
 
 
 def _database(spark: SparkSession, options: Options) -> Database:
@@ -105,6 +119,12 @@ def _init(spark: SparkSession, options: Options) -> None:
     warehouse.init_layers()
 
 
+def _migrate(spark: SparkSession, options: Options) -> None:
+    """Copy the searches of a SQL database that are not stored yet. Repeat it to catch up."""
+    database = _database(spark, options)
+    loading.import_from_database(_warehouse(spark, options), database, options.jdbc_table)
+
+
 def _daily(spark: SparkSession, options: Options) -> None:
     """Ingest one run date, publish staging and the marts, and run the data checks."""
     warehouse = _warehouse(spark, options)
@@ -169,8 +189,21 @@ def _publish(spark: SparkSession, options: Options) -> None:
     warehouse = _warehouse(spark, options)
     warehouse.init_layers()
     warehouse.publish_staging(options.strict)
-    marts.refresh_marts(warehouse, options.incremental, options.strict)
-    check_warehouse(warehouse).raise_if_failed()
+    with Scratch() as scratch:
+        build = Build(warehouse, scratch, incremental=options.incremental, strict=options.strict)
+        build.publish_marts()
+        build.check().raise_if_failed()
+
+
+def _accept(spark: SparkSession, options: Options) -> None:
+    """Exempt all loads so far from incremental checks, once their failures are understood."""
+    accept_loads(_warehouse(spark, options))
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Print the paths of replaced marts and abandoned writes, which are safe to remove."""
+    for path in _warehouse(spark, options).expire(options.grace).listed:
+        print(path)
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
@@ -180,7 +213,7 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Copy both marts to a SQL database."""
-    marts.export_marts(_warehouse(spark, options), _database(spark, options))
+    marts.export_marts(_warehouse(spark, options), _database(spark, options), options.schema)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -227,6 +260,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--checkpoint", required=True, help="folder of this job's progress")
     streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
 
+    connected = argparse.ArgumentParser(add_help=False)
+    connected.add_argument("--jdbc-url", required=True)
+    connected.add_argument("--connections", type=int, default=8)
+
     asking = argparse.ArgumentParser(add_help=False)
     asking.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
 
@@ -245,6 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--jdbc-url", help="database of stored searches, to copy")
     init.add_argument("--jdbc-table", default="raw.flight_searches")
     init.add_argument("--connections", type=int, default=8)
+    migrate = command("migrate", _migrate, stored, connected)
+    migrate.add_argument("--jdbc-table", default="raw.flight_searches")
     daily = command("daily", _daily, stored, fetching, building)
     daily.add_argument("--run-date", type=date.fromisoformat, default=_today())
     command("runs", _runs, stored, asking)
@@ -259,11 +298,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--source", required=True)
     follow.add_argument("--output", required=True)
     command("publish", _publish, stored, building)
+    command("accept", _accept, stored)
+    expire = command("expire", _expire, stored)
+    expire.add_argument("--grace", type=_hours, default=DEFAULT_GRACE, metavar="HOURS")
     dashboard = command("dashboard", _dashboard, stored)
     dashboard.add_argument("--route", nargs=2, metavar=("ORIGIN", "DESTINATION"))
-    export = command("export", _export, stored)
-    export.add_argument("--jdbc-url", required=True)
-    export.add_argument("--connections", type=int, default=8)
+    export = command("export", _export, stored, connected)
+    export.add_argument("--schema", help="created if absent; without it, the login's default")
     command("report", _report, stored, asking).add_argument("name", choices=REPORTS)
     command("sql", _sql, stored, asking).add_argument("statement")
     query = command("query", _query, asking)

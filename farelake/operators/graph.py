@@ -100,7 +100,8 @@ def connected_components(
     edges = pairs.where(F.col("node") != F.col("parent"))
     while not _are_stars(edges):
         with Scratch() as this_pass:
-            edges = _next_pass(edges, _small_star(_large_star(edges, this_pass), this_pass), scratch)
+            contracted = _small_star(_large_star(edges, this_pass), this_pass)
+            edges = _next_pass(edges, contracted, scratch)
     nodes = pairs.select(F.explode(F.array("node", "parent")).alias("node"))
     rooted = edges.unionByName(nodes.withColumn("parent", F.col("node")))
     return rooted.groupBy("node").agg(F.min("parent").alias("component"))

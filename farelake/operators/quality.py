@@ -85,33 +85,45 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
     return _value_counts(rows, column).where("is_repeated").drop("is_repeated")
 
 
-def _count_repeated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    summaries = [
-        _value_counts(rows, name).agg(
+def _count_repeated(rows: DataFrame, names: Sequence[str], whole: DataFrame | None) -> DataFrame:
+    def summary(name: str) -> DataFrame:
+        values = rows.select(name)
+        if whole is not None:
+            unset = values.where(F.isnull(name))
+            values = whole.select(name).join(values, name, "left_semi").union(unset)
+        return _value_counts(values, name).agg(
             F.lit(name).alias("column_name"),
             F.count_if("is_repeated").alias("failures"),
             F.coalesce(F.sum("n_records"), F.lit(0)).alias("rows_checked"),
         )
-        for name in dict.fromkeys(names)
-    ]
-    return functools.reduce(DataFrame.unionByName, summaries)
-
 
-_COUNTERS = {NOT_NULL: check_not_null, UNIQUE: _count_repeated}
+    return functools.reduce(DataFrame.unionByName, map(summary, dict.fromkeys(names)))
 
 
 def quality_report(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDARD_CHECKS
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check] = STANDARD_CHECKS,
+    wholes: Mapping[str, DataFrame] | None = None,
 ) -> QualityReport:
-    """Run all checks, whether or not some fail. The checked tables are only read."""
-    unknown = [str(c) for c in checks if c.table not in tables or c.kind not in _COUNTERS]
+    """Run all checks, whether or not some fail. The checked tables are only read.
+
+    If `tables` are parts of `wholes`, a value is also repeated if it occurs again outside its part.
+    """
+
+    def count_failures(table: str, kind: str, names: Sequence[str]) -> DataFrame:
+        if kind == NOT_NULL:
+            return check_not_null(tables[table], names)
+        return _count_repeated(tables[table], names, wholes[table] if wholes else None)
+
+    kinds = (NOT_NULL, UNIQUE)
+    unknown = [str(c) for c in checks if c.table not in tables or c.kind not in kinds]
     if unknown or not checks:
         raise ValueError(f"Need at least one check, all of known tables and kinds: {unknown}")
     grouped: dict[tuple[str, str], list[str]] = {}
     for check in checks:
         grouped.setdefault((check.table, check.kind), []).append(check.column)
     results = [
-        _COUNTERS[kind](tables[table], names).select(
+        count_failures(table, kind, names).select(
             F.lit(table).alias("table_name"),
             "column_name",
             F.lit(kind).alias("check_name"),

@@ -69,15 +69,9 @@ def ordered_trends(trends: DataFrame) -> DataFrame:
 
 
 def merge_trends(trends: DataFrame, observations: DataFrame) -> DataFrame:
-    """The trend rows after adding observations, late ones too. Known searches are left as they are.
-
-    Only the series that gain an observation are recomputed, from the prices already in `trends`.
-    """
-    arrived = observations.select(*SERIES)
-    known = trends.join(arrived, SERIES, "left_semi").select(*SEARCH, *PRICE_STATS)
-    added = observations.join(known, SEARCH, "left_anti")
-    recomputed = price_trends(known.unionByName(added))
-    return recomputed.unionByName(trends.join(arrived, SERIES, "left_anti"))
+    """The trend rows after adding observations, late ones too. Known searches keep their prices."""
+    known = trends.select(*SEARCH, *PRICE_STATS)
+    return price_trends(known.unionByName(observations.join(known, SEARCH, "left_anti")))
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,22 +3,21 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelake.functions.times import on_dates
 from farelake.operators.planning import WatchList
-from farelake.operators.quality import STANDARD_CHECKS, Check, QualityReport, quality_report
+from farelake.operators.quality import STANDARD_CHECKS, Check, QualityReport
+from farelake.plans.building import Build
 from farelake.plans.ingest import ingest
-from farelake.plans.marts import refresh_marts, run_dates_behind
 from farelake.schemas import DATE, TEXT, TIMESTAMP, columns
+from farelake.sources.scratch import Scratch
 from farelake.sources.service import FareService
-from farelake.sources.warehouse import Warehouse
+from farelake.sources.warehouse import DEFAULT_GRACE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,19 +44,6 @@ class DailyRun:
         return not self.report.failed
 
 
-def check_warehouse(
-    warehouse: Warehouse,
-    checks: Sequence[Check] = STANDARD_CHECKS,
-    run_dates: Collection[date] | None = None,
-) -> QualityReport:
-    """Check raw, staging and both marts as the catalog shows them: in full, or some run dates."""
-    stored = (warehouse.raw, warehouse.cheapest_routes, warehouse.price_trends)
-    names = {"stg_flights": warehouse.staging_view, **{t.name: t.catalog_name for t in stored}}
-    wanted = F.lit(True) if run_dates is None else on_dates(run_dates)
-    tables = {key: warehouse.spark.table(name).where(wanted) for key, name in names.items()}
-    return quality_report(tables, checks)
-
-
 def run_daily(
     warehouse: Warehouse,
     watch_list: WatchList,
@@ -67,13 +53,15 @@ def run_daily(
     checks: Sequence[Check] = STANDARD_CHECKS,
     incremental: bool = False,
     strict: bool = False,
+    grace: timedelta = DEFAULT_GRACE,
     on_failure: Callable[[StepFailed], None] = log.error,
 ) -> DailyRun:
     """Do one day's work. After a stop at any point, calling it again finishes that work.
 
     The marts are rebuilt and everything is checked, unless `incremental`. That gives the same marts
-    from the new searches alone and checks only their run dates, so no old payload is parsed. With
-    `strict`, a malformed offer fails the marts instead of being dropped.
+    from the new searches alone, and checks only the run dates of loads that have not passed yet.
+    Either way a payload is parsed once. With `strict`, a malformed offer fails the marts instead of
+    being dropped. Data that was replaced at least `grace` ago goes to `Warehouse.expire`.
 
     Every failure is entered in the run history and passed to `on_failure`. Failed checks are then
     returned, while any other failure raises `StepFailed`.
@@ -100,11 +88,15 @@ def run_daily(
         loaded.raise_if_rejected()
     with step("staging"):
         warehouse.publish_staging(strict)
-    with step("marts"):
-        changed = {run_date, *run_dates_behind(warehouse)} if incremental else None
-        refresh_marts(warehouse, incremental, strict)
-    with step("checks"):
-        report = check_warehouse(warehouse, checks, changed)
+    with Scratch() as scratch:
+        with step("marts"):
+            build = Build(warehouse, scratch, checks, incremental, strict, [run_date])
+            build.publish_marts()
+        with step("clean_up"):
+            deleted, listed = map(len, warehouse.expire(grace))
+            log.info("Deleted %d expired paths; %d of earlier runs can be removed", deleted, listed)
+        with step("checks"):
+            report = build.check()
     if report.failed:
         fail("checks", report.error())
     else:

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.identifiers import search_id
 from farelake.operators.keys import distinct_dates, first_per_key
 from farelake.operators.planning import pending_searches
 from farelake.operators.responses import to_raw_records
 from farelake.operators.validation import accepted_records, has_long_code, judge_batches
 from farelake.schemas import LONG, SEARCH
+from farelake.sources.database import Database
 from farelake.sources.folders import Folder
-from farelake.sources.scratch import cached, materialize
+from farelake.sources.scratch import Scratch, cached, materialize
 from farelake.sources.tables import ConcurrentWrite, Snapshot, Table
 from farelake.sources.warehouse import Warehouse
 
@@ -27,6 +29,7 @@ def _without_ids(batch: DataFrame, stored: DataFrame, batch_size: int) -> DataFr
     """The batch's rows whose id is not stored. Only the ids of `stored` are read.
 
     A small batch is sent to the history rather than the other way round, so neither is shuffled.
+    All dates are searched, because a submitted record may hold the id of any other search.
     """
     if batch_size > MAX_BROADCAST_IDS:
         return batch.join(stored, "search_id", "left_anti")
@@ -35,35 +38,84 @@ def _without_ids(batch: DataFrame, stored: DataFrame, batch_size: int) -> DataFr
     return batch.join(F.broadcast(taken), "search_id", "left_anti")
 
 
-def append_new(raw: Table, records: DataFrame, arrival: Sequence[Column | str]) -> int:
+def append_new(
+    raw: Table,
+    records: DataFrame,
+    arrival: Sequence[Column | str],
+    payloads: DataFrame | None = None,
+) -> int:
     """Insert, all or nothing, the first of the valid `records` for each id that is not stored.
 
+    Winners are chosen on narrow columns, and only then joined with their payloads. Records may come
+    as `without_payload` makes them, if their `payloads` are given apart. Those that have no
+    pulled_at column get the load time.
+
     Returns the number of rows inserted. If another loader publishes meanwhile, the batch is checked
     against that loader's rows and written again, so ids stay unique without any lock.
     """
+    if payloads is None:
+        records, payloads = without_payload(records), records
     with cached(first_per_key(records, ["search_id"], arrival)) as batch:
         size = batch.count()
         if size == 0:
             return 0
-        stamped = batch.withColumn("pulled_at", F.current_timestamp())
         while True:
             base = raw.snapshot()
+            rows = with_payload(_without_ids(batch, raw.read(base), size), payloads)
+            if "pulled_at" not in rows.columns:
+                rows = rows.withColumn("pulled_at", F.current_timestamp())
             try:
-                return raw.append_if_any(_without_ids(stamped, raw.read(base), size), base)
+                return raw.append_if_any(rows, base)
             except ConcurrentWrite:
                 log.info("Another load finished first; checking the batch again")
 
 
+def without_payload(records: DataFrame) -> DataFrame:
+    """Records with a hash in place of the payload, by which `with_payload` finds it again."""
+    return records.withColumn("payload_hash", F.xxhash64("raw_payload")).drop("raw_payload")
+
+
+def with_payload(winners: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Give each winner its payload once, however often that was delivered."""
+    key = ["search_id", "payload_hash"]
+    keyed = payloads.select("search_id", F.xxhash64("raw_payload").alias(key[1]), "raw_payload")
+    return first_per_key(keyed.join(winners, key), key, ["source_id"])
+
+
 def _require_no_history(warehouse: Warehouse) -> None:
     if warehouse.raw.snapshot().version:
         raise ValueError("The raw table already has a history; load further searches instead")
 
 
+def as_imported(searches: DataFrame) -> DataFrame:
+    """Stored searches as rows of the raw table. They come from no response or record."""
+    return searches.withColumn("source_id", F.lit(None).cast(LONG))
+
+
 def import_history(warehouse: Warehouse, searches: DataFrame) -> int:
     """Copy stored searches, unchanged, into a new raw table, laid out for lookups."""
     _require_no_history(warehouse)
-    rows = searches.withColumn("source_id", F.lit(None).cast(LONG))
-    return warehouse.raw.append_if_any(rows, Snapshot())
+    return warehouse.raw.append_if_any(as_imported(searches), Snapshot())
+
+
+def import_from_database(
+    warehouse: Warehouse, database: Database, table: str = "raw.flight_searches"
+) -> int:
+    """Copy the searches of a database table that raw lacks, unchanged, and return their number.
+
+    It can be repeated to catch up, and only reads the source. The source's ids are compared first.
+    Payloads are then read from the earliest missing row on, by the serial column `id`.
+    """
+    offered = database.read(table, "id").select("id", "search_id")
+    missing = offered.join(warehouse.raw.read(), "search_id", "left_anti")
+    (start,) = missing.agg(F.min("id")).first()
+    inserted = 0
+    if start is not None:
+        later = database.read(table, "id", start).withColumnRenamed("id", "source_id")
+        with Scratch() as scratch:
+            inserted = append_new(warehouse.raw, scratch.materialize(later), ["source_id"])
+    log.info("Imported %d searches", inserted)
+    return inserted
 
 
 def adopt_history(warehouse: Warehouse, archive: Folder) -> None:
@@ -95,7 +147,7 @@ def load_batches(warehouse: Warehouse, records: DataFrame, newest_first: bool =
     rejected = materialize(judge_batches(records).where("rejected"))
     accepted = accepted_records(records, rejected).withColumnRenamed("record_id", "source_id")
     batch_order = F.desc("batch_id") if newest_first else F.asc("batch_id")
-    inserted = append_new(warehouse.raw, accepted, [batch_order, "source_id"])
+    inserted = append_new(warehouse.raw, accepted.drop("pulled_at"), [batch_order, "source_id"])
     log.info("Inserted %d searches and rejected %d batches", inserted, rejected.count())
     return BatchLoad(inserted, rejected.drop("rejected"))
 
@@ -103,7 +155,8 @@ def load_batches(warehouse: Warehouse, records: DataFrame, newest_first: bool =
 def set_aside(table: Table, rows: DataFrame, key: str) -> None:
     """Add rows to a quarantine table, each `key` once however often it is delivered."""
     if not rows.isEmpty():
-        count = table.append_if_any(rows.distinct().join(table.read(), key, "left_anti"))
+        new = first_per_key(rows, [key], [key]).join(table.read(), key, "left_anti")
+        count = table.append_if_any(new)
         log.info("Set %d rows aside in %s", count, table.folder.path)
 
 
@@ -113,11 +166,12 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     Responses with an over-long code go to the quarantine table `long_codes`. Returns the number of
     rows inserted.
     """
-    records = to_raw_records(responses)
-    set_aside(warehouse.long_codes, records.where(has_long_code()), "source_id")
-    first = first_per_key(records.where(~has_long_code()), SEARCH, ["source_id"])
-    stored = warehouse.scan_raw(distinct_dates(responses))
-    inserted = append_new(warehouse.raw, pending_searches(first, stored), ["source_id"])
+    payloads = responses.select(search_id().alias("search_id"), F.col("body").alias("raw_payload"))
+    set_aside(warehouse.long_codes, to_raw_records(responses.where(has_long_code())), "source_id")
+    records = without_payload(to_raw_records(responses.where(~has_long_code())))
+    first = first_per_key(records, SEARCH, ["source_id"])
+    pending = pending_searches(first, warehouse.scan_raw(distinct_dates(responses)))
+    inserted = append_new(warehouse.raw, pending, ["source_id"], payloads)
     log.info("Inserted %d searches", inserted)
     return inserted
 

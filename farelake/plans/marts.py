@@ -1,88 +1,98 @@
 """Building the two marts from the raw table, in full or from its latest loads alone.
 
 Each mart records the raw version that it reflects. An update therefore knows what is new, and
-repeating it does nothing.
+repeating it does nothing. A mart without such a record is built afresh.
 """
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelake.operators.keys import distinct_dates
 from farelake.operators.ranking import RANKING_FIELDS, cheapest_routes, daily_price_stats
 from farelake.operators.staging import stage_searches
 from farelake.operators.trends import merge_trends, price_trends
-from farelake.schemas import SEARCH
+from farelake.schemas import SERIES
 from farelake.sources.database import Database
-from farelake.sources.scratch import cached
-from farelake.sources.tables import Snapshot, Table
+from farelake.sources.keyed_tables import KeyedTable
+from farelake.sources.scratch import Scratch, cached
+from farelake.sources.tables import Snapshot
 from farelake.sources.warehouse import Warehouse
 
+# Gives the staged searches of some raw rows, by parsing them or from an earlier parse.
+Stage = Callable[[DataFrame], DataFrame]
 
-def ranked_offers(raw: DataFrame, strict: bool = False) -> DataFrame:
+
+def stage_for_marts(raw: DataFrame) -> DataFrame:
+    """Stage searches with the fields that the marts need."""
+    return stage_searches(raw, *RANKING_FIELDS)
+
+
+def ranked_offers(raw: DataFrame) -> DataFrame:
     """The ranking mart's rows for some stored searches."""
-    return cheapest_routes(stage_searches(raw, *RANKING_FIELDS, strict=strict))
+    return cheapest_routes(stage_for_marts(raw))
 
 
-def _observations_of(ranked: DataFrame) -> DataFrame:
-    by_search = ranked.groupBy(*SEARCH, "avg_price_usd", "min_price_usd")
-    return by_search.agg(F.count("*").alias("offer_count"))
+def replace_marts(warehouse: Warehouse, searches: DataFrame, raw_version: int | None) -> None:
+    """Replace both marts by those of some staged searches, which are read twice."""
+    warehouse.cheapest_routes.replace(cheapest_routes(searches), raw_version)
+    warehouse.price_trends.replace(price_trends(daily_price_stats(searches)), raw_version)
 
 
-def publish_marts(
-    warehouse: Warehouse, raw: DataFrame, raw_version: int | None = None, strict: bool = False
-) -> None:
-    """Replace both marts. The trends are read off the new ranking, so payloads are parsed once."""
-    ranking = warehouse.cheapest_routes.replace(ranked_offers(raw, strict), raw_version)
-    observations = _observations_of(warehouse.cheapest_routes.read(ranking))
-    warehouse.price_trends.replace(price_trends(observations), raw_version)
+def publish_marts(warehouse: Warehouse, raw: DataFrame, raw_version: int | None = None) -> None:
+    """Replace both marts by those of some stored searches, whose payloads are parsed once."""
+    with Scratch() as scratch:
+        replace_marts(warehouse, scratch.materialize(stage_for_marts(raw)), raw_version)
 
 
-def refresh_marts(warehouse: Warehouse, incremental: bool = False, strict: bool = False) -> None:
+def refresh_marts(warehouse: Warehouse, incremental: bool = False) -> None:
     """Bring both marts to one snapshot of the raw table. Either way gives the same rows."""
     raw = warehouse.raw.snapshot()
     if incremental:
-        update_cheapest_routes(warehouse, raw, strict)
+        update_cheapest_routes(warehouse, raw)
         update_price_trends(warehouse, raw)
     else:
-        publish_marts(warehouse, warehouse.raw.read(raw), raw.version, strict)
+        publish_marts(warehouse, warehouse.raw.read(raw), raw.version)
 
 
-def run_dates_behind(warehouse: Warehouse) -> list[date]:
-    """The run dates with stored searches that one of the marts does not reflect yet."""
+def reflected_version(warehouse: Warehouse) -> int:
+    """The last raw version that both marts reflect."""
     marts = (warehouse.cheapest_routes, warehouse.price_trends)
-    reflected = min(mart.snapshot().progress or 0 for mart in marts)
-    return distinct_dates(warehouse.raw.read(after_version=reflected))
+    return min(mart.snapshot().progress or 0 for mart in marts)
 
 
 def update_cheapest_routes(
-    warehouse: Warehouse, up_to: Snapshot | None = None, strict: bool = False
+    warehouse: Warehouse, up_to: Snapshot | None = None, stage: Stage = stage_for_marts
 ) -> None:
     """Add the offers of newly loaded searches. A search is ranked by itself, so no row changes."""
-    raw, mart = up_to or warehouse.raw.snapshot(), warehouse.cheapest_routes.snapshot()
-    if raw.version > (mart.progress or 0):
-        arrived = warehouse.raw.read(raw, after_version=mart.progress or 0)
-        warehouse.cheapest_routes.append(ranked_offers(arrived, strict), mart, raw.version)
+    raw, mart = up_to or warehouse.raw.snapshot(), warehouse.cheapest_routes
+    built = mart.snapshot()
+    if built.progress is None:
+        mart.replace(cheapest_routes(stage(warehouse.raw.read(raw))), raw.version)
+    elif raw.version > built.progress:
+        arrived = warehouse.raw.read(raw, after_version=built.progress)
+        mart.append(cheapest_routes(stage(arrived)), built, raw.version)
 
 
-def update_price_trends(warehouse: Warehouse, up_to: Snapshot | None = None) -> None:
+def update_price_trends(
+    warehouse: Warehouse, up_to: Snapshot | None = None, stage: Stage = stage_searches
+) -> None:
     """Merge newly loaded searches into the trends, correcting the later rows of their series."""
-    raw, mart = up_to or warehouse.raw.snapshot(), warehouse.price_trends.snapshot()
-    if raw.version > (mart.progress or 0):
-        arrived = warehouse.raw.read(raw, after_version=mart.progress or 0)
-        with cached(daily_price_stats(stage_searches(arrived))) as observations:
-            merge_observations(warehouse.price_trends, observations, raw.version)
+    raw, mart = up_to or warehouse.raw.snapshot(), warehouse.price_trends
+    built = mart.snapshot()
+    if built.progress is None:
+        mart.replace(price_trends(daily_price_stats(stage(warehouse.raw.read(raw)))), raw.version)
+    elif raw.version > built.progress:
+        arrived = warehouse.raw.read(raw, after_version=built.progress)
+        with cached(daily_price_stats(stage(arrived))) as observations:
+            merge_observations(mart, observations, raw.version)
 
 
 def merge_observations(
-    trends: Table, observations: DataFrame, progress: int | None = None
-) -> list[date]:
-    """Merge observations into a trend table, and return the departure dates that this rewrote."""
-    base, dates = trends.snapshot(), distinct_dates(observations, "departure_date")
-    merged = merge_trends(trends.read(base, dates), observations)
-    trends.replace_dates(merged, dates, base, progress)
-    return dates
+    trends: KeyedTable, observations: DataFrame, progress: int | None = None
+) -> None:
+    """Recompute the series that gain an observation, and write those of their rows that differ."""
+    series = observations.select(*SERIES)
+    trends.revise(series, lambda known: merge_trends(known, observations), progress)
 
 
 def read_marts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +103,7 @@ def read_marts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse.cheapest_routes.read(ranking), warehouse.price_trends.read(trends)
 
 
-def export_marts(warehouse: Warehouse, database: Database) -> None:
-    """Replace the copies of both marts in the database that dashboards read."""
+def export_marts(warehouse: Warehouse, database: Database, schema: str | None = None) -> None:
+    """Replace the copies of both marts in a schema of the database that dashboards read."""
     ranked, trends = read_marts(warehouse)
-    database.publish({"cheapest_routes": ranked, "price_trends": trends})
+    database.publish({"cheapest_routes": ranked, "price_trends": trends}, schema)

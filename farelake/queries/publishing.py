@@ -1,18 +1,21 @@
 """Queries that build, update, check and export the staging view and the marts."""
 
+import dataclasses
 import functools
 import logging
 from collections.abc import Callable
-from datetime import datetime, time, timezone
+from contextlib import suppress
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import quality, ranking, staging, trends
 from farelake.plans import loading, marts
+from farelake.plans.building import accept_loads
 from farelake.plans.daily import DailyRun, StepFailed, run_daily
-from farelake.plans.dashboard import refresh_dashboard
-from farelake.plans.drill import run_with_stops
+from farelake.plans.dashboard import exported_reports, refresh_dashboard
+from farelake.plans.drill import Stopped, run_with_stops, stop_before_publishing
 from farelake.plans.ingest import BatchRejected
 from farelake.queries.inputs import Inputs
 from farelake.sources.database import embedded_database
@@ -42,10 +45,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With the marts built from the history, do a daily job that touches only the new day."""
+    """With the history in the marts and accepted, do a daily job that touches only the new day."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_history()
     marts.refresh_marts(warehouse)
+    accept_loads(warehouse)
     run = _run_latest_day(inputs, warehouse, functools.partial(run_daily, incremental=True))
     return run.report.rows if run else spark.createDataFrame([], quality.REPORT)
 
@@ -143,3 +147,32 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_database(spark) as database:
         marts.export_marts(warehouse, database)
         return materialize(database.read("cheapest_routes"))
+
+
+def _history_and_latest_day(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    is_latest = F.col("run_date") == inputs.days_ago(0)
+    return inputs.raw.where(~is_latest), inputs.raw.where(is_latest)
+
+
+def export_mart_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the marts to an in-process database on two days, and let it answer two reports."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    history, _ = _history_and_latest_day(inputs)
+    with embedded_database(spark) as database:
+        for raw in (history, inputs.raw):
+            marts.publish_marts(warehouse, raw)
+            marts.export_marts(warehouse, database, "mart")
+        return materialize(exported_reports(database, "mart"))
+
+
+def expire_old_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that stay published and stored after two builds, an abandoned one and a clean-up."""
+    warehouse = Warehouse.scratch(spark)
+    for searches in _history_and_latest_day(Inputs(spark, data_dir)):
+        warehouse.raw.append(loading.as_imported(searches))
+        marts.refresh_marts(warehouse)
+    for mart in (warehouse.cheapest_routes, warehouse.price_trends):
+        with suppress(Stopped):
+            dataclasses.replace(mart, audit=stop_before_publishing(mart.name)).replace(mart.read())
+    warehouse.expire(grace=timedelta(0))
+    return warehouse.storage_report()

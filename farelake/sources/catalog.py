@@ -1,12 +1,14 @@
 """Catalog entries that let analysts query the layers by name in SQL."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.sources.folders import Folder
 
+_LISTED_VERSION = "farelake.listedVersion"
+
 
 def quoted(*parts: str) -> str:
     """A multi-part SQL name."""
@@ -25,8 +27,11 @@ def create_database(name: str, folder: Folder) -> None:
 
 def create_table(
     name: str, folder: Folder, schema: StructType, partitions: Sequence[str] = ()
-) -> None:
-    """Declare an external Parquet table. A table of that name stored elsewhere is an error."""
+) -> int:
+    """Declare an external Parquet table, and return the last version whose folders it lists.
+
+    A table of that name that is stored elsewhere is an error.
+    """
     spark = folder.spark
     if not spark.catalog.tableExists(name):
         declared = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
@@ -35,35 +40,32 @@ def create_table(
             f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet {layout} "
             f"LOCATION {_literal(folder.path)}"
         )
-        return
+        return 0
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     if "Location" not in details or Folder(spark, details["Location"]).path != folder.path:
         raise ValueError(f"{name} already exists and is not stored in {folder.path}")
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return int(properties.get(_LISTED_VERSION, 0))
 
 
-def set_partitions(spark: SparkSession, name: str, wanted: Iterable[str]) -> None:
-    """Make an external table list exactly these folders, such as `a=1/b=2`. No file is touched."""
+def _partition(folder: str) -> str:
+    pairs = (level.split("=", 1) for level in folder.split("/"))
+    return "PARTITION (" + ", ".join(f"{key} = {_literal(value)}" for key, value in pairs) + ")"
 
-    def clause(partition: str) -> str:
-        pairs = (level.split("=", 1) for level in partition.split("/"))
-        return "PARTITION (" + ", ".join(f"{key} = {_literal(value)}" for key, value in pairs) + ")"
 
-    wanted = set(wanted)
-    listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if stale := sorted(listed - wanted):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, stale))}")
-    if new := sorted(wanted - listed):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, new))}")
+def add_partitions(spark: SparkSession, name: str, folders: Sequence[str], version: int) -> None:
+    """Let an external table list further folders, such as `a=1/b=2`, which go up to `version`."""
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LISTED_VERSION}' = '{version}')")
 
 
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a view, which is recomputed whenever it is read."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def drop_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    """Let an external table forget folders. No file is touched."""
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, folders))}")
 
 
-def publish_union(
-    spark: SparkSession, name: str, tables: Sequence[str], column_names: Sequence[str]
-) -> None:
-    """Create or replace a view of all rows of several tables."""
-    selected = ", ".join(map(quoted, column_names))
-    publish_view(spark, name, " UNION ALL ".join(f"SELECT {selected} FROM {t}" for t in tables))
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view or redefine it in one step. CREATE OR REPLACE would drop it for a moment."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE OR REPLACE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")

@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The setting that lists the file systems which rename a folder in one step, and its default.
+ATOMIC_RENAMES_SETTING = "spark.farelake.atomicRenameSchemes"
+_ATOMIC_RENAMES = "file,hdfs,viewfs,webhdfs,swebhdfs"
+
 
 class Folder:
     """A path with the few file operations that jobs need beside Spark's readers and writers."""
@@ -23,6 +27,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
     def fresh(self, prefix: str) -> Folder:
         """A path below this one that nobody else uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -30,6 +38,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def modified_at(self) -> float:
+        """When an entry was last added or removed, in seconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime() / 1000
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -60,6 +75,15 @@ class Folder:
         finally:
             stream.close()
 
+    def require_atomic_renames(self) -> None:
+        """An object store renames by copying, so two racing writers could both think they won."""
+        scheme = self.path.split(":", 1)[0]
+        if scheme not in self.spark.conf.get(ATOMIC_RENAMES_SETTING, _ATOMIC_RENAMES).split(","):
+            raise ValueError(
+                f"Tables need atomic folder renames. If {scheme} has them, add it to "
+                f"{ATOMIC_RENAMES_SETTING}; otherwise store {self.path} elsewhere"
+            )
+
     def rename_if_free(self, target: Folder) -> bool:
         """Rename this folder in one step. Of several that race for a target exactly one wins."""
         if target.exists():

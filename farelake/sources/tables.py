@@ -1,17 +1,21 @@
 """Parquet tables that change by write, audit, publish.
 
 Spark writes each change into a hidden draft folder. One rename to `version=<next>` then publishes
-it, along with a note of the folders that now make up the table. So a write that stops midway is
+it, along with a note of the versions that now count for each date. So a write that stops midway is
 never read, and of two writers that started from the same version only one can publish. This needs
-a file system whose renames are atomic. Files are never changed or removed.
+a file system whose renames are atomic. Published files are never changed.
 """
 
+import bisect
 import dataclasses
+import functools
 import json
 import threading
+import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import StructType
@@ -26,6 +30,7 @@ VERSION = "version"
 # Sees the table's name and the written rows before they are published, and may raise to veto them.
 Audit = Callable[[str, DataFrame], None]
 
+_DRAFT = "_draft"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_UPDATE = threading.Lock()
 
@@ -34,23 +39,41 @@ class ConcurrentWrite(RuntimeError):
     """Another writer published first. Nothing was changed; look at the table again and retry."""
 
 
+class Span(NamedTuple):
+    """The first and last version that count for a partition, and how many have written to it."""
+
+    first: int
+    last: int
+    writes: int
+
+
+class Expiry(NamedTuple):
+    """The expired paths that were `deleted`, and those of earlier runs, which are only `listed`."""
+
+    deleted: list[str]
+    listed: list[str]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table: its own `folders`, and the `archive` that it began with.
+    """One published state of a table: each partition's span, and the `archive` that it began with.
 
-    `progress` is how far into its source the writer had got, such as a micro-batch id. It is
-    published with the rows, so a restart can neither skip nor repeat them.
+    Its size is bounded by the calendar, however many writes there were. `progress` is how far into
+    its source the writer had got, such as a micro-batch id. It is published with the rows, so a
+    restart can neither skip nor repeat them.
     """
 
     version: int = 0
-    folders: Sequence[str] = ()
+    spans: Mapping[str, Span] = field(default_factory=dict)
     archive: str | None = None
     progress: int | None = None
+    published_at: float = 0.0
+    last_replacement: int = 0
 
     @property
     def dates(self) -> list[date]:
         """The dates that a partitioned table has folders for, ascending."""
-        return sorted(set(map(_date_of, self.folders)))
+        return sorted(map(date_of, self.spans))
 
 
 @dataclass(frozen=True)
@@ -60,6 +83,8 @@ class Table:
     With `sort_by`, rows are rebalanced into evenly sized files and sorted within them, which splits
     a busy date over many tasks and lets lookups on those columns skip most of each file.
 
+    With a `database`, SQL sees the table as a view of all but its `private` columns.
+
     A write that is given the `base` snapshot that its rows were worked out from raises
     `ConcurrentWrite` if that is no longer the latest one.
     """
@@ -72,10 +97,12 @@ class Table:
     audit: Audit | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    private: Collection[str] = ()
+    _made: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @property
     def name(self) -> str:
-        return self.folder.path.rsplit("/", 1)[-1]
+        return self.folder.name
 
     @property
     def catalog_name(self) -> str:
@@ -83,11 +110,16 @@ class Table:
         return catalog.quoted(self.database, self.name)
 
     def snapshot(self) -> Snapshot:
-        """The latest published state."""
-        latest = max(map(_version_of, self.folder.names(f"{VERSION}=")), default=0)
-        if not latest:
-            return Snapshot()
-        return Snapshot(**json.loads(self.folder.read_text(f"{VERSION}={latest}/{_note(latest)}")))
+        """The latest published state. Versions have no gaps, so a few probes find the last."""
+
+        def is_absent(version: int) -> bool:
+            return not self.folder.has(f"{VERSION}={version}")
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        first_absent = bisect.bisect(range(beyond), False, beyond // 2 + 1, key=is_absent)
+        return self._snapshot_of(first_absent - 1)
 
     def read(
         self,
@@ -100,23 +132,25 @@ class Table:
         Folders of other `dates`, or written no later than `after_version`, are not even listed.
         """
         at = at or self.snapshot()
-        folders = [
-            name
-            for name in at.folders
-            if _version_of(name) > after_version and (dates is None or _date_of(name) in dates)
-        ]
-        rows = self._load(self.folder, folders)
+        rows = self._rows(self._load(self.folder, self._folders(at, dates, after_version)), at)
         if not at.archive or after_version:
             return rows
-        archived = self._reader().load(at.archive)
+        archived = self._reader().schema(self.schema).load(at.archive)
         if dates is not None:
             archived = archived.where(on_dates(dates, self.partition_by))
         return rows.unionByName(archived)
 
+    def stored(self) -> DataFrame:
+        """All rows that take up space, replaced or not, with their `version`; null in drafts."""
+        versions = [self.folder / name for name in self.folder.names(f"{VERSION}=")]
+        folders = [f"{root.name}/{part}" for root in versions for part in self._parts(root)]
+        drafts = [self.folder / name for name in self.folder.names(_DRAFT)]
+        drafted = [self._load(draft, self._parts(draft)) for draft in drafts]
+        return functools.reduce(DataFrame.unionByName, drafted, self._load(self.folder, folders))
+
     def adopt(self, archive: Folder) -> Snapshot:
         """Begin a new table with the rows of existing files, which are read where they lie."""
-        start = Snapshot(archive=archive.path)
-        return self._publish(self.folder.fresh("_draft"), [], start)
+        return self._publish(self._new_draft(), [], Snapshot(archive=archive.path))
 
     def append(
         self, rows: DataFrame, base: Snapshot | None = None, progress: int | None = None
@@ -130,74 +164,166 @@ class Table:
         count = self._load(draft, parts).count()
         if count:
             self._publish(draft, parts, base)
+        else:
+            draft.delete()
         return count
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> Snapshot:
-        """Replace all rows."""
-        return self._publish(*self._write_draft(rows), None, progress, lambda name: False)
+        """Replace all rows, and the progress with them."""
+        return self._publish(*self._write_draft(rows), None, progress, lambda part: False)
 
     def replace_dates(
-        self,
-        rows: DataFrame,
-        dates: Collection[date],
-        base: Snapshot | None = None,
-        progress: int | None = None,
+        self, rows: DataFrame, dates: Collection[date], base: Snapshot | None = None
     ) -> Snapshot:
         """Replace the partitions of `dates` by `rows`, which may have been read from them."""
-        draft, parts = self._write_draft(rows)
-        return self._publish(draft, parts, base, progress, lambda name: _date_of(name) not in dates)
+        base, written = base or self.snapshot(), self._write_draft(rows)
+        return self._publish(*written, base, base.progress, lambda part: date_of(part) not in dates)
 
     def register(self) -> None:
         """Enter the table in the catalog if it is absent, and point it at the latest snapshot.
 
-        If it began with an archive, its name is that of a view over the archive and its own files.
+        New folders are added to an external table first. One statement then moves the view over to
+        them, so SQL readers see either all old or all new rows.
         """
-        spark, own = self.folder.spark, self.catalog_name
-        partitions = [VERSION, self.partition_by] if self.partition_by else [VERSION]
-        schema = StructType([*self.schema, *columns(**{VERSION: LONG})])
+        spark = self.folder.spark
+        shown = ", ".join(name for name in self.schema.names if name not in self.private)
         with _CATALOG_UPDATE:
             latest = self.snapshot()
-            if latest.archive:
-                own = catalog.quoted(self.database, f"{self.name}_loads")
             self.folder.create()
             catalog.create_database(self.database, self.folder / "..")
-            catalog.create_table(own, self.folder, schema, partitions)
-            catalog.set_partitions(spark, own, latest.folders)
+            partitions = [VERSION, *self._partitions]
+            listed = catalog.create_table(self._files, self.folder, self._file_schema, partitions)
+            if listed < latest.version:
+                added = self._folders(latest, after_version=listed)
+                catalog.add_partitions(spark, self._files, added, latest.version)
+            counts = f"{VERSION} <= {latest.version}"
+            if latest.last_replacement:
+                counts += f" AND {VERSION} >= {self._first_version_sql(latest)}"
+            query = self._rows_sql(shown, f"(SELECT * FROM {self._files} WHERE {counts})", latest)
             if latest.archive:
                 archived = catalog.quoted(self.database, f"{self.name}_archive")
                 catalog.create_table(archived, Folder(spark, latest.archive), self.schema)
-                catalog.publish_union(spark, self.catalog_name, [archived, own], self.schema.names)
+                query += f" UNION ALL SELECT {shown} FROM {archived}"
+            catalog.publish_view(spark, self.catalog_name, query)
+
+    def expire(self, grace: timedelta) -> Expiry:
+        """Free the data that has been replaced, or left unpublished, for at least `grace`.
+
+        Only what this object wrote is deleted. What other runs wrote is listed, for the storage's
+        owner to remove. The grace period must outlast the longest read and the longest write.
+        """
+        cutoff = time.time() - grace.total_seconds()
+        replaced = self._replaced_by(cutoff)
+        if replaced and self.database:
+            self.register()
+            catalog.drop_partitions(self.folder.spark, self._files, replaced)
+        if not self.partition_by:
+            replaced = [f"{root}/{n}" for root in replaced for n in _data_in(self.folder / root)]
+        drafts = self.folder.names(_DRAFT)
+        abandoned = [name for name in drafts if (self.folder / name).modified_at() <= cutoff]
+        expiry = Expiry([], [])
+        for name in [*replaced, *abandoned]:
+            expired = self.folder / name
+            if name.split("/")[0] in self._made:
+                expired.delete()
+                expiry.deleted.append(expired.path)
+            else:
+                expiry.listed.append(expired.path)
+        return expiry
 
-    def unused_folders(self) -> list[str]:
-        """Drafts and wholly replaced versions, for a retention job to expire once they are old."""
-        latest = self.snapshot()
-        live = {f"{VERSION}={latest.version}", *(name.split("/")[0] for name in latest.folders)}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    @property
+    def _files(self) -> str:
+        return catalog.quoted(self.database, f"{self.name}_files")
+
+    @property
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema, *columns(**{VERSION: LONG})])
+
+    def _rows(self, stored: DataFrame, at: Snapshot) -> DataFrame:
+        return stored.selectExpr(*self.schema.names)
+
+    def _rows_sql(self, shown: str, stored: str, at: Snapshot) -> str:
+        return f"SELECT {shown} FROM {stored}"
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
+    def _first_version_sql(self, at: Snapshot) -> str:
+        """SQL for the first version that counts for a row's partition, or null if none does."""
+        if not at.spans:
+            return "NULL"
+        if not self.partition_by:
+            return str(at.spans[""].first)
+        pairs = ", ".join(f"DATE'{date_of(part)}', {span.first}" for part, span in at.spans.items())
+        return f"map({pairs})[{self.partition_by}]"
+
+    def _snapshot_of(self, version: int) -> Snapshot:
+        if not version:
+            return Snapshot()
+        note = json.loads(self.folder.read_text(f"{VERSION}={version}/{_note(version)}"))
+        spans = {part: Span(*span) for part, span in note.pop("spans").items()}
+        return Snapshot(spans=spans, **note)
+
+    def _folders(
+        self, at: Snapshot, dates: Collection[date] | None = None, after_version: int = 0
+    ) -> list[str]:
+        earlier = functools.cache(self._snapshot_of)
+        return [
+            _folder_name(version, part)
+            for part, (first, last, _) in at.spans.items()
+            if dates is None or date_of(part) in dates
+            for version in range(max(first, after_version + 1), last + 1)
+            if version in (first, last) or earlier(version).spans[part].last == version
+        ]
+
+    def _replaced_by(self, moment: float) -> list[str]:
+        """The folders that still hold data, but no longer counted at that moment."""
+        versions = range(1, self.snapshot().version + 1)
+        published = bisect.bisect(versions, moment, key=lambda v: self._snapshot_of(v).published_at)
+        then = self._snapshot_of(published)
+        return [
+            _folder_name(version, part)
+            for version in range(1, then.last_replacement)
+            for part in self._parts(self.folder / f"{VERSION}={version}")
+            if part not in then.spans or version < then.spans[part].first
+        ]
+
+    def _parts(self, root: Folder) -> list[str]:
+        """The partitions that a draft or version holds data for. A plain table's one is unnamed."""
+        names = _data_in(root)
+        return names if self.partition_by or not names else [""]
 
     def _reader(self) -> DataFrameReader:
-        reader = self.folder.spark.read.format(self.file_format)
-        return reader.options(**self.options).schema(self.schema)
+        return self.folder.spark.read.format(self.file_format).options(**self.options)
 
     def _load(self, root: Folder, folders: Sequence[str]) -> DataFrame:
+        reader = self._reader().schema(self._file_schema)
         if not folders:
             # The limit tells the optimizer that this is empty, so that it drops joins with it.
-            return self._reader().load([]).limit(0)
-        paths = [f"{root.path}/{name}" for name in folders]
-        return self._reader().load(paths, basePath=root.path).selectExpr(*self.schema.names)
+            return reader.load([]).limit(0)
+        return reader.load([f"{root.path}/{name}" for name in folders], basePath=root.path)
+
+    def _new_draft(self) -> Folder:
+        self.folder.require_atomic_renames()
+        draft = self.folder.fresh(_DRAFT)
+        self._made.add(draft.name)
+        return draft
 
     def _write_draft(self, rows: DataFrame) -> tuple[Folder, list[str]]:
-        draft = self.folder.fresh("_draft")
-        partitions = [self.partition_by] if self.partition_by else []
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        draft, rows, partitions = self._new_draft(), self._to_store(rows), self._partitions
         if self.sort_by:
             rows = rows.hint("rebalance", *partitions)
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         rows.write.save(draft.path, self.file_format, partitionBy=partitions, **self.options)
-        parts = draft.names(f"{self.partition_by}=") if partitions else [""]
+        parts = self._parts(draft)
         if f"{self.partition_by}={_NULL_PARTITION}" in parts:
             raise ValueError(f"Every row of {self.name} needs a {self.partition_by}")
         if self.audit:
-            self.audit(self.name, self._load(draft, parts))
+            self.audit(self.name, self._load(draft, parts).selectExpr(*self.schema.names))
         return draft, parts
 
     def _publish(
@@ -208,35 +334,58 @@ class Table:
         progress: int | None = None,
         keeps: Callable[[str], bool] | None = None,
     ) -> Snapshot:
+        """Add the draft to the table, after dropping the partitions that `keeps` turns down."""
         while True:
             previous = base or self.snapshot()
             if keeps and previous.archive:
                 raise ValueError(f"{self.name} began with an archive, so rows can only be added")
-            version = previous.version + 1
-            added = [f"{VERSION}={version}/{part}".rstrip("/") for part in parts]
-            snapshot = Snapshot(
-                version,
-                [*filter(keeps, previous.folders), *added],
-                previous.archive,
-                previous.progress if progress is None else progress,
-            )
-            draft.write_text(_note(version), json.dumps(dataclasses.asdict(snapshot)))
-            if draft.rename_if_free(self.folder / f"{VERSION}={version}"):
+            snapshot = _following(previous, parts, progress, keeps)
+            draft.write_text(_note(snapshot.version), json.dumps(dataclasses.asdict(snapshot)))
+            target = self.folder / f"{VERSION}={snapshot.version}"
+            if draft.rename_if_free(target):
                 break
             if base:
+                draft.delete()
                 raise ConcurrentWrite(f"{self.name} was changed by another writer")
+        self._made.add(target.name)
         if self.database:
             self.register()
         return snapshot
 
 
+def _following(
+    previous: Snapshot,
+    parts: Sequence[str],
+    progress: int | None,
+    keeps: Callable[[str], bool] | None,
+) -> Snapshot:
+    version = previous.version + 1
+    spans = {part: span for part, span in previous.spans.items() if not keeps or keeps(part)}
+    for part in parts:
+        first, _, writes = spans.get(part, Span(version, version, 0))
+        spans[part] = Span(first, version, writes + 1)
+    return Snapshot(
+        version,
+        spans,
+        previous.archive,
+        previous.progress if progress is None and not keeps else progress,
+        max(time.time(), previous.published_at),
+        version if keeps else previous.last_replacement,
+    )
+
+
 def _note(version: int) -> str:
     return f"_published-{version}.json"
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.split("/")[0].removeprefix(f"{VERSION}="))
+def _folder_name(version: int, part: str) -> str:
+    return f"{VERSION}={version}/{part}".rstrip("/")
+
+
+def _data_in(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rsplit("=", 1)[1])
+def date_of(part: str) -> date:
+    """The date in a partition's name."""
+    return date.fromisoformat(part.rsplit("=", 1)[1])

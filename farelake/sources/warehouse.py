@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from farelake.schemas import (
     RAW,
     RAW_RECORD,
     ROUTE,
+    SEARCH,
     SERIES,
     STAGING_FAULT,
     TEXT,
@@ -28,11 +30,13 @@ from farelake.schemas import (
 )
 from farelake.sources import catalog
 from farelake.sources.folders import Folder
+from farelake.sources.keyed_tables import KeyedTable
 from farelake.sources.landing import JSON_LINES_OPTIONS
 from farelake.sources.scratch import scratch_folder
-from farelake.sources.tables import Audit, Table
+from farelake.sources.tables import Audit, Expiry, Table
 
 DEFAULT_LAYER = "staging"
+DEFAULT_GRACE = timedelta(hours=12)
 
 
 def layer_name(given: str | None) -> str:
@@ -67,15 +71,30 @@ class Warehouse:
         self._databases = {role: layer_name(name) for role, name in vars(layers).items()}
         self._audit = audit
 
-        self.raw = self._layer_table("raw", "flight_searches", RAW, "run_date", SERIES)
+        self.raw = Table(
+            **self._in_layer("raw", "flight_searches"),
+            schema=RAW,
+            partition_by="run_date",
+            sort_by=SERIES,
+            private=["source_id"],
+        )
         self.staging_view = catalog.quoted(self._databases["staging"], "stg_flights")
-        self.cheapest_routes = self._layer_table(
-            "mart", "cheapest_routes", RANKED_OFFER, "run_date", [*SERIES, "price_usd"]
+        self.cheapest_routes = Table(
+            **self._in_layer("mart", "cheapest_routes"),
+            schema=RANKED_OFFER,
+            partition_by="run_date",
+            sort_by=[*SERIES, "price_usd"],
         )
-        # A whole series lies in one departure date, so a daily merge rewrites only a few folders.
-        self.price_trends = self._layer_table(
-            "mart", "price_trends", PRICE_TREND, "departure_date", [*ROUTE, "run_date"]
+        # A whole series lies in one departure date, so a merge reads only the dates it touches.
+        self.price_trends = KeyedTable(
+            **self._in_layer("mart", "price_trends"),
+            schema=PRICE_TREND,
+            partition_by="departure_date",
+            sort_by=[*ROUTE, "run_date"],
+            key=SEARCH,
         )
+        self.layer_tables = (self.raw, self.cheapest_routes, self.price_trends)
+        self.accepted_loads = self.root / "accepted_loads"
         # Calls are written by the tasks that make them. A shuffle could be lost and repeat them.
         self.calls = Table(
             self.root / "landing/calls",
@@ -100,9 +119,25 @@ class Warehouse:
         """Create the databases and tables that the catalog lacks. Stored rows are kept."""
         for role, name in self._databases.items():
             catalog.create_database(name, self.root / role)
-        for table in (self.raw, self.cheapest_routes, self.price_trends):
+        for table in self.layer_tables:
             table.register()
 
+    def expire(self, grace: timedelta = DEFAULT_GRACE) -> Expiry:
+        """`Table.expire` for raw and the marts. Raw is never replaced, so its history stays."""
+        deleted, listed = zip(*(table.expire(grace) for table in self.layer_tables))
+        return Expiry(sum(deleted, []), sum(listed, []))
+
+    def storage_report(self) -> DataFrame:
+        """For raw and each mart, how many rows of each run date are published and are stored."""
+        labelled = [
+            rows.select(F.lit(table.name).alias("table_name"), "run_date", F.lit(tag).alias("tag"))
+            for table in self.layer_tables
+            for tag, rows in (("published", table.read()), ("stored", table.stored()))
+        ]
+        counts = [F.count_if(F.col("tag") == t).alias(f"{t}_rows") for t in ("published", "stored")]
+        everything = functools.reduce(DataFrame.unionByName, labelled)
+        return everything.groupBy("table_name", "run_date").agg(*counts)
+
     def publish_staging(self, strict: bool = False) -> DataFrame:
         """Define the staging view over the raw table and return it."""
         allow_repeated_keys(self.spark)
@@ -125,8 +160,6 @@ class Warehouse:
         """The data set behind one dashboard chart."""
         return Table(self.root / f"charts/{name}", schema, audit=self._audit)
 
-    def _layer_table(
-        self, role: str, name: str, schema: StructType, partition_by: str, sort_by: list[str]
-    ) -> Table:
+    def _in_layer(self, role: str, name: str) -> dict:
         folder = self.root / f"{role}/{name}"
-        return Table(folder, schema, partition_by, sort_by, self._databases[role], self._audit)
+        return {"folder": folder, "database": self._databases[role], "audit": self._audit}

@@ -4,6 +4,6 @@ Each has `follow`, which returns an unstarted writer so that the caller picks th
 checkpoint, and `read`, which gives the table as it stands.
 
 Searches are loaded up to weeks late and must still count, so no job has a watermark. What a job
-must remember lives in its tables or in Spark's state store, and a micro-batch rewrites only the
-dates that it touches.
+must remember lives in its tables or in Spark's state store, and a micro-batch writes only the rows
+that it changes.
 """

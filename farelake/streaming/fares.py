@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from farelake.operators.keys import distinct_dates, first_per_key
+from farelake.operators.keys import first_per_key
 from farelake.operators.ranking import daily_price_stats
 from farelake.operators.staging import stage_searches
 from farelake.operators.trends import new_low_alerts
@@ -22,13 +23,17 @@ from farelake.schemas import (
     columns,
 )
 from farelake.sources.folders import Folder
-from farelake.sources.tables import Table
+from farelake.sources.keyed_tables import KeyedTable
 from farelake.streaming.running import each_batch
 
 ALERT = columns(**SEARCH_TYPES, avg_price_usd=MONEY, previous_low_usd=MONEY, below_low_usd=MONEY)
 LATEST_FARE = columns(**SEARCH_TYPES, offer_count=LONG, min_price_usd=MONEY, airline=TEXT)
 
 
+def _by_departure(folder: Folder, schema: StructType, key: list[str]) -> KeyedTable:
+    return KeyedTable(folder, schema, "departure_date", ROUTE, key=key)
+
+
 class RankedOffers:
     """The ranking mart, extended as searches arrive."""
 
@@ -48,7 +53,7 @@ class PriceTrends:
     """The trend mart, extended and corrected as searches arrive."""
 
     def __init__(self, folder: Folder) -> None:
-        self._trends = Table(folder / "trends", PRICE_TREND, "departure_date", ROUTE)
+        self._trends = _by_departure(folder / "trends", PRICE_TREND, SEARCH)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """A search that the table already has is skipped, so replaying a batch changes nothing."""
@@ -65,8 +70,8 @@ class NewLowAlerts:
     """A standing alert for each observation that sets or matches the low of its series."""
 
     def __init__(self, folder: Folder) -> None:
-        self._trends = Table(folder / "trends", PRICE_TREND, "departure_date", ROUTE)
-        self._alerts = Table(folder / "alerts", ALERT, "departure_date", ROUTE)
+        self._trends = _by_departure(folder / "trends", PRICE_TREND, SEARCH)
+        self._alerts = _by_departure(folder / "alerts", ALERT, SEARCH)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """A late search can raise, change or withdraw the alerts of later ones.
@@ -79,15 +84,16 @@ class NewLowAlerts:
         return self._alerts.read()
 
     def _revise(self, observations: DataFrame, batch_id: int) -> None:
-        dates = merge_observations(self._trends, observations)
-        self._alerts.replace_dates(new_low_alerts(self._trends.read(dates=dates)), dates)
+        merge_observations(self._trends, observations)
+        series = observations.select(*SERIES)
+        self._alerts.revise(series, lambda _: new_low_alerts(self._trends.matching(series)))
 
 
 class FareCalendar:
     """The lowest price of each departure's latest search, or none if that search found no offer."""
 
     def __init__(self, folder: Folder) -> None:
-        self._fares = Table(folder, LATEST_FARE, "departure_date", ROUTE)
+        self._fares = _by_departure(folder, LATEST_FARE, SERIES)
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """The latest run date wins, so neither a late search nor a replay changes a newer fare."""
@@ -105,6 +111,7 @@ class FareCalendar:
         return self._fares.read()
 
     def _upsert(self, arrived: DataFrame, batch_id: int) -> None:
-        base, dates = self._fares.snapshot(), distinct_dates(arrived, "departure_date")
-        known = self._fares.read(base, dates).unionByName(arrived)
-        self._fares.replace_dates(first_per_key(known, SERIES, [F.desc("run_date")]), dates, base)
+        def latest(known: DataFrame) -> DataFrame:
+            return first_per_key(known.unionByName(arrived), SERIES, [F.desc("run_date")])
+
+        self._fares.revise(arrived.select(*SERIES), latest)

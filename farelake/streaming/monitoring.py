@@ -32,6 +32,7 @@ from farelake.schemas import (
     columns,
 )
 from farelake.sources.folders import Folder
+from farelake.sources.keyed_tables import KeyedTable
 from farelake.sources.tables import Snapshot, Table
 from farelake.streaming.running import each_batch, each_new_batch
 
@@ -112,7 +113,8 @@ class FailureEpisodes:
     """Each route's failed calls grouped into episodes, so that one outage gives one alert."""
 
     def __init__(self, folder: Folder, gap_minutes: int = EPISODE_GAP_MINUTES) -> None:
-        self._episodes = Table(folder, EPISODE, "last_day", [*ROUTE, "first_at"])
+        start = [*ROUTE, "first_at"]
+        self._episodes = KeyedTable(folder, EPISODE, "last_day", start, key=[*start, "last_day"])
         self._gap_minutes = gap_minutes
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
@@ -131,17 +133,20 @@ class FailureEpisodes:
         reach = F.min("fetched_at") - F.lit(timedelta(minutes=self._gap_minutes))
         first_day = failures.agg(utc_date(reach)).first()[0]
         days = [day for day in base.dates if day >= first_day]
-        stored = self._episodes.read(base, days).drop("last_day")
-        spans = stored.unionByName(failure_spans(failures, self._gap_minutes))
-        merged = merge_spans(spans, self._gap_minutes).withColumn("last_day", utc_date("last_at"))
-        self._episodes.replace_dates(merged, days, base, batch_id)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            spans = stored.drop("last_day").unionByName(failure_spans(failures, self._gap_minutes))
+            return merge_spans(spans, self._gap_minutes).withColumn("last_day", utc_date("last_at"))
+
+        self._episodes.revise(failures.select(*ROUTE).distinct(), merged, batch_id, days)
 
 
 class FailureRecovery:
     """Each failed call with the success that followed it within the hour, if any did."""
 
     def __init__(self, folder: Folder) -> None:
-        self._calls = Table(folder, MATCHED_CALL, "run_date", SERIES)
+        key = ["response_id", "run_date"]
+        self._calls = KeyedTable(folder, MATCHED_CALL, "run_date", SERIES, key=key)
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
         """Successes are stored too, since one may arrive before the failure that it recovers."""
@@ -154,17 +159,17 @@ class FailureRecovery:
         return failures.drop(*SEARCH)
 
     def _rematch(self, arrived: DataFrame, batch_id: int) -> None:
-        base, dates = self._calls.snapshot(), distinct_dates(arrived)
-        known = self._calls.read(base, dates).select(*arrived.columns)
-        matched = with_recovery(known.unionByName(arrived).distinct())
-        self._calls.replace_dates(matched, dates, base)
+        def matched(known: DataFrame) -> DataFrame:
+            return with_recovery(known.select(*arrived.columns).unionByName(arrived).distinct())
+
+        self._calls.revise(arrived.select(*SEARCH).distinct(), matched)
 
 
 class RunProgress:
     """How much of each run date's plan is stored, answered, failing or still waiting."""
 
     def __init__(self, folder: Folder) -> None:
-        self._states = Table(folder / "searches", SEARCH_STATE, "run_date", SERIES)
+        self._states = KeyedTable(folder / "searches", SEARCH_STATE, "run_date", SERIES, key=SEARCH)
         self._progress = Table(folder / "progress", PROGRESS)
 
     def plan(self, watch_list: WatchList, run_dates: Collection[date], raw: DataFrame) -> None:
@@ -188,12 +193,14 @@ class RunProgress:
         return self._progress.read()
 
     def _advance(self, arrived: DataFrame, batch_id: int) -> None:
-        base, dates = self._states.snapshot(), distinct_dates(arrived)
+        dates = distinct_dates(arrived)
         furthest = arrived.groupBy(*SEARCH).agg(F.max("reached").alias("reached"))
-        joined = self._states.read(base, dates).join(furthest, SEARCH, "left")
-        advanced = joined.withColumn("state", F.greatest("state", "reached"))
-        states = self._states.read(self._states.replace_dates(advanced, dates, base), dates)
 
+        def advanced(known: DataFrame) -> DataFrame:
+            return known.join(furthest, SEARCH).withColumn("state", F.greatest("state", "reached"))
+
+        self._states.revise(furthest.select(*SEARCH), advanced, dates=dates)
+        states = self._states.read(dates=dates)
         progress, touched = self._progress.read(), on_dates(dates)
         recounted = _count_states(progress.where(touched).select("run_date", "planned"), states)
         self._progress.replace(recounted.unionByName(progress.where(~touched)))

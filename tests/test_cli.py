@@ -57,8 +57,8 @@ def test_a_day_from_set_up_to_the_dashboards(spark, warehouse, run, saved, watch
     assert run("dashboard", "--route", "AAA", "BBB") == 0
     assert "220.00" in capsys.readouterr().out
     with embedded_database(spark) as database:
-        assert run("export", "--jdbc-url", database.url) == 0
-        assert database.read("price_trends").count() == 2
+        assert run("export", "--jdbc-url", database.url, "--schema", "mart") == 0
+        assert database.read("mart.price_trends").count() == 2
 
 
 def test_a_rejected_batch_gives_a_failing_status(spark, warehouse, run, saved, watching):
@@ -67,18 +67,23 @@ def test_a_rejected_batch_gives_a_failing_status(spark, warehouse, run, saved, w
     assert warehouse.scan_raw().isEmpty()
 
 
-def test_a_failed_check_gives_a_failing_status(spark, warehouse, run, saved, caplog):
+def test_a_failed_check_gives_a_failing_status(spark, warehouse, run, saved, caplog, capsys):
     assert run("init", "--history", saved(raw_of(spark, stored([{"price": 5}])))) == 0
     assert run("publish", "--incremental") == 1
     assert "not_null(stg_flights.airline)" in caplog.text
     assert warehouse.cheapest_routes.read().count() == 1
+    assert [run("accept"), run("publish", "--incremental"), run("publish")] == [0, 0, 1]
+    assert run("expire", "--grace", 0) == 0
+    assert capsys.readouterr().out.count("/version=1/") == 2
 
 
 def test_history_moves_in_from_a_database(spark, warehouse, run):
     history = raw_of(spark, EARLIER, stored("[]", pulled_at=None))
     with embedded_database(spark) as database:
-        database.publish({"searches": history})
-        assert run("init", "--jdbc-url", database.url, "--jdbc-table", "searches") == 0
+        numbered = history.selectExpr("*", "int(pulled_at IS NULL) AS id")
+        for command, rows in (("init", numbered.where("id = 0")), ("migrate", numbered)):
+            database.publish({"searches": rows})
+            assert run(command, "--jdbc-url", database.url, "--jdbc-table", "searches") == 0
     assert values(warehouse.scan_raw(), *history.columns) == values(history)
 
 

@@ -5,10 +5,12 @@ import pytest
 
 from farelake.operators.planning import WatchList
 from farelake.operators.quality import UNIQUE, Check, ChecksFailed, quality_report
+from farelake.plans import building, marts
+from farelake.plans.building import accept_loads
 from farelake.plans.daily import StepFailed, run_daily, run_history
 from farelake.plans.drill import stop_before_publishing
 from farelake.plans.ingest import BatchRejected, ingest
-from farelake.plans.loading import import_history, load_responses
+from farelake.plans.loading import as_imported, import_history, load_responses
 from farelake.plans.marts import read_marts, refresh_marts
 from farelake.sources.service import RecordedService
 from farelake.sources.warehouse import Layers, Warehouse
@@ -105,7 +107,7 @@ def test_restarts_finish_the_work_without_calling_twice(spark, warehouse):
 
     with pytest.raises(StepFailed, match="ingest"):
         start(stop_before_publishing("flight_searches"))
-    assert warehouse.raw.unused_folders() and warehouse.scan_raw().isEmpty()
+    assert warehouse.raw.stored().count() == 1 and warehouse.scan_raw().isEmpty()
     with pytest.raises(StepFailed, match="marts"):
         start(stop_before_publishing("price_trends"))
     assert warehouse.cheapest_routes.read().count() == 1 and warehouse.price_trends.read().isEmpty()
@@ -118,6 +120,7 @@ def test_restarts_finish_the_work_without_calling_twice(spark, warehouse):
 def test_an_incremental_run_stages_and_checks_only_the_dates_that_changed(spark, warehouse):
     import_history(warehouse, raw_of(spark, stored([{"price": 500}], run=date(2025, 2, 1))))
     refresh_marts(warehouse)
+    accept_loads(warehouse)
     load_responses(warehouse, responses_of(spark, response(7, body=ANSWER, run=date(2025, 3, 1))))
     service = answering(spark, response(1, body=ANSWER))
     run = run_daily(warehouse, watching(spark, "AAA-BBB"), RUN, service, incremental=True)
@@ -126,6 +129,34 @@ def test_an_incremental_run_stages_and_checks_only_the_dates_that_changed(spark,
     assert values(warehouse.price_trends.read(), "price_change_usd") == [(-400,), (0,), (None,)]
 
 
+def test_a_late_load_fails_every_incremental_run_until_it_is_accepted(spark, warehouse):
+    def failed_checks():
+        watch_list, service = watching(spark), answering(spark)
+        return run_daily(warehouse, watch_list, RUN, service, incremental=True).report.failed
+
+    import_history(warehouse, raw_of(spark, stored(ANSWER, run=date(2025, 1, 1), search_id="a")))
+    accept_loads(warehouse)
+    late = stored([{"price": 5}], run=date(2025, 2, 1), search_id="a")
+    warehouse.raw.append(as_imported(raw_of(spark, late)))
+    refresh_marts(warehouse)
+    faults = Check("flight_searches", "search_id", UNIQUE), Check("stg_flights", "airline")
+    assert failed_checks() == failed_checks() == faults
+    accept_loads(warehouse)
+    assert failed_checks() == ()
+
+
+def test_one_parse_feeds_both_marts_and_the_staging_checks(spark, warehouse, monkeypatch):
+    import_history(warehouse, raw_of(spark, stored(ANSWER)))
+    read, replace_marts, report = [], marts.replace_marts, building.quality_report
+    monkeypatch.setattr(marts, "replace_marts", lambda *a: read.append(a[1]) or replace_marts(*a))
+    monkeypatch.setattr(
+        building, "quality_report", lambda *a: read.append(a[0]["stg_flights"]) or report(*a)
+    )
+    assert run_daily(warehouse, watching(spark), RUN, answering(spark)).succeeded
+    for_marts, for_checks = (set(rows.inputFiles()) for rows in read)
+    assert for_marts == for_checks and for_marts.isdisjoint(warehouse.scan_raw().inputFiles())
+
+
 def test_the_checks_are_an_argument_and_failures_are_named(spark):
     ids = ["a", "a", "a", "A", "", None, None]
     tables = {"searches": raw_of(spark, *[stored({}, search_id=value) for value in ids])}

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from farelake.operators.validation import raw_contract_violations
 from farelake.plans import loading
 from farelake.queries.inputs import INPUT_SCHEMAS
 from farelake.sources.warehouse import Warehouse
-from tests.support import frame, raw_of, response, responses_of, stored, values
+from tests.support import frame, plan_of, raw_of, response, responses_of, stored, values
 
 
 def record(record_id, batch_id, search_id, payload="{}", **changes):
@@ -101,6 +102,21 @@ def test_responses_load_once_and_long_codes_are_set_aside_once(spark, warehouse)
     assert values(warehouse.long_codes.read(), "source_id") == [(5,)]
 
 
+def test_winners_are_chosen_without_payloads_and_get_their_own(spark, warehouse, monkeypatch):
+    plans, with_payload = [], loading.with_payload
+
+    def noting_the_plan(winners, payloads):
+        plans.append(plan_of(winners))
+        return with_payload(winners, payloads)
+
+    monkeypatch.setattr(loading, "with_payload", noting_the_plan)
+    calls = [response(1, 503, "[0]"), response(1, body="[1]"), response(1, body="[1]")]
+    assert loading.load_responses(warehouse, responses_of(spark, *calls, response(2))) == 1
+    assert values(warehouse.scan_raw(), "source_id", "raw_payload") == [(1, "[1]")]
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans[0])
+    assert shuffled and not any(re.search(r"\b(body|raw_payload)#", row) for row in shuffled)
+
+
 def test_a_date_at_the_edge_of_the_calendar_is_loaded_like_any_other(spark, warehouse):
     ancient = responses_of(spark, response(1, run=date(1, 1, 2), departure=date.max))
     assert [loading.load_responses(warehouse, ancient) for _ in range(2)] == [1, 0]

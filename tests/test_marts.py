@@ -115,6 +115,26 @@ def test_an_update_touches_only_what_is_new_and_equals_a_rebuild(built):
     assert updated == [values(mart) for mart in marts.read_marts(built)]
 
 
+def test_an_update_after_a_publish_without_a_version_adds_no_row(built):
+    before = [values(mart) for mart in marts.read_marts(built)]
+    marts.publish_marts(built, built.scan_raw())
+    marts.refresh_marts(built, incremental=True)
+    assert [values(mart) for mart in marts.read_marts(built)] == before
+
+
+def test_a_late_search_writes_only_the_rows_that_it_changes(spark, warehouse):
+    others = [stored([offer("AA1", 50)], f"AAA-R{n}") for n in range(300)]
+    import_history(warehouse, raw_of(spark, *HISTORY, *others))
+    marts.refresh_marts(warehouse)
+    load_late_search(warehouse)
+    marts.refresh_marts(warehouse, incremental=True)
+    trends = warehouse.price_trends
+    assert values(trends.stored().groupBy("version").count()) == [(1, 305), (2, 4)]
+    merged = values(spark.table(trends.catalog_name))
+    marts.refresh_marts(warehouse)
+    assert merged == values(trends.read())
+
+
 def test_charts_are_never_drawn_from_marts_of_different_loads(built):
     load_late_search(built)
     marts.update_cheapest_routes(built)

@@ -1,6 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from farelake.plans.drill import Stopped, stop_before_publishing
 from farelake.schemas import DATE, LONG, columns
-from farelake.sources.scratch import materialize, scratch_folder
+from farelake.sources import keyed_tables
+from farelake.sources.folders import ATOMIC_RENAMES_SETTING, Folder
+from farelake.sources.scratch import Scratch, materialize, scratch_folder
 from farelake.sources.tables import ConcurrentWrite, Table
 from farelake.sources.warehouse import Layers
 from tests.support import frame, values
@@ -50,7 +52,84 @@ def test_replacing_dates_leaves_the_others_and_can_empty_a_date(spark, table):
     assert amounts(table) == [2, 9]
     assert table.replace_dates(rows(spark), [TUESDAY]).dates == [MONDAY]
     assert amounts(table) == [9]
-    assert [path.rsplit("/", 1)[1] for path in table.unused_folders()] == ["version=1"]
+    deleted = [path.split("/amounts/")[1] for path in table.expire(timedelta(0)).deleted]
+    assert deleted == [f"version=1/day={MONDAY}", f"version=1/day={TUESDAY}"]
+    assert amounts(table) == [9]
+
+
+def test_sql_sees_all_old_or_all_new_rows_after_every_statement(spark, table, monkeypatch):
+    seen, run = [], type(spark).sql
+
+    def run_and_look(session, statement):
+        result = run(session, statement)
+        seen.append(values(spark.table(table.catalog_name)))
+        return result
+
+    begun_earlier = spark.table(table.catalog_name)
+    monkeypatch.setattr(type(spark), "sql", run_and_look)
+    table.replace(rows(spark, (MONDAY, 7), (MONDAY, 8)))
+    assert seen == [[(MONDAY, 1), (TUESDAY, 2)]] * (len(seen) - 1) + [[(MONDAY, 7), (MONDAY, 8)]]
+    assert values(begun_earlier) == seen[0]
+
+
+def test_expiry_spares_published_and_recent_data_and_only_lists_that_of_other_runs(spark, table):
+    later_run = Table(table.folder, SCHEMA, "day", ["amount"], table.database)
+    for amount in (3, 4):
+        later_run.replace(rows(spark, (MONDAY, amount)))
+    with pytest.raises(Stopped):
+        replace(later_run, audit=stop_before_publishing("amounts")).append(rows(spark, (MONDAY, 5)))
+    assert later_run.expire(timedelta(hours=1)) == ([], [])
+    assert table.stored().count() == 5
+
+    deleted, listed = later_run.expire(timedelta(0))
+    assert (len(deleted), len(listed)) == (2, 2) and all("version=1/" in path for path in listed)
+    assert values(table.stored(), "amount") == [(1,), (2,), (4,)] and amounts(table) == [4]
+    assert later_run.expire(timedelta(0)) == ([], listed)
+
+
+def test_a_table_without_partitions_expires_too(spark, folder):
+    plain = Table(folder / "plain", SCHEMA)
+    for amount in (1, 2):
+        plain.replace(rows(spark, (MONDAY, amount)))
+    assert plain.expire(timedelta(0)).deleted and plain.expire(timedelta(0)) == ([], [])
+    assert values(plain.stored(), "amount") == values(plain.read(), "amount") == [(2,)]
+
+
+def test_a_commit_neither_lists_nor_notes_all_earlier_versions(spark, table, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda f, *rest: listed.append(f.name) or names(f, *rest))
+    for amount in range(3, 9):
+        latest = table.append(rows(spark, ((MONDAY, TUESDAY)[amount % 2], amount)))
+    assert latest.spans == {f"day={MONDAY}": (1, 7, 4), f"day={TUESDAY}": (1, 6, 4)}
+    assert amounts(table) == list(range(1, 9))
+    assert all(name.startswith("_draft") for name in listed)
+
+
+def test_a_file_system_without_atomic_renames_is_refused(spark, table):
+    spark.conf.set(ATOMIC_RENAMES_SETTING, "hdfs")
+    try:
+        with pytest.raises(ValueError, match="atomic folder renames"):
+            table.append(rows(spark, (MONDAY, 3)))
+    finally:
+        spark.conf.unset(ATOMIC_RENAMES_SETTING)
+
+
+def test_revisions_write_only_changes_until_a_date_is_written_afresh(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MAX_WRITES_PER_DATE", 4)
+    where = folder / "keyed", SCHEMA, "day", ["amount"], Layers.private().mart
+    keyed = keyed_tables.KeyedTable(*where, key=SCHEMA.names)
+    keyed.replace(rows(spark, (MONDAY, 1), (MONDAY, 2), (TUESDAY, 9)))
+
+    def revised_to(*wanted):
+        monday = rows(spark, (MONDAY, 0)).select("day")
+        keyed.revise(monday, lambda _: rows(spark, *((MONDAY, amount) for amount in wanted)))
+        return amounts(keyed)
+
+    assert revised_to(2, 3) == [2, 3, 9]
+    assert values(keyed.stored().where("version = 2"), "amount") == [(1,), (3,)]
+    assert revised_to(1, 2) == [1, 2, 9]
+    assert revised_to(1) == [1, 9]
+    assert keyed.snapshot().spans == {f"day={MONDAY}": (5, 5, 1), f"day={TUESDAY}": (1, 1, 1)}
 
 
 def test_progress_is_published_with_the_rows_and_kept(spark, table):
@@ -115,6 +194,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scratch_block_deletes_its_own_results_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with Scratch() as scratch:
+        files = scratch.materialize(lasting).inputFiles()
+        scratch.release(lasting)
+    assert lasting.count() == 3 and not any(Folder(spark, name).exists() for name in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

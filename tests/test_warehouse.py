@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farelake.plans.loading import adopt_history, import_history, load_responses
+from farelake.schemas import PRICE_TREND, RANKED_OFFER, STORED_SEARCH
 from farelake.sources.warehouse import Layers, Warehouse, layer_name
 from tests.support import RUN, offer, raw_of, response, responses_of, stored, values
 
@@ -26,6 +27,8 @@ def test_set_up_creates_empty_layers(spark, warehouse):
     warehouse.init_layers()
     assert all(spark.catalog.databaseExists(name) for name in vars(warehouse.layers).values())
     assert spark.table(warehouse.raw.catalog_name).isEmpty()
+    shown = [spark.table(table.catalog_name).schema for table in warehouse.layer_tables]
+    assert shown == [STORED_SEARCH, RANKED_OFFER, PRICE_TREND]
 
 
 def test_a_new_catalog_finds_the_stored_rows(spark, filled):
