@@ -23,7 +23,10 @@ _BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
-_CUT_TEST = "It's  a\n\n TEST,\t12 345 .\nof cuts   here "
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
+_CUT_TEST = f"It's  a\n\n TEST,\t12 345 .\nof cuts.x,, \xa0 here {_LATIN_LETTERS} "
 
 
 class Vocabulary:
@@ -49,6 +52,9 @@ class Vocabulary:
         self._added = {text: chr(first_free + n) for n, text in enumerate(added)}
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._plain_spelling = [self._spelled(chr(code)).strip() for code in range(256)]
+        self._plain_spelling[ord(" ")] = self._spelled(" a")[:-1]
+        self._refuse_unsafe_cuts()
         self._inner_ids, self._final_ids = (
             np.array([*(ids.get(chr(n) + end, GAP) for n in range(first_free)), *added.values()])
             for end in ("", suffix)
@@ -75,9 +81,11 @@ class Vocabulary:
         )
         if not supported:
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
-        chunks, _ = _chunks(pa.array([_CUT_TEST]))
-        in_chunks = [word for chunk in chunks.to_pylist() for word in self._split(chunk.decode())]
-        if in_chunks != self._split(_CUT_TEST):
+
+    def _refuse_unsafe_cuts(self) -> None:
+        text = _CUT_TEST + "".join(self._added)
+        chunks, _ = _chunks(pa.array([text]))
+        if "".join(self._all_spelled(chunks)).split() != self._spelled(text).split():
             raise ValueError("Tokenizers that look across the end of a word are not supported")
 
     def _split(self, text: str) -> list[str]:
@@ -85,17 +93,23 @@ class Vocabulary:
             text = self._normalizer.normalize_str(text)
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _words(self, chunk: str) -> list[str]:
-        if not self._added_pattern.search(chunk):
-            return self._split(chunk)
-        words = []
-        for part in self._added_pattern.split(chunk):
+    def _spelled(self, text: str) -> str:
+        """The words in the vocabulary's letters, each after a space, which spells no byte."""
+        words = [""]
+        for part in self._added_pattern.split(text):
             words += [self._added[part]] if part in self._added else self._split(part)
-        return words
-
-    def _encode_distinct(self, chunks: list[str]) -> pa.Array:
-        """The ids of each chunk. A space, which spells no byte, becomes the gap before a word."""
-        spelled = [" " + " ".join(self._words(chunk)) for chunk in chunks]
+        return " ".join(words)
+
+    def _all_spelled(self, chunks: pa.Array) -> list[str]:
+        """Most chunks are one word of Latin letters, which can be spelled letter by letter."""
+        is_plain, spelling = _PLAIN_WORD.fullmatch, self._plain_spelling
+        return [
+            chunk.translate(spelling) if is_plain(chunk) else self._spelled(chunk)
+            for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        ]
+
+    def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
+        spelled = self._all_spelled(chunks)
         letters = np.frombuffer("".join([*spelled, " "]).encode("utf-32-le"), "<u4")
         ends_word = np.roll(letters, -1) == ord(" ")
         symbols = np.where(ends_word, self._final_ids[letters], self._inner_ids[letters])
@@ -108,8 +122,7 @@ class Vocabulary:
         """The ids of all texts end to end, and the offsets that delimit the texts."""
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary_encode()
-        ids = self._encode_distinct(distinct.dictionary.cast(pa.large_string()).to_pylist())
-        ids = ids.take(distinct.indices)
+        ids = self._encode_distinct(distinct.dictionary).take(distinct.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_chunks]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -120,13 +133,14 @@ class Vocabulary:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space follows something else. Also tell where each text's chunks start.
+    """Cut texts where words end, and tell at which chunk each text starts.
 
     No token spans such a place, so equal chunks have equal ids and are encoded only once.
     """
     data, offsets = flatten(texts)
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
     is_cut[1:] &= ~_MAY_END_SPACE[data]
+    is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _IS_ASCII_LETTER[data[:-1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut(data, cuts), np.searchsorted(cuts, offsets)

@@ -16,8 +16,9 @@ from tests.llm.support import documents, stored_rows, with_clashing_columns
 from tests.support import plan_of, values
 
 FRAGMENTS = [
-    *" \n\t\r\x1c\x85\xa0 　\x00",
-    *"aeAàİΣß́가一😀7²'.!",
+    *"   \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x00",
+    *"aeAàÉµİΣß一😀7²'.,!",
+    *"\N{COMBINING ACUTE ACCENT}\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}",
     *["'s", "'LL", "the", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
 ]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3))).map("".join)
