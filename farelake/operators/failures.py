@@ -53,25 +53,25 @@ def merge_spans(spans: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> Dat
 def with_recovery(calls: DataFrame, within_minutes: int = RECOVERY_MINUTES) -> DataFrame:
     """Give each failed call recovered_by and recovered_at: its search's next success, if timely.
 
-    That success is either in the failure's own minute or the first of any later minute. The latter
-    is added to each minute as an extra row, after which the minutes are independent of each other.
+    That success is either in the failure's own second or the first of any later second. The latter
+    is added to each second as an extra row, after which the seconds are independent of each other.
     """
-    minute = [*SEARCH, "minute"]
+    second = [*SEARCH, "second"]
     success = F.when(is_ok(), F.struct("fetched_at", "response_id"))
-    timed = calls.withColumns({"minute": time_slot("fetched_at", 1), "success": success})
+    timed = calls.withColumns({"second": F.unix_seconds("fetched_at"), "success": success})
 
     def first_success(partition: list[str], *latest_first: Column) -> Column:
         window = Window.partitionBy(*partition).orderBy(*latest_first)
         return F.min("success").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     afterwards = (
-        timed.groupBy(*minute)
+        timed.groupBy(*second)
         .agg(F.min("success").alias("success"))
-        .withColumn("success", first_success(SEARCH, F.desc("minute")))
+        .withColumn("success", first_success(SEARCH, F.desc("second")))
         .where(F.col("success").isNotNull())
     )
     # Failures come before successes of the same instant, so they see only strictly later ones.
-    following = first_success(minute, F.desc_nulls_first("fetched_at"), is_ok())
+    following = first_success(second, F.desc_nulls_first("fetched_at"), is_ok())
     deadline = F.col("fetched_at") + F.lit(timedelta(minutes=within_minutes))
     recovery = F.when(~is_ok() & (F.col("following.fetched_at") <= deadline), F.col("following"))
     return (
