@@ -16,7 +16,7 @@ def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of `data` between consecutive offsets as binary values, without copying."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets * np.int64(data.itemsize)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

@@ -13,6 +13,7 @@ import numpy as np
 
 # Stands between words, and where a symbol has been merged into its left neighbour.
 GAP = -1
+_INDEXED_PER_STEP = 1 << 17
 
 
 class MergeRules:
@@ -80,10 +81,12 @@ def _without_overlaps(positions: np.ndarray, following: np.ndarray) -> np.ndarra
 
 def apply_merges(symbols: np.ndarray, rules: MergeRules) -> None:
     """Merge in place. `symbols` holds a `GAP` before and after each word."""
-    places = np.arange(len(symbols))
-    preceding, following = places - 1, places + 1
+    n_pairs, link = len(symbols) - 1, np.min_scalar_type(-len(symbols) - 1)
+    preceding, following = (np.arange(step, len(symbols) + step, dtype=link) for step in (-1, 1))
     index = _PairIndex(symbols, rules)
-    index.add(places[:-1], places[1:])
+    for start in range(0, n_pairs, _INDEXED_PER_STEP):
+        places = np.arange(start, min(start + _INDEXED_PER_STEP, n_pairs))
+        index.add(places, places + 1)
     while index:
         rank, at = index.pop_lowest()
         left, right, merged = rules.table[rank].tolist()

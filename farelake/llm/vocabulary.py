@@ -55,8 +55,9 @@ class Vocabulary:
         self._plain_spelling = [self._spelled(chr(code)).strip() for code in range(256)]
         self._plain_spelling[ord(" ")] = self._spelled(" a")[:-1]
         self._refuse_unsafe_cuts()
+        letters = [chr(code) for code in range(first_free)]
         self._inner_ids, self._final_ids = (
-            np.array([*(ids.get(chr(n) + end, GAP) for n in range(first_free)), *added.values()])
+            np.int32([*(ids.get(letter + end, GAP) for letter in letters), *added.values()])
             for end in ("", suffix)
         )
 
@@ -111,12 +112,14 @@ class Vocabulary:
     def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
         spelled = self._all_spelled(chunks)
         letters = np.frombuffer("".join([*spelled, " "]).encode("utf-32-le"), "<u4")
+        starts = offsets_of(np.fromiter(map(len, spelled), np.int64))
+        del spelled
         ends_word = np.roll(letters, -1) == ord(" ")
         symbols = np.where(ends_word, self._final_ids[letters], self._inner_ids[letters])
         apply_merges(symbols, self._rules)
-        left = symbols != GAP
-        offsets = offsets_of(left)[offsets_of(np.fromiter(map(len, spelled), np.int64))]
-        return pa.LargeListArray.from_arrays(offsets, symbols[left].astype(TOKEN_ID))
+        left = np.flatnonzero(symbols != GAP)
+        ids = symbols[left].view(TOKEN_ID)
+        return pa.LargeListArray.from_arrays(left.searchsorted(starts), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit the texts."""
