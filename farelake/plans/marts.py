@@ -5,6 +5,7 @@ repeating it does nothing. A mart without such a record is built afresh.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,12 @@ def ranked_offers(raw: DataFrame) -> DataFrame:
 
 
 def replace_marts(warehouse: Warehouse, searches: DataFrame, raw_version: int | None) -> None:
-    """Replace both marts by those of some staged searches, which are read twice."""
-    warehouse.cheapest_routes.replace(cheapest_routes(searches), raw_version)
-    warehouse.price_trends.replace(price_trends(daily_price_stats(searches)), raw_version)
+    """Replace both marts by those of some staged searches. The two writes run side by side."""
+    ranked, trends = cheapest_routes(searches), price_trends(daily_price_stats(searches))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        ranking = pool.submit(warehouse.cheapest_routes.replace, ranked, raw_version)
+        warehouse.price_trends.replace(trends, raw_version)
+        ranking.result()
 
 
 def publish_marts(warehouse: Warehouse, raw: DataFrame, raw_version: int | None = None) -> None:
