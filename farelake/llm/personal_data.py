@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from farelake.llm.documents import ROW_KEY, attach, free_name, row_key
-from farelake.llm.identifiers import SEED_KINDS, candidate_spans, context_patterns, seed_spans
+from farelake.llm.identifiers import SEED_KINDS, Span, candidate_spans, context_patterns, seed_spans
 from farelake.sources.scratch import Scratch, materialize
 
 _MENTIONS = pa.list_(
@@ -54,6 +54,11 @@ class Bootstrapping:
         return self.prior * self.min_confidence / (1 - self.min_confidence)
 
 
+def _is_promising() -> Column:
+    """A text without a digit or an at sign holds nothing, and need not be sent to Python."""
+    return F.col("text").rlike("[0-9@]")
+
+
 def _mentions_in(text: str) -> list[tuple]:
     seeds = seed_spans(text)
     return [
@@ -69,9 +74,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array((_mentions_in(t.as_py()) if t.is_valid else [] for t in texts), _MENTIONS)
 
-    # A text without a digit or an at sign holds nothing, and need not be sent to Python.
-    promising = docs.where(F.col("text").rlike("[0-9@]"))
-    scanned = promising.select(*row_key(), scan("text").alias("mentions"))
+    scanned = docs.where(_is_promising()).select(*row_key(), scan("text").alias("mentions"))
     mentions = scanned.select(*ROW_KEY, F.inline_outer("mentions")).dropna(subset="start")
     hashes = {"identifier": F.xxhash64("value"), "patterns": F.transform("patterns", _hash)}
     return mentions.withColumns(hashes).drop("value")
@@ -122,7 +125,8 @@ def _known_identifiers(mentions: DataFrame, rules: Bootstrapping, scratch: Scrat
     return known
 
 
-def _spans_by_row(docs: DataFrame, rules: Bootstrapping) -> DataFrame:
+def _spans_by_row(docs: DataFrame, rules: Bootstrapping, with_seeds: bool) -> DataFrame:
+    """The `ROW_KEY` and ordered `spans` of each row that has any."""
     with Scratch() as scratch:
         mentions = scratch.materialize(_mentions(docs))
         known = _known_identifiers(mentions, rules, scratch)
@@ -132,7 +136,8 @@ def _spans_by_row(docs: DataFrame, rules: Bootstrapping) -> DataFrame:
         span = F.struct("kind", "start", "end", "is_seed", "confidence").alias("span")
         placed = F.struct("start", F.array_position(F.lit(list(SEED_KINDS)), F.col("kind")), span)
         spans = F.sort_array(F.collect_set(placed))["span"].alias("spans")
-        return materialize(seeds.unionByName(others).groupBy(*ROW_KEY).agg(spans))
+        wanted = seeds.unionByName(others) if with_seeds else others
+        return materialize(wanted.groupBy(*ROW_KEY).agg(spans))
 
 
 def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()) -> DataFrame:
@@ -144,16 +149,18 @@ def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping())
     Whole texts are scanned, and a null or empty one has no spans. Repeated rows and null ids are
     returned as they came. Other columns are ignored, and an empty table stays empty.
     """
-    found = docs.select("doc_id", *row_key()).join(_spans_by_row(docs, rules), ROW_KEY, "left")
+    spans = _spans_by_row(docs, rules, with_seeds=True)
+    found = docs.select("doc_id", *row_key()).join(spans, ROW_KEY, "left")
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _masked(text: str, spans: list[dict]) -> str:
+def _masked(text: str, discovered: list[dict]) -> str:
+    spans = seed_spans(text) + [Span(s["start"], s["end"], s["kind"]) for s in discovered]
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-        done = max(done, span["end"])
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= done:
+            parts += [text[done : span.start], f"<{span.kind.upper()}>"]
+        done = max(done, span.end)
     return "".join([*parts, text[done:]])
 
 
@@ -162,14 +169,17 @@ def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()
 
     Overlapping spans become one placeholder, that of the first. A text without spans, a null one
     included, stays as it is, and so do all other columns and the number of rows.
+
+    Seeds are found again where the texts lie, and only the discovered spans are joined to them.
+    While Spark finds those small enough to broadcast, no text is shuffled.
     """
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([_masked(text, own) if own else None for text, own in pairs], pa.string())
+    def mask(texts: pa.Array, discovered: pa.Array) -> pa.Array:
+        pairs = ((text.as_py(), own.as_py() or []) for text, own in zip(texts, discovered))
+        return pa.array((text and _masked(text, own) for text, own in pairs), pa.string())
 
     found = free_name(docs, "found")
-    spans = F.col(found)["spans"]
-    redacted = F.coalesce(mask(F.when(spans.isNotNull(), F.col("text")), spans), "text")
-    return attach(docs, _spans_by_row(docs, rules), found).withColumn("text", redacted).drop(found)
+    masked = mask(F.when(_is_promising(), F.col("text")), F.col(found)["spans"])
+    with_discovered = attach(docs, _spans_by_row(docs, rules, with_seeds=False), found)
+    return with_discovered.withColumn("text", F.coalesce(masked, "text")).drop(found)

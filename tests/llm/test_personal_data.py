@@ -11,7 +11,7 @@ from farelake.llm import queries
 from farelake.llm.identifiers import candidate_spans, seed_spans
 from farelake.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
 from tests.llm.support import counted, documents, stored_rows, with_clashing_columns
-from tests.support import values
+from tests.support import plan_of, values
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -67,6 +67,8 @@ def test_patterns_found_by_discovered_identifiers_discover_further_ones(spark):
     first_pass = {f"555-02{n:02}": "phone" for n in range(9)}
     assert discovered(spark, texts, Bootstrapping(max_passes=1)) == first_pass
     assert discovered(spark, texts) == {**first_pass, "(202) 555-0399": "phone"}
+    redacted = values(redact_personal_data(documents(spark, enumerate(texts))))
+    assert redacted[-2:] == [(39, "Our hotline <PHONE> is free"), (40, texts[40])]
 
 
 def test_mixed_contexts_and_copies_of_one_seed_earn_no_trust(spark):
@@ -89,7 +91,7 @@ def test_odd_rows_are_redacted_and_clean_ones_stay_as_they_are(spark):
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     redacted = redact_personal_data(docs)
-    assert redacted.columns == docs.columns
+    assert redacted.columns == docs.columns and "hashpartitioning" not in plan_of(redacted)
     assert counted(redacted, "doc_id", "text") == Counter((i, text) for i, _, text in cases)
     sizes = [len(row.spans) for row in find_personal_data(docs).collect()]
     assert sorted(sizes) == [0, 0, 0, 1, 1, 2, 2, 2]
