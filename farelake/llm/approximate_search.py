@@ -86,22 +86,24 @@ class _Projection:
         ids = candidates["vec_id"].to_numpy()
         rows = matrix(candidates["vector"], self.width)
         norms, tree = np.sqrt(_dots(rows, rows)), KdTree(self.points(rows), _LEAF_SIZE)
+        # Single precision rules out most candidates cheaply; the others get their exact cosine.
+        rough = (rows / norms[:, None]).astype(np.float32)
+        rough_error = (self.width + 4) * float(np.finfo(np.float32).eps)
         asked = matrix(queries["vector"], self.width)
         query_ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
         for query_id, floor, query, point in zip(query_ids, floors, asked, self.points(asked)):
             best_ids, best, norm = ids[:0], norms[:0], np.sqrt(_dots(query, query))
+            rough_query = (query / norm).astype(np.float32)
             for near, distances in tree.nearest_first(point, _VERIFIED_PER_STEP):
                 if distances[0] > self.reach(floor):
                     break
-                cosines = _dots(rows[near], query) / (norms[near] * norm)
-                better = (cosines >= floor) & (ids[near] != query_id)
-                if better.any():
-                    best_ids, best = best_of(
-                        np.append(best_ids, ids[near[better]]),
-                        np.append(best, cosines[better]),
-                        self._k,
-                    )
-                    floor = best[-1] if len(best) == self._k else floor
+                near = near[rough.take(near, axis=0) @ rough_query >= floor - rough_error]
+                if len(near):
+                    near = near[ids[near] != query_id]
+                    cosines = _dots(rows[near], query) / (norms[near] * norm)
+                    merged = np.append(best_ids, ids[near]), np.append(best, cosines)
+                    best_ids, best = best_of(*merged, self._k)
+                    floor = max(floor, best[-1]) if len(best) == self._k else floor
             yield Neighbours(query_id, best_ids, best)
 
 

@@ -13,6 +13,8 @@ class KdTree:
 
     def __init__(self, points: np.ndarray, leaf_size: int) -> None:
         self._points = points
+        # |p - q|^2 is the product of (p, |p|^2, 1) and (-2q, 1, |q|^2).
+        self._expanded = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
         self._leaves: list[np.ndarray] = []
         self._boxes: list[np.ndarray] = []
         everywhere = np.outer([-np.inf, np.inf], np.ones(points.shape[1]))
@@ -61,13 +63,13 @@ class KdTree:
         to_leaves = self.leaf_distances(point)
         order = np.argsort(to_leaves)
         rows, distances = np.zeros(0, np.int64), np.zeros(0)
+        factors = np.append(-2 * point, [1, point @ point])
         opened = 0
         while opened < len(order):
             added = np.concatenate([self._leaves[leaf] for leaf in order[opened : 2 * opened + 1]])
             opened = 2 * opened + 1
-            gaps = self._points[added] - point
             rows = np.append(rows, added)
-            distances = np.append(distances, np.einsum("ij,ij->i", gaps, gaps))
+            distances = np.append(distances, self._expanded.take(added, axis=0) @ factors)
             is_safe = distances <= (to_leaves[order[opened]] if opened < len(order) else np.inf)
             released = np.flatnonzero(is_safe)[np.argsort(distances[is_safe])]
             for start in range(0, len(released), step):
