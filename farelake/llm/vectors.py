@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from farelake.llm.sampling import hash_sample
 from farelake.operators.keys import first_per_key
 
 
@@ -57,8 +58,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def sample_matrix(vectors: DataFrame, size: int, width: int) -> np.ndarray:
     """At most `size` vectors, chosen by a hash of their id."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("vector")
-    return matrix(sample.toArrow()["vector"], width)
+    return matrix(hash_sample(vectors, "vec_id", size).toArrow()["vector"], width)
 
 
 def best_of(vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
