@@ -1,13 +1,13 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
-Two generative models over hashed unigrams and bigrams are fitted: one on known good documents, the
-target, and one on the whole corpus. A document's importance weight is the ratio of its likelihoods.
-Taking the k largest log weights after adding Gumbel noise samples k documents without replacement
-in proportion to their weights. Texts are only ever scanned, never shuffled.
+Two generative models over hashed n-grams are fitted: one on known good documents, the target, and
+one on the whole corpus. A document's importance weight is the ratio of its likelihoods. Taking the
+k largest log weights after adding Gumbel noise samples k documents without replacement in
+proportion to their weights. Texts are only ever scanned, never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,22 +18,37 @@ from xxhash import xxh3_64_intdigest
 
 from farelake.llm.batches import cut, flatten, portions
 from farelake.llm.documents import row_key
+from farelake.llm.sampling import hash_sample
 from farelake.sources.scratch import Scratch
 
 _PORTION_BYTES = 2 << 20
 _HISTOGRAM_BINS = 4096
+_STEM_BYTES = (4, 6, 8)
+# The bit by which an ASCII letter differs from its capital, in each of eight bytes.
+_LOWER_CASE = np.uint64(0x2020202020202020)
 # 2^64 divided by the golden ratio, which mixes the bits of what it multiplies.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LETTER, _MARK = range(3)
 _KIND_OF_BYTE = np.array([_LETTER if chr(n).isalnum() else _MARK for n in range(256)], np.uint8)
 _KIND_OF_BYTE[:0x21], _KIND_OF_BYTE[0x80:] = _BLANK, _LETTER
+_UNLABELLED, _TARGET, _UNWANTED = range(3)
+# A bucket is telling if all labelled text has it this many times as often as the target alone.
+_TELLING_FACTOR = 3
+
+
+def _hashed_stems(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each token's first `length` bytes, eight at most, whatever their case."""
+    beginnings = tokens.astype("S8").view("<u8") | _LOWER_CASE
+    mixed = (beginnings & np.uint64(256**length - 1)) * _MIXER
+    return (mixed ^ mixed >> np.uint64(32)) * _MIXER
 
 
 def _hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each unigram and bigram, and the number of the text that it is from.
+    """The bucket of each unigram, bigram and stem, and the number of the text that it is from.
 
     A token is a run of letters and digits or a run of marks, and keeps its case. All bigrams of two
-    equal tokens share a bucket, so stuttering is recognized whatever word is repeated.
+    equal tokens share a bucket, so stuttering is recognized whatever word is repeated. Stems are
+    the beginnings of longer tokens, by which unseen forms of a word are recognized.
     """
     data, offsets = flatten(texts)
     kinds = _KIND_OF_BYTE[data]
@@ -43,14 +58,20 @@ def _hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nd
     cuts = np.flatnonzero(is_cut)
     is_token = kinds[cuts[:-1]] != _BLANK
     runs = cut(data, cuts).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, runs.dictionary.to_numpy(False)), np.uint64)
-    unigrams = hashes[runs.indices.to_numpy()[is_token]]
+    distinct, tokens = runs.dictionary.to_numpy(False), runs.indices.to_numpy()[is_token]
+    unigrams = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[tokens]
     owner = np.repeat(np.arange(len(texts)), np.diff(cuts[:-1][is_token].searchsorted(offsets)))
     adjacent = owner[1:] == owner[:-1]
     left, right = unigrams[:-1][adjacent], unigrams[1:][adjacent]
     bigrams = np.where(left == right, np.uint64(0), (left * _MIXER + right) * _MIXER)
-    buckets = np.concatenate([unigrams, bigrams]) >> np.uint64(64 - bucket_bits)
-    return buckets.view(np.int64), np.concatenate([owner, owner[1:][adjacent]])
+    hashes, owners = [unigrams, bigrams], [owner, owner[1:][adjacent]]
+    lengths = np.diff(cuts)[is_token]
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > length)
+        hashes.append(_hashed_stems(distinct, length)[tokens[longer]])
+        owners.append(owner[longer])
+    buckets = np.concatenate(hashes) >> np.uint64(64 - bucket_bits)
+    return buckets.view(np.int64), np.concatenate(owners)
 
 
 @dataclass(frozen=True)
@@ -81,41 +102,65 @@ class ImportanceModel:
         return mean_log_ratio(text) * self.passage_ngrams
 
 
+def _bucket_counts(docs: DataFrame, roles: DataFrame, bucket_bits: int) -> DataFrame:
+    """Each bucket's n-grams in `raw`, in `labelled` and in `target` text. `roles` is broadcast."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((3, 1 << bucket_bits), np.int64)
+        for batch in batches:
+            for portion in portions(batch["text"], _PORTION_BYTES):
+                buckets, owner = _hashed_ngrams(batch["text"][portion], bucket_bits)
+                role = batch["role"][portion].fill_null(_UNLABELLED).to_numpy()
+                np.add.at(counts.ravel(), (role << bucket_bits)[owner] + buckets, 1)
+        seen = np.flatnonzero(counts.any(axis=0))
+        unlabelled, target, unwanted = counts[:, seen]
+        columns = [seen, unlabelled + target + unwanted, target + unwanted, target]
+        yield pa.record_batch(columns, ["bucket", "raw", "labelled", "target"])
+
+    marked = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id", "left")
+    partial = marked.mapInArrow(count, "bucket long, raw long, labelled long, target long")
+    return partial.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in partial.columns[1:]))
+
+
 def fit_importance_model(
     docs: DataFrame,
     target_ids: DataFrame,
-    max_target_docs: int = 100_000,
-    bucket_bits: int = 16,
-    prior: float = 10.0,
+    unwanted_ids: DataFrame | None = None,
+    max_examples: int = 100_000,
+    bucket_bits: int = 20,
+    prior: float = 2.0,
 ) -> ImportanceModel:
     """Count the n-grams of all documents, and of those whose `doc_id` is in `target_ids`.
 
-    The target model is fitted on a hash sample of at most `max_target_docs` ids, which bounds what
-    is broadcast. `prior` pseudo-counts pull rare buckets to a ratio of 1, and without any target
-    text all ratios are 1. Null and repeated target ids have no effect.
+    An n-gram can be commoner in the corpus than in the target merely because a good text has many
+    copies. If there is text in `unwanted_ids`, only the buckets that tell it from the target keep
+    their ratio, and all others have a ratio of 1.
+
+    Each set of ids is cut to a hash sample of `max_examples`, which bounds what is broadcast.
+    `prior` pseudo-counts pull rare buckets to a ratio of 1, and without any target text all ratios
+    are 1. Null and repeated ids have no effect, and an id in both samples is unwanted.
     """
-    n_buckets = 1 << bucket_bits
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, n_buckets), np.int64)
-        for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES):
-                buckets, owner = _hashed_ngrams(batch["text"][portion], bucket_bits)
-                in_target = batch["is_target"][portion].is_valid().to_numpy(False)[owner]
-                raw += np.bincount(buckets, minlength=n_buckets)
-                target += np.bincount(buckets[in_target], minlength=n_buckets)
-        seen = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
-
-    sample = target_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = sample.limit(max_target_docs).withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    partial = marked.mapInArrow(count, "bucket long, raw long, target long")
-    totals = partial.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
-    buckets, raw, target = (column.to_numpy() for column in totals.columns)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.zeros(n_buckets)
-    log_ratios[buckets] = np.log((target + prior) / (expected + prior))
+    def examples(ids: DataFrame, role: int) -> DataFrame:
+        sample = hash_sample(ids.select("doc_id").dropna().distinct(), "doc_id", max_examples)
+        return sample.withColumn("role", F.lit(role).cast("long"))
+
+    def log_ratio_to(other: str) -> Column:
+        expected = F.col(other) * (totals["target"] / max(totals[other], 1))
+        return F.log((F.col("target") + prior) / (expected + prior))
+
+    roles = examples(target_ids, _TARGET)
+    if unwanted_ids is not None:
+        roles = roles.union(examples(unwanted_ids, _UNWANTED))
+    roles = roles.groupBy("doc_id").agg(F.max("role").alias("role"))
+    with Scratch() as scratch:
+        counts = scratch.materialize(_bucket_counts(docs, roles, bucket_bits))
+        totals = counts.agg(*(F.sum(c).alias(c) for c in counts.columns[1:])).fillna(0).first()
+        if totals["labelled"] > totals["target"]:
+            counts = counts.where(log_ratio_to("labelled") <= -math.log(_TELLING_FACTOR))
+        buckets, ratios = counts.select("bucket", log_ratio_to("raw")).toArrow().columns
+    log_ratios = np.zeros(1 << bucket_bits)
+    log_ratios[buckets.to_numpy()] = ratios.to_numpy()
     return ImportanceModel(log_ratios)
 
 
@@ -125,10 +170,10 @@ def _gumbel_noise(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _lowest_kept_key(keys: DataFrame, share: float) -> float:
+def _lowest_kept_key(keys: DataFrame, k: int) -> float:
     """The exact k-th largest `key`, found by narrowing a histogram instead of by sorting."""
     n, low, high = keys.agg(F.count("key"), F.min("key"), F.max("key")).first()
-    wanted = min(math.ceil(share * n), n)
+    wanted = min(k, n)
     if wanted <= 0:
         return math.inf
     while low < high:
@@ -142,6 +187,18 @@ def _lowest_kept_key(keys: DataFrame, share: float) -> float:
     return low
 
 
+def _gumbel_top_k(
+    docs: DataFrame, model: ImportanceModel, choose_k: Callable[[DataFrame], int], seed: int
+) -> DataFrame:
+    """Mark k documents as `selected`. `choose_k` gets every `doc_id` with its `log_weight`."""
+    weighted = docs.withColumn("log_weight", model.log_weight(F.col("text")))
+    key = F.col("log_weight") + _gumbel_noise(seed)
+    with Scratch() as scratch:
+        keys = scratch.materialize(weighted.select("doc_id", "log_weight", key.alias("key")))
+        lowest = _lowest_kept_key(keys, choose_k(keys.dropna(subset="key")))
+    return weighted.withColumn("selected", F.coalesce(key >= lowest, F.lit(False)))
+
+
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
     """Add `log_weight`, and mark `share` of the documents, rounded up, as `selected`.
 
@@ -150,23 +207,51 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     together, so only they can exceed the share. An empty table stays empty. Other columns pass
     through unless a result takes their name.
     """
-    weighted = docs.withColumn("log_weight", model.log_weight(F.col("text")))
-    key = F.col("log_weight") + _gumbel_noise(seed)
-    with Scratch() as scratch:
-        lowest = _lowest_kept_key(scratch.materialize(weighted.select(key.alias("key"))), share)
-    return weighted.withColumn("selected", F.coalesce(key >= lowest, F.lit(False)))
+    return _gumbel_top_k(docs, model, lambda weights: math.ceil(share * weights.count()), seed)
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """Whether each labelled `doc_id` `is_good`. One bad label outweighs any good ones."""
+    is_good = F.col("quality") == 1
+    if "toxic" in labels.columns:
+        is_good &= ~F.col("toxic").eqNullSafe(1)
+    return labels.groupBy("doc_id").agg(F.bool_and(is_good).alias("is_good")).dropna()
 
 
-def select_by_labels(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """`resample` towards the documents whose `quality` label is 1, keeping as many as are good.
+def _least_good_weight(judged: DataFrame, loss_cost: float) -> float:
+    """The log weight that parts good from bad documents at the lowest cost of mistakes.
 
-    The share of good documents is estimated from the labels. It is raised by one standard error,
-    because losing good text is the worse mistake. Labels with a null or without a document are
-    ignored, and repeated ones count once. If no label is 1, every text with tokens is selected.
+    All labelled documents count. Their weights are rounded, so the range of the model's ratios
+    bounds what is collected.
     """
-    labels = labels.select("doc_id", "quality").dropna().distinct()
-    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    is_good = F.col("quality") == 1
-    n_good, n = labels.agg(F.count_if(is_good), F.count("*")).first()
-    share = n_good / n + math.sqrt(n_good * (n - n_good) / n**3) if n_good else 1.0
-    return resample(docs, fit_importance_model(docs, labels.where(is_good)), share, seed)
+    gain = F.when(F.col("is_good"), -loss_cost).otherwise(1.0)
+    levels = judged.groupBy(F.round("log_weight").alias("level"))
+    levels = levels.agg(F.sum(gain), F.bool_or("is_good")).toArrow().sort_by("level")
+    weights, gains, has_good = (column.to_numpy() for column in levels.columns)
+    last_dropped = np.cumsum([0, *gains[:-1]]).argmax() - 1
+    if last_dropped < 0 or not has_good.any():
+        return -math.inf
+    return float(weights[last_dropped : last_dropped + 2].mean())
+
+
+def select_by_labels(
+    docs: DataFrame, labels: DataFrame, seed: int = 0, loss_cost: float = 4.0
+) -> DataFrame:
+    """`resample` towards the documents whose `quality` is 1 and whose `toxic`, if given, is not.
+
+    As many documents are drawn as reach the weight that best parts the labelled ones, where losing
+    a good document costs as much as keeping `loss_cost` bad ones. Faults that the labels are too
+    few to teach therefore stay in, and no good text is dropped in their place.
+
+    Labels without a verdict or without a document are ignored, and repeated ones count once. Unless
+    there are both good and bad labels, every text with tokens is selected.
+    """
+
+    def n_good(weights: DataFrame) -> int:
+        least = _least_good_weight(weights.join(verdicts, "doc_id"), loss_cost)
+        return weights.where(F.col("log_weight") >= least).count()
+
+    with Scratch() as scratch:
+        verdicts, is_good = scratch.materialize(_verdicts(labels)), F.col("is_good")
+        model = fit_importance_model(docs, verdicts.where(is_good), verdicts.where(~is_good))
+        return _gumbel_top_k(docs, model, n_good, seed)

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,53 @@ def labels_of(spark, rows):
     return table(spark, "doc_id long, quality int", rows)
 
 
-def test_held_out_good_documents_stay_and_junk_goes(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+def held_out_decisions(spark, folder):
+    """Whether each clean, junk and toxic document is selected, of those that fitting never saw."""
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     chosen = select_by_labels(docs, labels.where(F.col("doc_id") % 2 == 0))
     selected = dict(values(chosen, "doc_id", "selected"))
-    held_out = [row for row in stored_rows(data_dir, "labels", "doc_id", "quality") if row[0] % 2]
-    assert np.mean([selected[doc_id] for doc_id, good in held_out if good]) >= 0.98
-    assert np.mean([selected[doc_id] == good for doc_id, good in held_out]) >= 0.95
+    clean, junk, toxic = [], [], []
+    for doc_id, good, is_toxic in stored_rows(folder, "labels", "doc_id", "quality", "toxic"):
+        if doc_id % 2:
+            (toxic if is_toxic else clean if good else junk).append(selected[doc_id])
+    return np.array(clean), np.array(junk), np.array(toxic)
+
+
+def test_held_out_clean_documents_stay_and_junk_goes(spark, data_dir):
+    clean, junk, _ = held_out_decisions(spark, data_dir)
+    assert clean.mean() >= 0.98
+    assert np.mean([*clean, *~junk]) >= 0.95
+
+
+def test_with_enough_labels_held_out_toxic_documents_go(spark, data_dir):
+    clean, junk, toxic = held_out_decisions(spark, Path(data_dir).with_name("sf0.1"))
+    assert clean.mean() >= 0.98 and junk.mean() <= 0.02 and toxic.mean() <= 0.1
+
+
+def test_an_unseen_form_of_an_abusive_word_is_recognized(spark):
+    # The insult and its endings are made up for the test.
+    rows = [(n, prose(n, 200) + f" grumblot{prose(n, 1)}{n}" * 4 * (n >= 30)) for n in range(50)]
+    labels = [(n, 1, 0) for n in range(20)] + [(n, None, 1) for n in range(30, 40)]
+    labels += [(20, 1, None), (30, 1, 0)]
+    labels = table(spark, "doc_id long, quality int, toxic int", labels)
+    judged = select_by_labels(documents(spark, rows), labels)
+    assert values(judged, "doc_id", "selected") == [(n, n < 30) for n in range(50)]
+
+
+def test_a_clean_text_is_not_rejected_for_having_many_unlabelled_copies(spark):
+    rows = [(n, prose(n, 200)) for n in range(40)]
+    # Deliberately corrupted texts.
+    rows += [(n, "BUY!! NOW!! $$$ " * 50) for n in range(40, 50)]
+    rows += [(n, "a sober note in words that no labelled text has") for n in range(50, 1000)]
+    labels = labels_of(spark, [(n, int(n < 40)) for n in range(20, 45)])
+    rejected = select_by_labels(documents(spark, rows), labels).where("not selected")
+    assert values(rejected, "doc_id") == [(n,) for n in range(40, 50)]
+
+
+def test_labels_that_teach_nothing_cost_next_to_no_documents(spark):
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(400)])
+    labels = labels_of(spark, [(n, int(n % 3 > 0)) for n in range(200)])
+    assert select_by_labels(docs, labels).where("selected").count() >= 392
 
 
 def test_the_query_judges_every_document(spark, data_dir):
