@@ -4,8 +4,9 @@ Services log a conversation again after each exchange, so most logged conversati
 of a longer one. A rolling hash over the turns gives every prefix a value. A conversation whose own
 value is the proper prefix of another is removed by an anti-join, and only the rest is rendered.
 
-Windows and lists never hold a whole conversation, only a segment of its turn numbers. Running
-values pass from segment to segment through one summary row each. Texts are shuffled once.
+Windows and lists never hold a whole conversation, only a segment of its turn numbers, or a part of
+a segment whose numbers many turns share. Running values pass from part to part through one summary
+row each. Texts are shuffled once.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,8 +19,11 @@ from farelake.llm.documents import text_or_empty, wide_hash
 from farelake.sources.scratch import Scratch, materialize
 
 _SEGMENT = ["conv_id", "segment"]
+_PLACE_IN_SEGMENT = ["turn_range", "hash_range"]
+_PART = [*_SEGMENT, *_PLACE_IN_SEGMENT]
 _TURN_ORDER = ["turn", "content"]
 _HASH = ["high", "low"]
+_BEFORE_ALL_TURNS = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,28 @@ def _messages(turns: DataFrame, segment_turns: int) -> DataFrame:
     )
 
 
+def _in_parts(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """The `_messages` with their `_PART`. Only a segment with twice its share of turns is split.
+
+    Parts are ranges of turn numbers and then of hashes, so they follow the order of the turns.
+    """
+    messages, is_crowded = _messages(turns, segment_turns), F.col("count") > 2 * segment_turns
+    with Scratch() as scratch:
+        # Counting rows reads no text. Repeats are discounted only where there are many rows.
+        large = scratch.materialize(messages.groupBy(*_SEGMENT).count().where(is_crowded))
+        ties = messages.join(large, _SEGMENT, "left_semi").groupBy(*_SEGMENT, "turn")
+        ties = ties.agg(F.count_distinct("content").alias("n"))
+        sizes = ties.groupBy(*_SEGMENT).agg(F.sum("n").alias("count"), F.max("n").alias("tied"))
+        crowded = materialize(sizes.where(is_crowded).drop("count"))
+    fill = F.col("tied") / segment_turns
+    ranges = {
+        "turn_range": F.coalesce(F.floor(F.col("turn") * fill), F.lit(_BEFORE_ALL_TURNS)),
+        "hash_range": F.floor((F.col("content.high") / 2.0**64 + 0.5) * fill),
+    }
+    places = {name: F.when(fill.isNull(), 0).otherwise(place) for name, place in ranges.items()}
+    return messages.join(crowded, _SEGMENT, "left").withColumns(places).drop("tied")
+
+
 def _accumulate(
     turns: DataFrame, aggregates: Mapping[str, Column], combine: Callable[[Column, Column], Column]
 ) -> DataFrame:
@@ -53,17 +79,17 @@ def _accumulate(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(aggregate.over(earlier), F.lit(0))
 
-    within = Window.partitionBy(*_SEGMENT).orderBy(*_TURN_ORDER)
-    across = Window.partitionBy("conv_id").orderBy("segment")
-    totals = turns.groupBy(*_SEGMENT).agg(*(a.alias(name) for name, a in aggregates.items()))
+    within = Window.partitionBy(*_PART).orderBy(*_TURN_ORDER)
+    across = Window.partitionBy("conv_id").orderBy("segment", *_PLACE_IN_SEGMENT)
+    totals = turns.groupBy(*_PART).agg(*(a.alias(name) for name, a in aggregates.items()))
     carried = totals.select(
-        *_SEGMENT, *(before(a, across).alias(f"carried_{name}") for name, a in aggregates.items())
+        *_PART, *(before(a, across).alias(f"carried_{name}") for name, a in aggregates.items())
     )
     running = {
         f"earlier_{name}": combine(F.col(f"carried_{name}"), before(aggregate, within))
         for name, aggregate in aggregates.items()
     }
-    return turns.join(carried, _SEGMENT).withColumns(running).select(*turns.columns, *running)
+    return turns.join(carried, _PART).withColumns(running).select(*turns.columns, *running)
 
 
 def maximal_conversations(turns: DataFrame, segment_turns: int = 1024) -> DataFrame:
@@ -73,12 +99,16 @@ def maximal_conversations(turns: DataFrame, segment_turns: int = 1024) -> DataFr
     Of equal conversations the smallest id stays, and `n_copies` counts them. Odd rows are read as
     in `format_chats`.
     """
-    narrow = _messages(turns, segment_turns).select(*_SEGMENT, *_TURN_ORDER).distinct()
+    return _maximal(_in_parts(turns, segment_turns))
+
+
+def _maximal(messages: DataFrame) -> DataFrame:
+    narrow = messages.select(*_PART, *_TURN_ORDER).distinct()
     with Scratch() as scratch:
         narrow = scratch.materialize(narrow.withColumn("turns", F.lit(1)))
         numbered = _accumulate(narrow, {"turns": F.sum("turns")}, lambda a, b: a + b)
         terms = wide_hash(F.col("earlier_turns"), F.col("content"))
-        hashed = scratch.materialize(numbered.select(*_SEGMENT, *_TURN_ORDER, *terms))
+        hashed = scratch.materialize(numbered.select(*_PART, *_TURN_ORDER, *terms))
         rolled = {half: F.bit_xor(half) for half in _HASH}
         prefixes = _accumulate(hashed, rolled, lambda a, b: a.bitwiseXOR(b))
         prefixes = prefixes.select(*(F.col(f"earlier_{half}").alias(half) for half in _HASH))
@@ -115,10 +145,11 @@ def _rendered(messages: Column, template: ChatTemplate) -> list[Column]:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = 1024
 ) -> DataFrame:
-    """Render the `maximal_conversations`: conv_id, segment, n_copies, n_turns, text, loss_spans.
+    """Render the `maximal_conversations`, each with its `n_copies`.
 
-    A row holds the turns of one segment of `segment_turns` turn numbers, so an ordinary
-    conversation is one row, and the segments of a huge one concatenate to its whole text.
+    A row has the `n_turns` and `text` of one `segment` of `segment_turns` turn numbers. Where turn
+    numbers repeat or are missing so often that this is too much, it has one `part` of it, from 0.
+    An ordinary conversation is one row, and the rows of a huge one concatenate to its whole text.
     `loss_spans` are the code points (end exclusive) of the trained roles' texts and end markers.
 
     A row without `conv_id` belongs to no conversation and is left out. A null role is "unknown",
@@ -126,13 +157,13 @@ def format_chats(
     rows with one turn number are ordered by a hash. Texts are never shortened. Other columns are
     ignored, and an empty table stays empty.
     """
-    message = F.struct(*_TURN_ORDER, "role", "text")
-    segments = _messages(turns, segment_turns).groupBy(*_SEGMENT)
-    segments = segments.agg(F.sort_array(F.collect_set(message)).alias("messages"))
-    kept = _messages(turns, segment_turns).select(*_SEGMENT).distinct()
-    kept = kept.join(maximal_conversations(turns, segment_turns), "conv_id")
-    return segments.join(kept, _SEGMENT).select(
+    messages, message = _in_parts(turns, segment_turns), F.struct(*_TURN_ORDER, "role", "text")
+    parts = messages.groupBy(*_PART).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    kept = messages.select(*_PART).distinct().join(_maximal(messages), "conv_id")
+    number = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy(*_PLACE_IN_SEGMENT)) - 1
+    return parts.join(kept.withColumn("part", number), _PART).select(
         *_SEGMENT,
+        "part",
         "n_copies",
         F.size("messages").cast("long").alias("n_turns"),
         *_rendered(F.col("messages"), template),

@@ -41,6 +41,20 @@ def test_snapshots_collapse_across_segments_whatever_their_turn_numbers(spark):
     assert [(*key, text) for key, text in joined.items()] == by_hand(rows)
 
 
+def test_turns_that_share_or_lack_a_number_are_split_into_small_parts(spark):
+    numbers = [None] * 300 + [2] * 600 + [*range(-20, 45)]
+    rows = [(c, turn, "user", f"turn {n}") for c in (1, 2) for n, turn in enumerate(numbers)][1:]
+    rows += [(3, -n, "user", f"before {n}") for n in range(500)]
+    rows += [(4, turn, role, text) for c, turn, role, text in rows if c == 2 and (turn or 0) < 30]
+    turns = turns_of(spark, rows)
+    whole = dict(values(format_chats(turns), "conv_id", "text"))
+    parts = sorted(format_chats(turns, segment_turns=20).collect())
+    assert {part.conv_id for part in parts} == whole.keys() == {1, 2, 3}
+    assert max(part.n_turns for part in parts) <= 40
+    for conv_id, text in whole.items():
+        assert "".join(part.text for part in parts if part.conv_id == conv_id) == text
+
+
 def test_odd_rows_are_rendered_and_only_replies_are_trained_on(spark):
     long_reply = "word " * 200_000
     rows = [(1, 0, "user", "Hi 😀"), (1, 1, "assistant", "Hello"), (1, 1, "assistant", "Hello")]
