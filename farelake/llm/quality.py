@@ -7,6 +7,7 @@ proportion to their weights. Texts are only ever scanned, never shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,16 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from farelake.llm.batches import cut, flatten, portions
+from farelake.llm.batches import flatten, portions
 from farelake.llm.documents import row_key
 from farelake.llm.sampling import hash_sample
 from farelake.sources.scratch import Scratch
 
 _PORTION_BYTES = 2 << 20
+_BLOCK_BUCKETS = 1 << 14
 _HISTOGRAM_BINS = 4096
 _STEM_BYTES = (4, 6, 8)
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 # The bit by which an ASCII letter differs from its capital, in each of eight bytes.
 _LOWER_CASE = np.uint64(0x2020202020202020)
 # 2^64 divided by the golden ratio, which mixes the bits of what it multiplies.
@@ -31,16 +33,14 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LETTER, _MARK = range(3)
 _KIND_OF_BYTE = np.array([_LETTER if chr(n).isalnum() else _MARK for n in range(256)], np.uint8)
 _KIND_OF_BYTE[:0x21], _KIND_OF_BYTE[0x80:] = _BLANK, _LETTER
-_UNLABELLED, _TARGET, _UNWANTED = range(3)
+_ROLES = _UNLABELLED, _TARGET, _UNWANTED = range(3)
 # A bucket is telling if all labelled text has it this many times as often as the target alone.
 _TELLING_FACTOR = 3
 
 
-def _hashed_stems(tokens: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each token's first `length` bytes, eight at most, whatever their case."""
-    beginnings = tokens.astype("S8").view("<u8") | _LOWER_CASE
-    mixed = (beginnings & np.uint64(256**length - 1)) * _MIXER
-    return (mixed ^ mixed >> np.uint64(32)) * _MIXER
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _MIXER
+    return (values ^ values >> np.uint64(32)) * _MIXER
 
 
 def _hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,19 +56,21 @@ def _hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nd
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    is_token = kinds[cuts[:-1]] != _BLANK
-    runs = cut(data, cuts).dictionary_encode()
-    distinct, tokens = runs.dictionary.to_numpy(False), runs.indices.to_numpy()[is_token]
-    unigrams = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[tokens]
-    owner = np.repeat(np.arange(len(texts)), np.diff(cuts[:-1][is_token].searchsorted(offsets)))
+    tokens = np.flatnonzero(kinds[cuts[:-1]] != _BLANK)
+    starts, lengths = cuts[tokens], np.diff(cuts)[tokens]
+    # A token's hash is that of its first eight bytes, its last eight and its length.
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    inside = _FIRST_BYTES[np.minimum(lengths, 8)]
+    heads, tails = eights[starts] & inside, eights[starts + np.maximum(lengths - 8, 0)] & inside
+    unigrams = _mixed(_mixed(heads) + tails + lengths.view(np.uint64))
+    owner = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(offsets)))
     adjacent = owner[1:] == owner[:-1]
     left, right = unigrams[:-1][adjacent], unigrams[1:][adjacent]
     bigrams = np.where(left == right, np.uint64(0), (left * _MIXER + right) * _MIXER)
     hashes, owners = [unigrams, bigrams], [owner, owner[1:][adjacent]]
-    lengths = np.diff(cuts)[is_token]
     for length in _STEM_BYTES:
         longer = np.flatnonzero(lengths > length)
-        hashes.append(_hashed_stems(distinct, length)[tokens[longer]])
+        hashes.append(_mixed((heads[longer] | _LOWER_CASE) & _FIRST_BYTES[length]))
         owners.append(owner[longer])
     buckets = np.concatenate(hashes) >> np.uint64(64 - bucket_bits)
     return buckets.view(np.int64), np.concatenate(owners)
@@ -103,23 +105,38 @@ class ImportanceModel:
 
 
 def _bucket_counts(docs: DataFrame, roles: DataFrame, bucket_bits: int) -> DataFrame:
-    """Each bucket's n-grams in `raw`, in `labelled` and in `target` text. `roles` is broadcast."""
+    """Each bucket's n-grams in `raw`, in `labelled` and in `target` text. `roles` is broadcast.
+
+    A task sees most buckets, so its counts are shuffled as compressed blocks instead of as rows.
+    """
+    block_shape = min(1 << bucket_bits, _BLOCK_BUCKETS), len(_ROLES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, 1 << bucket_bits), np.int64)
+        counts = np.zeros(len(_ROLES) << bucket_bits, np.int64)
         for batch in batches:
             for portion in portions(batch["text"], _PORTION_BYTES):
                 buckets, owner = _hashed_ngrams(batch["text"][portion], bucket_bits)
                 role = batch["role"][portion].fill_null(_UNLABELLED).to_numpy()
-                np.add.at(counts.ravel(), (role << bucket_bits)[owner] + buckets, 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        unlabelled, target, unwanted = counts[:, seen]
-        columns = [seen, unlabelled + target + unwanted, target + unwanted, target]
-        yield pa.record_batch(columns, ["bucket", "raw", "labelled", "target"])
+                np.add.at(counts, buckets * len(_ROLES) + role[owner], 1)
+        blocks = [pa.compress(b, "zstd", asbytes=True) for b in counts.reshape(-1, *block_shape)]
+        yield pa.record_batch({"block": np.arange(len(blocks)), "counts": blocks})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(block_shape, np.int64))
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["counts"]):
+                counts = pa.decompress(packed.as_buffer(), totals[block].nbytes, "zstd")
+                totals[block] += np.frombuffer(counts, np.int64).reshape(block_shape)
+        for block, counts in totals.items():
+            seen = np.flatnonzero(counts.any(axis=1))
+            unlabelled, target, unwanted = counts[seen].T
+            buckets, labelled = block * len(counts) + seen, target + unwanted
+            columns = [buckets, unlabelled + labelled, labelled, target]
+            yield pa.record_batch(columns, ["bucket", "raw", "labelled", "target"])
 
     marked = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id", "left")
-    partial = marked.mapInArrow(count, "bucket long, raw long, labelled long, target long")
-    return partial.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in partial.columns[1:]))
+    partial = marked.mapInArrow(count, "block long, counts binary").repartition("block")
+    return partial.mapInArrow(add_up, "bucket long, raw long, labelled long, target long")
 
 
 def fit_importance_model(
