Let a restarted daily job build on what it has saved

Symptom: daily_run_restart redid finished work: it wrote the ranking mart again, and parsed the landed calls three times at each restart.
Evidence: On 300,002 searches the 1,039,358 ranked offers were shuffled (50 MB) and written twice from the same raw version, and the plans held 9 JSON scans.
Fix: A rebuild that stopped between the marts replaces only the missed one, and ingest works out the unanswered searches once. A rerun after a finished build, or after raw has grown, still replaces both marts, and all checks run either way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 710 s, shuffle 1.92 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.80 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5601 -> 2652 s, shuffle 13.47 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 33.70 -> 28.87 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1282 -> 666 s, shuffle 1.84 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.52 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from farelake.functions.times import on_dates
 from farelake.operators.keys import distinct_dates
 from farelake.operators.quality import STANDARD_CHECKS, Check, QualityReport, quality_report
-from farelake.operators.ranking import RANKING_FIELDS
+from farelake.operators.ranking import RANKING_FIELDS, cheapest_routes, daily_price_stats
 from farelake.operators.staging import flatten_offers, stage_searches, stamp_loaded_at
+from farelake.operators.trends import price_trends
 from farelake.plans import marts
 from farelake.schemas import SEARCH
 from farelake.sources.scratch import Scratch
@@ -32,6 +33,9 @@ def accept_loads(warehouse: Warehouse, raw_version: int | None = None) -> None:
 class Build:
     """Stages one snapshot of the raw table into `scratch`, to publish and check it from there.
 
+    A full build replaces both marts. If an earlier one from the same snapshot stopped between them,
+    it replaces the mart that was missed. It checks everything either way.
+
     An `incremental` build covers only `run_dates` and the run dates of the loads that are not yet
     both in the marts and accepted. A load that fails a check is thus checked by every later build,
     until someone accepts it.
@@ -52,16 +56,24 @@ class Build:
             done = min(accepted_version(warehouse), marts.reflected_version(warehouse))
             open_loads = warehouse.raw.read(self._snapshot, after_version=done)
             self._dates = {*run_dates, *distinct_dates(open_loads)}
-        fields = {*RANKING_FIELDS, *(check.column for check in checks if check.table == _STAGING)}
+        self._missed = None if incremental else marts.missed_mart(warehouse, self._snapshot.version)
+        fields = {check.column for check in checks if check.table == _STAGING}
+        if self._missed is not warehouse.price_trends:
+            fields.update(RANKING_FIELDS)
         raw = warehouse.raw.read(self._snapshot, self._dates)
         self._searches = scratch.materialize(stage_searches(raw, *sorted(fields), strict=strict))
 
     def publish_marts(self) -> None:
-        if self._dates is None:
-            marts.replace_marts(self._warehouse, self._searches, self._snapshot.version)
+        warehouse, searches, version = self._warehouse, self._searches, self._snapshot.version
+        if self._dates is not None:
+            marts.update_cheapest_routes(warehouse, self._snapshot, self._staged)
+            marts.update_price_trends(warehouse, self._snapshot, self._staged)
+        elif self._missed is warehouse.cheapest_routes:
+            self._missed.replace(cheapest_routes(searches), version)
+        elif self._missed is warehouse.price_trends:
+            self._missed.replace(price_trends(daily_price_stats(searches)), version)
         else:
-            marts.update_cheapest_routes(self._warehouse, self._snapshot, self._staged)
-            marts.update_price_trends(self._warehouse, self._snapshot, self._staged)
+            marts.replace_marts(warehouse, searches, version)
 
     def check(self) -> QualityReport:
         """Check the covered rows of all layers. Unique values are compared with all other rows."""

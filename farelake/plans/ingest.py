@@ -16,7 +16,7 @@ from farelake.operators.responses import classify_responses, to_raw_records
 from farelake.operators.validation import has_long_code
 from farelake.plans.loading import append_new
 from farelake.schemas import SEARCH
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.service import FareService
 from farelake.sources.warehouse import Warehouse
 
@@ -106,7 +106,11 @@ def ingest(
         fetched = pending
     else:
         unanswered = pending_searches(pending, landed_records(warehouse, run_dates))
-        land_calls(warehouse, unanswered, service)
+        with Scratch() as scratch:
+            if set(run_dates).intersection(warehouse.calls.snapshot().dates):
+                # A service reads its searches several times, and each would parse the landed calls.
+                unanswered = scratch.materialize(unanswered)
+            land_calls(warehouse, unanswered, service)
         answers = landed_records(warehouse, run_dates)
         fetched = materialize(answers.join(pending, SEARCH, "left_semi"))
         rejected = distinct_dates(fetched.where(has_long_code()))

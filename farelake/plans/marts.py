@@ -16,7 +16,7 @@ from farelake.schemas import SERIES
 from farelake.sources.database import Database
 from farelake.sources.keyed_tables import KeyedTable
 from farelake.sources.scratch import Scratch, cached
-from farelake.sources.tables import Snapshot
+from farelake.sources.tables import Snapshot, Table
 from farelake.sources.warehouse import Warehouse
 
 # Gives the staged searches of some raw rows, by parsing them or from an earlier parse.
@@ -64,6 +64,17 @@ def reflected_version(warehouse: Warehouse) -> int:
     return min(mart.snapshot().progress or 0 for mart in marts)
 
 
+def missed_mart(warehouse: Warehouse, raw_version: int) -> Table | None:
+    """The mart that is left to replace, if a rebuild from this raw version got only halfway."""
+    ranking, trends = warehouse.cheapest_routes, warehouse.price_trends
+    for mart, other in ((ranking, trends), (trends, ranking)):
+        built = other.snapshot()
+        is_rebuilt = built.progress == raw_version and built.last_replacement == built.version
+        if is_rebuilt and mart.snapshot().progress != raw_version:
+            return mart
+    return None
+
+
 def update_cheapest_routes(
     warehouse: Warehouse, up_to: Snapshot | None = None, stage: Stage = stage_for_marts
 ) -> None:

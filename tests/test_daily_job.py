@@ -9,7 +9,7 @@ from farelake.plans import building, marts
 from farelake.plans.building import accept_loads
 from farelake.plans.daily import StepFailed, run_daily, run_history
 from farelake.plans.drill import stop_before_publishing
-from farelake.plans.ingest import BatchRejected, ingest
+from farelake.plans.ingest import BatchRejected, ingest, land_calls
 from farelake.plans.loading import as_imported, import_history, load_responses
 from farelake.plans.marts import read_marts, refresh_marts
 from farelake.sources.service import RecordedService
@@ -117,6 +117,59 @@ def test_restarts_finish_the_work_without_calling_twice(spark, warehouse):
     assert [rows.count() for rows in (warehouse.scan_raw(), *read_marts(warehouse))] == [1, 1, 1]
 
 
+def run_until(table, warehouse):
+    """Run the daily job with nothing to fetch, and stop it before it publishes the table."""
+    spark, audit = warehouse.spark, stop_before_publishing(table)
+    stopping = Warehouse(spark, warehouse.root.path, warehouse.layers, audit)
+    with pytest.raises(StepFailed, match="marts"):
+        run_daily(stopping, watching(spark), RUN, answering(spark))
+
+
+def mart_versions(warehouse):
+    return [mart.snapshot().version for mart in (warehouse.cheapest_routes, warehouse.price_trends)]
+
+
+@pytest.mark.parametrize("missed", ["cheapest_routes", "price_trends"])
+def test_a_restart_writes_only_the_missed_mart_and_a_rerun_both(spark, warehouse, missed):
+    # Made up for the test: a repeated search, null keys, a null payload and a nameless airline.
+    odd = [stored(ANSWER), stored(ANSWER), stored([{"price": 5}], origin=None, search_id=None)]
+    import_history(warehouse, raw_of(spark, *odd, stored({}, "C-D", raw_payload=None)))
+
+    def finish():
+        run = run_daily(warehouse, watching(spark), RUN, answering(spark))
+        return [values(rows) for rows in (run.report.rows, *read_marts(warehouse))]
+
+    run_until(missed, warehouse)
+    restarted = finish()
+    assert mart_versions(warehouse) == [1, 1]
+    assert finish() == restarted
+    assert mart_versions(warehouse) == [2, 2]
+
+
+def test_a_restart_rebuilds_both_marts_if_raw_has_grown(spark, warehouse):
+    import_history(warehouse, raw_of(spark, stored(ANSWER)))
+    run_until("price_trends", warehouse)
+    warehouse.raw.append(as_imported(raw_of(spark, stored(ANSWER, "C-D"))))
+    assert run_daily(warehouse, watching(spark), RUN, answering(spark)).succeeded
+    assert [mart.count() for mart in read_marts(warehouse)] == [2, 2]
+
+
+def test_a_restarted_fetch_does_not_reread_the_landed_calls(spark, warehouse, monkeypatch):
+    def land(*calls):
+        return land_calls(warehouse, responses_of(spark, *calls), answering(spark, *calls))
+
+    land(response(5, route="A-X"), response(2, body=None, route="B-X"))
+    land(response(1, route="A-X"))
+    files, fetch = set(), Watched.fetch
+    monkeypatch.setattr(Watched, "fetch", lambda *a: files.update(a[1].inputFiles()) or fetch(*a))
+    service = answering(spark, response(3, route="B-X"), response(3, route="B-X"))
+    loaded = ingest(warehouse, watching(spark, "A-X", "B-X", "C-X"), [RUN], service)
+    assert service.asked == [["B", "C"]]
+    assert values(loaded.summary) == [(RUN, 3, 0, 2, 1, 2)]
+    assert values(warehouse.scan_raw(), "origin", "source_id") == [("A", 1), ("B", 3)]
+    assert files and files.isdisjoint(warehouse.calls.read().inputFiles())
+
+
 def test_an_incremental_run_stages_and_checks_only_the_dates_that_changed(spark, warehouse):
     import_history(warehouse, raw_of(spark, stored([{"price": 500}], run=date(2025, 2, 1))))
     refresh_marts(warehouse)
