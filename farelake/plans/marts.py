Read each load once when rebuilding and counting the marts

Symptom: expire_old_marts went over the same rows twice, both in its two builds and in its storage report.
Evidence: On 300,002 searches the second build parsed every payload (24 of 88 CPU seconds) though only 5,584 were new, and the report read 3,170,730 rows to count half as many.
Fix: Builds in one run can share their staged loads, so each load is parsed once while both marts are still replaced in full. The report reads published files once for both counts, and still reads every other file left on the storage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1109 -> 956 s, shuffle 3.13 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.49 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5691 -> 3890 s, shuffle 18.78 -> 18.78 GB, spill 0.00 -> 0.00 GB, read 21.82 -> 15.18 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1137 -> 942 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.56 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -4,6 +4,7 @@ Each mart records the raw version that it reflects. An update therefore knows wh
 repeating it does nothing. A mart without such a record is built afresh.
 """
 
+import functools
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +34,24 @@ def ranked_offers(raw: DataFrame) -> DataFrame:
     return cheapest_routes(stage_for_marts(raw))
 
 
+class StagedLoads:
+    """The searches of one raw table up to `raw_version`, staged for as long as `scratch` lasts.
+
+    Raw rows never change and each is staged by itself, so a later build can use them as they are.
+    """
+
+    def __init__(self, scratch: Scratch) -> None:
+        self.raw_version = 0
+        self._scratch = scratch
+        self._loads: list[DataFrame] = []
+
+    def add(self, raw: DataFrame, raw_version: int) -> DataFrame:
+        """Stage the further rows that lead up to a version, and return all searches so far."""
+        self._loads.append(self._scratch.materialize(stage_for_marts(raw)))
+        self.raw_version = raw_version
+        return functools.reduce(DataFrame.unionByName, self._loads)
+
+
 def replace_marts(warehouse: Warehouse, searches: DataFrame, raw_version: int | None) -> None:
     """Replace both marts by those of some staged searches. The two writes run side by side."""
     ranked, trends = cheapest_routes(searches), price_trends(daily_price_stats(searches))
@@ -42,20 +61,35 @@ def replace_marts(warehouse: Warehouse, searches: DataFrame, raw_version: int |
         ranking.result()
 
 
-def publish_marts(warehouse: Warehouse, raw: DataFrame, raw_version: int | None = None) -> None:
-    """Replace both marts by those of some stored searches, whose payloads are parsed once."""
+def publish_marts(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    raw_version: int | None = None,
+    staged: StagedLoads | None = None,
+) -> None:
+    """Replace both marts by those of some stored searches, whose payloads are parsed once.
+
+    With `staged`, the searches are added to it and the marts are built from all that it holds.
+    """
     with Scratch() as scratch:
-        replace_marts(warehouse, scratch.materialize(stage_for_marts(raw)), raw_version)
+        loads = staged or StagedLoads(scratch)
+        replace_marts(warehouse, loads.add(raw, raw_version or 0), raw_version)
 
 
-def refresh_marts(warehouse: Warehouse, incremental: bool = False) -> None:
-    """Bring both marts to one snapshot of the raw table. Either way gives the same rows."""
+def refresh_marts(
+    warehouse: Warehouse, incremental: bool = False, staged: StagedLoads | None = None
+) -> None:
+    """Bring both marts to one snapshot of the raw table. Either way gives the same rows.
+
+    Full builds that share `staged` parse each load once between them.
+    """
     raw = warehouse.raw.snapshot()
     if incremental:
         update_cheapest_routes(warehouse, raw)
         update_price_trends(warehouse, raw)
     else:
-        publish_marts(warehouse, warehouse.raw.read(raw), raw.version)
+        unparsed = warehouse.raw.read(raw, after_version=staged.raw_version if staged else 0)
+        publish_marts(warehouse, unparsed, raw.version, staged)
 
 
 def reflected_version(warehouse: Warehouse) -> int:

@@ -19,7 +19,7 @@ from farelake.plans.drill import Stopped, run_with_stops, stop_before_publishing
 from farelake.plans.ingest import BatchRejected
 from farelake.queries.inputs import Inputs
 from farelake.sources.database import embedded_database
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -168,9 +168,11 @@ def export_mart_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that stay published and stored after two builds, an abandoned one and a clean-up."""
     warehouse = Warehouse.scratch(spark)
-    for searches in _history_and_latest_day(Inputs(spark, data_dir)):
-        warehouse.raw.append(loading.as_imported(searches))
-        marts.refresh_marts(warehouse)
+    with Scratch() as scratch:
+        staged = marts.StagedLoads(scratch)
+        for searches in _history_and_latest_day(Inputs(spark, data_dir)):
+            warehouse.raw.append(loading.as_imported(searches))
+            marts.refresh_marts(warehouse, staged=staged)
     for mart in (warehouse.cheapest_routes, warehouse.price_trends):
         with suppress(Stopped):
             dataclasses.replace(mart, audit=stop_before_publishing(mart.name)).replace(mart.read())

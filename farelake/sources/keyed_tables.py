@@ -55,6 +55,9 @@ class KeyedTable(Table):
             dates = distinct_dates(scope, self.partition_by)
         return self.read(at, dates).join(scope, scope.columns, "left_semi")
 
+    def reads_as_stored(self, at: Snapshot) -> bool:
+        return super().reads_as_stored(at) and all(span.writes == 1 for span in at.spans.values())
+
     def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.to(self.schema).select(*self.key, F.struct(*self.schema.names).alias(name))

@@ -140,10 +140,18 @@ class Table:
             archived = archived.where(on_dates(dates, self.partition_by))
         return rows.unionByName(archived)
 
-    def stored(self) -> DataFrame:
-        """All rows that take up space, replaced or not, with their `version`; null in drafts."""
+    def reads_as_stored(self, at: Snapshot) -> bool:
+        """Whether reading a snapshot gives each row in its folders, and no other."""
+        return not at.archive
+
+    def stored(self, besides: Snapshot | None = None) -> DataFrame:
+        """All rows that take up space, replaced or not, with their `version`; null in drafts.
+
+        The folders of the snapshot `besides` are left out.
+        """
         versions = [self.folder / name for name in self.folder.names(f"{VERSION}=")]
-        folders = [f"{root.name}/{part}" for root in versions for part in self._parts(root)]
+        held = {f"{v.name}/{part}".rstrip("/") for v in versions for part in self._parts(v)}
+        folders = sorted(held.difference(self._folders(besides) if besides else ()))
         drafts = [self.folder / name for name in self.folder.names(_DRAFT)]
         drafted = [self._load(draft, self._parts(draft)) for draft in drafts]
         return functools.reduce(DataFrame.unionByName, drafted, self._load(self.folder, folders))

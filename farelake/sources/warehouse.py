@@ -128,13 +128,26 @@ class Warehouse:
         return Expiry(sum(deleted, []), sum(listed, []))
 
     def storage_report(self) -> DataFrame:
-        """For raw and each mart, how many rows of each run date are published and are stored."""
+        """For raw and each mart, how many rows of each run date are published and are stored.
+
+        Files whose rows are all both are read once. Every other file on the storage is read too.
+        """
+
+        def tagged(table: Table) -> dict[str, DataFrame]:
+            latest = table.snapshot()
+            if table.reads_as_stored(latest):
+                return {"both": table.read(latest), "stored": table.stored(besides=latest)}
+            return {"published": table.read(latest), "stored": table.stored()}
+
         labelled = [
             rows.select(F.lit(table.name).alias("table_name"), "run_date", F.lit(tag).alias("tag"))
             for table in self.layer_tables
-            for tag, rows in (("published", table.read()), ("stored", table.stored()))
+            for tag, rows in tagged(table).items()
+        ]
+        counts = [
+            F.count_if(F.col("tag").isin(tag, "both")).alias(f"{tag}_rows")
+            for tag in ("published", "stored")
         ]
-        counts = [F.count_if(F.col("tag") == t).alias(f"{t}_rows") for t in ("published", "stored")]
         everything = functools.reduce(DataFrame.unionByName, labelled)
         return everything.groupBy("table_name", "run_date").agg(*counts)
 

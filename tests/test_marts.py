@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -6,9 +6,10 @@ import pytest
 from farelake.analytics import charts
 from farelake.plans import marts
 from farelake.plans.dashboard import refresh_dashboard
-from farelake.plans.loading import import_history, load_responses
+from farelake.plans.loading import adopt_history, as_imported, import_history, load_responses
 from farelake.schemas import PRICE_TREND, RANKED_OFFER
-from tests.support import DEPARTURE, offer, raw_of, response, responses_of, stored, values
+from farelake.sources.scratch import Scratch
+from tests.support import DEPARTURE, offer, plan_of, raw_of, response, responses_of, stored, values
 
 TWO_LEGS = {"price": "131", "flights": [{"airline": "CC", "flight_number": "CC1"}, {}]}
 FIRST_OFFERS = [offer("AA1", 100), offer("BB1", 100), offer("AA2", 100.0), TWO_LEGS]
@@ -98,6 +99,49 @@ def test_a_second_build_leaves_no_rows_of_the_first(spark, built):
         assert values(spark.table(mart.catalog_name), "min_price_usd") == [(7,)]
 
 
+def test_builds_that_share_their_staging_parse_each_load_once(spark, warehouse, monkeypatch):
+    # Made up for the test: a repeated search, null keys and a null payload.
+    odd = [HISTORY[1], stored(FIRST_OFFERS, origin=None, search_id=None)]
+    odd.append(stored({}, raw_payload=None))
+    parsed, stage = [], marts.stage_for_marts
+    monkeypatch.setattr(marts, "stage_for_marts", lambda r: parsed.append(r.count()) or stage(r))
+    with Scratch() as scratch:
+        staged = marts.StagedLoads(scratch)
+        for load in (HISTORY[1:], [HISTORY[0], *odd], []):
+            warehouse.raw.append(as_imported(raw_of(spark, *load)))
+            marts.refresh_marts(warehouse, staged=staged)
+    assert parsed == [6, 4, 0]
+    shared = [values(mart) for mart in marts.read_marts(warehouse)]
+    marts.refresh_marts(warehouse)
+    assert shared == [values(mart) for mart in marts.read_marts(warehouse)]
+
+
+def storage_totals(warehouse):
+    by_table = warehouse.storage_report().groupBy("table_name")
+    return [row[1:] for row in values(by_table.sum("published_rows", "stored_rows"))]
+
+
+def test_the_storage_report_sees_leftovers_and_scans_a_clean_table_once(built):
+    ranking = built.cheapest_routes
+    ranking.replace(ranking.read())
+    ranking.read().write.partitionBy("run_date").parquet(ranking.folder.fresh("_draft").path)
+    assert storage_totals(built) == [(9, 27), (7, 7), (5, 5)]
+    built.expire(timedelta(0))
+    assert storage_totals(built) == [(9, 18), (7, 7), (5, 5)]
+    # One scan for each table, and one for the draft, which another writer has left.
+    assert plan_of(built.storage_report()).count(") Scan parquet") == 4
+
+
+def test_the_storage_report_tells_archived_and_revised_rows_apart(spark, warehouse, folder):
+    raw_of(spark, *HISTORY).write.parquet((folder / "archive").path)
+    adopt_history(warehouse, folder / "archive")
+    marts.refresh_marts(warehouse)
+    late = stored([offer("AA1", 80)], run=date(2025, 3, 10))
+    warehouse.raw.append(as_imported(raw_of(spark, late)))
+    marts.refresh_marts(warehouse, incremental=True)
+    assert storage_totals(warehouse) == [(10, 10), (8, 1), (6, 9)]
+
+
 def test_an_update_touches_only_what_is_new_and_equals_a_rebuild(built):
     ranking, trends = built.cheapest_routes.snapshot(), built.price_trends.snapshot()
     load_late_search(built)
