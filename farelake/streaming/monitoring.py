Deduplicate each batch of failed calls only once

Symptom: stream_failure_episodes spent far more CPU than merging its failed calls into episodes needs.
Evidence: On 58,931 responses the RocksDB deduplication stage ran 8 times for 3 batches. The batch counted as partitioned by its columns, so its second and later uses in the merge missed its cache.
Fix: Drop response_id once repeats are removed. The merge never reads it, and without it every use of the batch finds the cache. What the stream remembers is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 467 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 978 -> 706 s, shuffle 0.39 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 646 -> 501 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -121,7 +121,7 @@ class FailureEpisodes:
         """Repeated deliveries count once. A late failure can join two stored episodes."""
         failures = classify_responses(responses).where(~is_ok())
         slim = failures.select("response_id", *ROUTE, "fetched_at", "retryable")
-        return each_new_batch(slim, self._merge)
+        return each_new_batch(slim, self._merge, without=["response_id"])
 
     def read(self) -> DataFrame:
         return self._episodes.read().drop("last_day")

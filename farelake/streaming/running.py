@@ -1,6 +1,6 @@
 """Running a streaming job: to the end of its input, or over a stored table for a backfill."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -35,18 +35,24 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> Da
     return stream.writeStream.foreachBatch(with_cache)
 
 
-def each_new_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_new_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], without: Sequence[str] = ()
+) -> DataStreamWriter:
     """Like `each_batch`, with only the distinct rows that no earlier micro-batch has delivered.
 
     Spark's state remembers the rows. Unlike `dropDuplicates`, an aggregation merges copies inside
     each task first, so a row that is delivered very often does not land on one task many times.
+
+    The columns `without` only tell rows apart, and do not reach `apply`. Name one if `apply` uses
+    the batch twice in a plan. A batch with all columns counts as partitioned by them, and Spark
+    finds the cache of such a batch for its first use only; the others run the state store again.
     """
     new = (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .drop("is_new", *without)
     )
     return each_batch(new, apply).outputMode("update")
 

@@ -124,6 +124,29 @@ def test_a_late_failure_joins_two_episodes_across_midnight(spark, folder):
     ]
 
 
+def test_a_failure_passes_the_state_store_once_per_delivery(spark, folder):
+    episodes, landing = monitoring.FailureEpisodes(folder / "table"), folder / "landing"
+
+    def state_updates(*calls):
+        responses_of(spark, *calls).write.parquet(landing.path, mode="append")
+        job = episodes.follow(stream_parquet(landing, RESPONSE)).trigger(availableNow=True)
+        query = job.start(checkpointLocation=(folder / "checkpoint").path)
+        query.awaitTermination()
+        return sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+
+    # Made up for the test: repeated deliveries, a null body and calls without an origin.
+    first, bodiless = response(1, 429), response(2, body=None, seconds=600)
+    nameless = [{**response(n, 503, seconds=n), "origin": None} for n in (3, 4)]
+    deliveries = [(first, first, nameless[0]), (first, bodiless, nameless[1]), (response(5),)]
+    updates = [state_updates(*calls) for calls in deliveries]
+    assert values(episodes.read(), "origin", "failures", "retryable_failures") == [
+        ("AAA", 2, 1),
+        (None, 1, 0),
+        (None, 1, 0),
+    ]
+    assert updates == [2, 3, 0]
+
+
 def test_the_ranking_follows_the_published_loads_of_a_raw_table(spark, folder, warehouse):
     import_history(warehouse, raw_of(spark, seen(1, 10)))
     raw_of(spark, seen(2, 99)).write.parquet(warehouse.raw.folder.fresh("_draft").path)
